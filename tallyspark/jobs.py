@@ -129,7 +129,7 @@ class Derived:
     @property
     def kpi_summary(self) -> DataFrame:
         return self._get("kpi_summary", lambda: reports.kpi_summary(
-            self.monthly_revenue, self.customer_metrics))
+            self.monthly_revenue, self.rfm_base))
 
 
 def derived(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> Derived:
@@ -313,7 +313,7 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_summary_weighted_aov(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures with order value weighted by orders."""
     d = derived(spark, data_dir)
-    return reports.kpi_summary(d.monthly_revenue, d.customer_metrics, aov="weighted")
+    return reports.kpi_summary(d.monthly_revenue, d.rfm_base, aov="weighted")
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:

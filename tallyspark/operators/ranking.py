@@ -78,7 +78,8 @@ def add_exact_rank(df: DataFrame, value: str, tiebreak: str, prefix: str,
 
     within = Window.partitionBy("_range").orderBy(F.col(value), F.col(tiebreak))
     local_pos = F.row_number().over(within)
-    local_lt = F.rank().over(within) - 1
+    by_value = Window.partitionBy("_range").orderBy(F.col(value))
+    local_lt = F.rank().over(by_value) - 1
     ranked = (ranged
               .withColumn("_local_pos", local_pos)
               .withColumn("_local_lt", local_lt)
@@ -105,3 +106,34 @@ def quintile_bin(lt: str | F.Column, n: int, bins: int = 5) -> F.Column:
     numerator = lt_col * bins + (n - 2)
     ceil_div = ((numerator - F.pmod(numerator, F.lit(n - 1))) / (n - 1)).cast("int")
     return F.greatest(F.lit(1), ceil_div)
+
+
+DEFAULT_MAX_DISTINCT = 200_000
+
+
+def add_value_lt(df: DataFrame, value: str, prefix: str, n: int | None = None,
+                 max_distinct: int = DEFAULT_MAX_DISTINCT,
+                 rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+    """Add ``{prefix}_lt``: the number of rows whose value is strictly smaller.
+
+    When the column has at most ``max_distinct`` distinct values (checked
+    with a bounded read), the per-value counts are aggregated map-side,
+    brought to the driver, turned into running totals and broadcast back -
+    one small table whatever the row count.  Otherwise the range-partitioned
+    exact rank does the work.
+    """
+    counts = (df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+              .limit(max_distinct + 1).collect())
+    if len(counts) > max_distinct:
+        ranked, _ = add_exact_rank(df, value, df.columns[0], prefix,
+                                   rows_per_range=rows_per_range, n=n)
+        return ranked.drop(f"{prefix}_pos")
+    counts.sort(key=lambda r: r[value])
+    running, table = 0, []
+    for r in counts:
+        table.append((r[value], running))
+        running += r["_n"]
+    schema = T.StructType([T.StructField(value, df.schema[value].dataType),
+                           T.StructField(f"{prefix}_lt", T.LongType())])
+    lookup = df.sparkSession.createDataFrame(table, schema)
+    return df.join(F.broadcast(lookup), value)

@@ -78,9 +78,12 @@ def status_report(by_status: DataFrame) -> DataFrame:
     return by_status.select("status", "orders").orderBy(F.col("orders").desc(), "status")
 
 
-def kpi_summary(monthly: DataFrame, metrics: DataFrame, aov: str = "monthly_mean") -> DataFrame:
+def kpi_summary(monthly: DataFrame, buyers: DataFrame, aov: str = "monthly_mean") -> DataFrame:
     """One row of headline figures over all months.
 
+    ``buyers`` holds one row per buyer (customer metrics, or the RFM base it
+    is built from, which has the same rows); only its row count is used.
+
     ``aov='monthly_mean'`` averages the monthly average order values, each
     month weighing the same; ``aov='weighted'`` divides total revenue by
     total orders.  Margin is 0 when revenue is 0.
@@ -90,7 +93,7 @@ def kpi_summary(monthly: DataFrame, metrics: DataFrame, aov: str = "monthly_mean
         dollars(F.coalesce(F.sum(cents("profit")), F.lit(0))).alias("total_profit"),
         F.coalesce(F.sum("orders"), F.lit(0)).cast("long").alias("total_orders"),
         F.avg("avg_order_value").alias("_monthly_aov"))
-    buyers = metrics.select(F.count(F.lit(1))).scalar()
+    buyer_count = buyers.select(F.count(F.lit(1))).scalar()
     margin = F.coalesce(pct("total_profit", "total_revenue"), F.lit(0.0))
     if aov == "weighted":
         avg = F.try_divide(F.col("total_revenue"), F.col("total_orders")).cast("double")
@@ -98,7 +101,7 @@ def kpi_summary(monthly: DataFrame, metrics: DataFrame, aov: str = "monthly_mean
         avg = F.col("_monthly_aov")
     return totals.select("total_revenue", "total_profit", "total_orders",
                          margin.alias("margin_pct"),
-                         buyers.cast("long").alias("customers"),
+                         buyer_count.cast("long").alias("customers"),
                          avg.alias("avg_order_value"))
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.money import money_sum0, r2
 from tallyspark.operators.enrich import items_enriched, order_totals
-from tallyspark.operators.ranking import DEFAULT_ROWS_PER_RANGE, add_exact_rank, quintile_bin
+from tallyspark.operators.ranking import (DEFAULT_MAX_DISTINCT, DEFAULT_ROWS_PER_RANGE,
+                                         add_exact_rank, add_value_lt, quintile_bin)
 from tallyspark.operators.versions import completed, current_orders, distinct_shoppers
 from tallyspark.session import checkpoint_root
 
@@ -58,20 +59,28 @@ def frequency_rank(base: DataFrame,
 
 
 def with_rfm_scores(base: DataFrame,
-                    rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
-    """Add r_score, f_score and m_score (1..5) to every rfm_base row."""
+                    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+                    max_distinct: int = DEFAULT_MAX_DISTINCT) -> DataFrame:
+    """Add r_score, f_score and m_score (1..5) to every rfm_base row.
+
+    The base is checkpointed once because four passes read it.  Recency and
+    spend need only the count of strictly smaller values (per-value counts,
+    or the range rank beyond ``max_distinct`` values); frequency needs a full
+    position with ties split by customer_id, so it always uses the range
+    rank.
+    """
     stored, n = _materialise(base)
-    ranked, _ = add_exact_rank(stored, "recency_days", "customer_id", "rec",
-                               rows_per_range=rows_per_range, n=n)
+    ranked = add_value_lt(stored, "recency_days", "rec", n=n, max_distinct=max_distinct,
+                          rows_per_range=rows_per_range)
+    ranked = add_value_lt(ranked, "monetary", "mon", n=n, max_distinct=max_distinct,
+                          rows_per_range=rows_per_range)
     ranked, _ = add_exact_rank(ranked, "frequency", "customer_id", "freq",
                                rows_per_range=rows_per_range, n=n)
-    ranked, _ = add_exact_rank(ranked, "monetary", "customer_id", "mon",
-                               rows_per_range=rows_per_range, n=n)
     return (ranked
             .withColumn("r_score", (F.lit(6) - quintile_bin("rec_lt", n)).cast("int"))
             .withColumn("f_score", quintile_bin(F.col("freq_pos") - 1, n).cast("int"))
             .withColumn("m_score", quintile_bin("mon_lt", n).cast("int"))
-            .drop("rec_pos", "rec_lt", "freq_pos", "freq_lt", "mon_pos", "mon_lt"))
+            .drop("rec_lt", "freq_pos", "freq_lt", "mon_lt"))
 
 
 def segment_of(rfm_score: Column, r_score: Column) -> Column:
@@ -90,25 +99,26 @@ def with_segments(scored: DataFrame) -> DataFrame:
             .withColumn("segment", segment_of(F.col("rfm_score"), F.col("r_score"))))
 
 
-def rfm_quintile_scores(base: DataFrame,
-                        rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
-    return with_rfm_scores(base, rows_per_range).select(
+def rfm_quintile_scores(base: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+                        max_distinct: int = DEFAULT_MAX_DISTINCT) -> DataFrame:
+    return with_rfm_scores(base, rows_per_range, max_distinct).select(
         "customer_id", "r_score", "f_score", "m_score")
 
 
-def rfm_segments(base: DataFrame,
-                 rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
-    return with_segments(with_rfm_scores(base, rows_per_range)).select(
+def rfm_segments(base: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+                 max_distinct: int = DEFAULT_MAX_DISTINCT) -> DataFrame:
+    return with_segments(with_rfm_scores(base, rows_per_range, max_distinct)).select(
         "customer_id", "r_score", "f_score", "m_score", "rfm_score", "segment")
 
 
 def customer_metrics(base: DataFrame, shoppers: DataFrame,
-                     rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+                     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+                     max_distinct: int = DEFAULT_MAX_DISTINCT) -> DataFrame:
     """One row per buyer: RFM measures, scores and segment, plus the shopper's
     name, region, channel, age and gender (NULL for unknown shoppers)."""
     people = distinct_shoppers(shoppers).select(
         "customer_id", "name", "region", "acquisition_channel", "age", "gender")
-    scored = with_segments(with_rfm_scores(base, rows_per_range))
+    scored = with_segments(with_rfm_scores(base, rows_per_range, max_distinct))
     return (scored.join(people, "customer_id", "left")
             .select("customer_id", "last_order_date", "frequency", "monetary",
                     "recency_days", "r_score", "f_score", "m_score", "rfm_score",

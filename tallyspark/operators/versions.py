@@ -9,7 +9,7 @@ shuffle of either side).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark import schemas
@@ -19,14 +19,14 @@ def current_orders(shop_orders: DataFrame) -> DataFrame:
     """One row per order_id: the version with the latest ``loaded_at``.
 
     Versions sharing an order_id and loaded_at are whole-row copies, so any of
-    them may be kept.  An order has only a handful of versions, so the window
-    partition per order is tiny even when one customer is very busy.
+    them may be kept.  ``max_by`` is an ordinary aggregate: it is combined
+    map-side before the shuffle by order_id, and an order has only a handful
+    of versions however busy its customer is.
     """
-    latest = Window.partitionBy("order_id").orderBy(F.col("loaded_at").desc())
-    return (shop_orders
-            .withColumn("_version", F.row_number().over(latest))
-            .where(F.col("_version") == 1)
-            .drop("_version"))
+    others = [c for c in shop_orders.columns if c != "order_id"]
+    latest = F.max_by(F.struct(*others), F.col("loaded_at")).alias("_latest")
+    return (shop_orders.groupBy("order_id").agg(latest)
+            .select("order_id", *[F.col(f"_latest.{c}").alias(c) for c in others]))
 
 
 def completed(orders: DataFrame) -> DataFrame:
@@ -37,13 +37,13 @@ def completed(orders: DataFrame) -> DataFrame:
 def distinct_lines(order_items: DataFrame) -> DataFrame:
     """Order lines with whole-row repeats removed, hash-partitioned by order.
 
-    Lines sharing an item_id are copies, so the de-duplication groups on
-    (order_id, item_id).  Shuffling by order_id first lets the aggregate and
-    a later join with orders reuse the same partitioning.
+    Lines sharing an item_id are copies, so keeping one row per
+    (order_id, item_id) equals a whole-row distinct while letting Catalyst
+    prune the columns a query does not read before the shuffle.  Shuffling by
+    order_id first lets the de-duplication and a later join with orders reuse
+    the same partitioning.
     """
-    return (order_items
-            .repartition("order_id")
-            .dropDuplicates(["order_id", "item_id"]))
+    return order_items.repartition("order_id").dropDuplicates(["order_id", "item_id"])
 
 
 def distinct_shoppers(shoppers: DataFrame) -> DataFrame:

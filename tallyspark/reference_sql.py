@@ -1,0 +1,24 @@
+"""Reference SQL for checking queries with an independent engine.
+
+Many queries ship a ``<query name>.sql`` file beside their operator module,
+written for DuckDB over views named after the raw tables (shoppers, products,
+shop_orders, order_items).  The files state what a query returns in plain
+SQL, and the test suite compares each Spark result with them.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_ROOT = Path(__file__).resolve().parent
+
+
+def reference_sql_files() -> dict[str, Path]:
+    """Query name -> path of its reference SQL file."""
+    return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
+
+
+def reference_sql(name: str) -> str | None:
+    """The reference SQL text of a query, or None when it has none."""
+    path = reference_sql_files().get(name)
+    return path.read_text() if path else None
