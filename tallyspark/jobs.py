@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import (analytics, cohorts, enrich, monthly, products, profiles,
                                   quality, reports, rfm)
+from tallyspark.sources import shared
 from tallyspark.sources.raw import RetailTables, read_retail
 
 # Reporting date used when a job is run without one: the cohort filters and
@@ -440,3 +441,33 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders per exact status text, flagging canonical spellings."""
     return quality.status_value_audit(read_retail(spark, data_dir).shop_orders)
+
+
+# ---- Stand-ins from the shared star-schema tables ---------------------------
+
+def _shared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def map_driver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in retail customers from customer, nation, region and orders."""
+    return shared.map_customers(_shared(spark, data_dir, "customer"),
+                                _shared(spark, data_dir, "nation"),
+                                _shared(spark, data_dir, "region"),
+                                _shared(spark, data_dir, "orders"))
+
+
+def map_driver_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in retail products from part."""
+    return shared.map_products(_shared(spark, data_dir, "part"))
+
+
+def map_driver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in retail orders from orders."""
+    return shared.map_orders(_shared(spark, data_dir, "orders"))
+
+
+def map_driver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in retail order lines from lineitem and part."""
+    return shared.map_order_items(_shared(spark, data_dir, "lineitem"),
+                                  _shared(spark, data_dir, "part"))

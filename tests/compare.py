@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import duckdb
 
-RAW_TABLES = ["shoppers", "products", "shop_orders", "order_items"]
-
-
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` in DuckDB with every table of ``data_dir`` as a view."""
     con = duckdb.connect()
-    for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    for path in sorted(Path(data_dir).glob("*.parquet")):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     rows = cur.fetchall()
