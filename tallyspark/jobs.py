@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import (analytics, cohorts, enrich, monthly, products, profiles,
                                   quality, reports, rfm)
-from tallyspark.sources import shared
+from tallyspark import schemas
+from tallyspark.operators.versions import current_orders, distinct_lines
+from tallyspark.plans import analyse, dashboard, incremental, ingest, refresh, run_all
+from tallyspark.sources import csv, shared, tables
 from tallyspark.sources.raw import RetailTables, read_retail
+from tallyspark.session import new_work_dir
 
 # Reporting date used when a job is run without one: the cohort filters and
 # lifetime-value horizon are measured back from it.
@@ -471,3 +475,100 @@ def map_driver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in retail order lines from lineitem and part."""
     return shared.map_order_items(_shared(spark, data_dir, "lineitem"),
                                   _shared(spark, data_dir, "part"))
+
+
+# ---- Sources and sinks --------------------------------------------------------
+
+def csv_round_trip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write shoppers as CSV with a header and read them back typed."""
+    target = f"{work_dir or new_work_dir(spark, 'csv')}/shoppers_csv"
+    csv.write_csv(read_retail(spark, data_dir).shoppers, target)
+    return csv.read_csv(spark, target, schemas.SHOPPERS)
+
+
+def create_base_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                       database: str = "retail") -> DataFrame:
+    """Create the four typed base tables when absent and describe their columns.
+
+    ``data_dir`` is not read: creation depends only on whether each table
+    exists.
+    """
+    location = f"{work_dir or new_work_dir(spark, 'base')}/tables"
+    return tables.create_base_tables(spark, database, location)
+
+
+def clustered_layout(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                     buckets: int = 8) -> DataFrame:
+    """Store current orders by month (sorted by customer) and lines bucketed
+    by order (sorted by product); report stored orders per month."""
+    raw = read_retail(spark, data_dir)
+    root = work_dir or new_work_dir(spark, "layout")
+    tables.store_clustered_orders(current_orders(raw.shop_orders), f"{root}/orders")
+    tables.store_clustered_lines(distinct_lines(raw.order_items),
+                                 f"clustered_lines_{root.rsplit('-', 1)[-1]}",
+                                 f"{root}/lines", buckets)
+    return tables.month_counts(spark.read.parquet(f"{root}/orders"))
+
+
+def sql_over_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the raw tables for SQL and report each one's row count."""
+    names = tables.register_views(read_retail(spark, data_dir).as_dict())
+    return tables.row_count_probe(spark, names)
+
+
+# ---- Multi-stage jobs ---------------------------------------------------------
+
+def ingest_raw_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Check the raw tables and replace each base table that passes."""
+    root = work_dir or new_work_dir(spark, "ingest")
+    return ingest.ingest_raw_tables(spark, read_retail(spark, data_dir), f"{root}/base")
+
+
+def quarantine_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load clean rows, quarantine the rest, and count rows per outcome."""
+    root = work_dir or new_work_dir(spark, "quarantine")
+    return ingest.quarantine_ingest(spark, read_retail(spark, data_dir), f"{root}/base")
+
+
+def incremental_order_load(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                           max_batches: int | None = None) -> DataFrame:
+    """Merge the landed daily batches into stored current orders and lines."""
+    root = work_dir or new_work_dir(spark, "incremental")
+    raw = read_retail(spark, data_dir)
+    return incremental.merge_batches(spark, raw.shop_orders, raw.order_items,
+                                     f"{root}/store", max_batches=max_batches)
+
+
+def refresh_derived_tables(spark: SparkSession, data_dir: str,
+                           work_dir: str | None = None) -> DataFrame:
+    """Build and store the five derived tables; report their row counts."""
+    root = work_dir or new_work_dir(spark, "derived")
+    return refresh.refresh_derived_tables(spark, read_retail(spark, data_dir), root)
+
+
+def run_analytics_queries(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                          work_dir: str | None = None) -> DataFrame:
+    """Run the eight analytics queries, keep each by name, count their rows."""
+    d = derived(spark, data_dir, as_of)
+    results = analyse.keep_results(
+        spark, analyse.analytics_results(d.raw, d.customer_metrics, as_of), work_dir)
+    return analyse.result_counts(results)
+
+
+def build_dashboard_tables(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                           work_dir: str | None = None) -> DataFrame:
+    """Build and store the twelve dashboard tables; count their rows."""
+    d = derived(spark, data_dir, as_of)
+    results = analyse.analytics_results(d.raw, d.customer_metrics, as_of)
+    tables_ = dashboard.dashboard_tables(d.monthly_revenue, d.rfm_base, results,
+                                         DEFAULT_HIGHLIGHT)
+    kept = analyse.keep_results(spark, tables_, work_dir or new_work_dir(spark, "reports"))
+    return analyse.result_counts(kept, label="report_name")
+
+
+def end_to_end_run(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                   work_dir: str | None = None) -> DataFrame:
+    """Validate, derive, analyse and report; return the KPI cards."""
+    return run_all.end_to_end(spark, read_retail(spark, data_dir),
+                              work_dir or new_work_dir(spark, "run"), as_of,
+                              DEFAULT_HIGHLIGHT)

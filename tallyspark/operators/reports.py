@@ -39,10 +39,10 @@ def top_products_report(top_products: DataFrame, highlight: str,
                         k: int = 10) -> DataFrame:
     """The first k rows of the top-products result, flagging one category.
 
-    ``top_products`` must already be in rank order (highest revenue first),
-    as the top-products query returns it.
+    Rows are re-sorted by revenue (highest first) so a stored result, whose
+    row order is not kept, gives the same report.
     """
-    return (top_products.limit(k)
+    return (top_products.orderBy(F.col("revenue").desc_nulls_last()).limit(k)
             .select("product", "category", "revenue",
                     (F.col("category") == F.lit(highlight)).alias("is_highlighted")))
 
