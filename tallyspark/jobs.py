@@ -12,9 +12,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallyspark.operators import (analytics, cohorts, enrich, monthly, products, profiles,
-                                  quality, reports, rfm)
+from tallyspark.operators import (analytics, approx, clustering, cohorts, enrich, generate,
+                                  monthly, products, profiles, quality, reports, rfm)
 from tallyspark import schemas
 from tallyspark.operators.versions import current_orders, distinct_lines
 from tallyspark.plans import analyse, dashboard, incremental, ingest, refresh, run_all
@@ -572,3 +574,90 @@ def end_to_end_run(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_
     return run_all.end_to_end(spark, read_retail(spark, data_dir),
                               work_dir or new_work_dir(spark, "run"), as_of,
                               DEFAULT_HIGHLIGHT)
+
+
+# ---- Approximate and learned ----------------------------------------------------
+
+def approx_monthly_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct completed buyers per month."""
+    return approx.approx_monthly_unique_customers(read_retail(spark, data_dir).shop_orders)
+
+
+def approx_product_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct completed orders per product."""
+    r = read_retail(spark, data_dir)
+    return approx.approx_product_distinct_orders(r.shop_orders, r.order_items, r.products)
+
+
+def approx_rfm_quintile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated quintile cut points of buyer recency and spend."""
+    return approx.approx_quintile_edges(derived(spark, data_dir).rfm_base)
+
+
+def rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers clustered by scaled recency, frequency and spend."""
+    return clustering.rfm_kmeans_segments(derived(spark, data_dir).rfm_base)
+
+
+# ---- Synthetic data ---------------------------------------------------------------
+
+# Seed used by the generation jobs when none is given.
+DEFAULT_SEED = 42
+
+
+def gen_customers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                  as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """A stand-in customer for each shopper id."""
+    return generate.gen_customers(read_retail(spark, data_dir).shoppers, seed, as_of)
+
+
+def gen_products(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A stand-in catalogue entry for each product id."""
+    return generate.gen_products(read_retail(spark, data_dir).products, seed)
+
+
+def gen_orders(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+               as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Orders for existing shoppers, as many as the distinct orders landed."""
+    raw = read_retail(spark, data_dir)
+    n = raw.shop_orders.select("order_id").distinct().count()
+    return generate.gen_orders(raw.shoppers, n, seed, as_of)
+
+
+def gen_order_items(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One to five product lines for each landed order."""
+    raw = read_retail(spark, data_dir)
+    return generate.gen_order_items(raw.shop_orders, raw.products, seed)
+
+
+def weighted_customer_sample(spark: SparkSession, data_dir: str,
+                             seed: int = DEFAULT_SEED) -> DataFrame:
+    """One power-law weighted customer draw per landed order id."""
+    raw = read_retail(spark, data_dir)
+    draws = raw.shop_orders.select(F.col("order_id").alias("draw_id")).distinct()
+    return generate.weighted_sample(raw.shoppers.select("customer_id").distinct(), draws, seed)
+
+
+def generate_dataset(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                     seed: int = DEFAULT_SEED, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Generate and save the four tables at the size of the given data."""
+    raw = read_retail(spark, data_dir)
+    root = work_dir or new_work_dir(spark, "generated")
+    n = raw.shop_orders.select("order_id").distinct().count()
+    customers = generate.gen_customers(raw.shoppers, seed, as_of)
+    csv.write_csv(customers, f"{root}/customers")
+    customers = csv.read_csv(spark, f"{root}/customers", schemas.SHOPPERS)
+    catalogue = generate.gen_products(raw.products, seed)
+    csv.write_csv(catalogue, f"{root}/products")
+    catalogue = csv.read_csv(spark, f"{root}/products", schemas.PRODUCTS)
+    orders = generate.gen_orders(customers, n, seed, as_of)
+    csv.write_csv(orders, f"{root}/orders")
+    order_schema = T.StructType(schemas.SHOP_ORDERS.fields[:-1])
+    orders = csv.read_csv(spark, f"{root}/orders", order_schema)
+    items = generate.gen_order_items(orders.withColumn("loaded_at", F.lit(None)
+                                                       .cast("timestamp_ntz")),
+                                     catalogue, seed)
+    csv.write_csv(items, f"{root}/order_items")
+    items = csv.read_csv(spark, f"{root}/order_items", T.StructType(schemas.ORDER_ITEMS.fields[:-1]))
+    return analyse.result_counts({"customers": customers, "products": catalogue,
+                                  "orders": orders, "order_items": items}, label="table_name")

@@ -137,3 +137,37 @@ def add_value_lt(df: DataFrame, value: str, prefix: str, n: int | None = None,
                            T.StructField(f"{prefix}_lt", T.LongType())])
     lookup = df.sparkSession.createDataFrame(table, schema)
     return df.join(F.broadcast(lookup), value)
+
+
+def add_prefix_sum(df: DataFrame, order_col: str, weight_col: str, prefix: str,
+                   rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+                   n: int | None = None) -> DataFrame:
+    """Add ``{prefix}_start``: the sum of ``weight_col`` over all rows before
+    this one in ``order_col`` order (which must be unique).
+
+    Same plan as :func:`add_exact_rank`: range partitions are materialised
+    once, their totals (one row per range) become offsets, and a window inside
+    each range adds the running sum.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    if n is None:
+        n = df.count()
+    ranges = max(1, math.ceil(n / max(1, rows_per_range)))
+    ranged = (df.repartitionByRange(ranges, F.col(order_col))
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint(eager=True))
+    totals = sorted(ranged.groupBy("_range").agg(F.sum(weight_col).alias("w")).collect(),
+                    key=lambda r: r["_range"])
+    offsets, start = [], 0
+    for r in totals:
+        offsets.append((r["_range"], start))
+        start += r["w"] or 0
+    offset_df = spark.createDataFrame(offsets, "_range int, _offset long")
+    running = (Window.partitionBy("_range").orderBy(F.col(order_col))
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return (ranged
+            .withColumn("_before", F.coalesce(F.sum(weight_col).over(running), F.lit(0)))
+            .join(F.broadcast(offset_df), "_range")
+            .withColumn(f"{prefix}_start", F.col("_offset") + F.col("_before"))
+            .drop("_range", "_offset", "_before"))
