@@ -23,6 +23,7 @@ from tallyspark.plans import analyse, dashboard, incremental, ingest, refresh, r
 from tallyspark.sources import csv, shared, tables
 from tallyspark.sources.raw import RetailTables, read_retail
 from tallyspark.session import new_work_dir
+from tallyspark.streaming import orders as orders_stream
 
 # Reporting date used when a job is run without one: the cohort filters and
 # lifetime-value horizon are measured back from it.
@@ -661,3 +662,31 @@ def generate_dataset(spark: SparkSession, data_dir: str, work_dir: str | None =
     items = csv.read_csv(spark, f"{root}/order_items", T.StructType(schemas.ORDER_ITEMS.fields[:-1]))
     return analyse.result_counts({"customers": customers, "products": catalogue,
                                   "orders": orders, "order_items": items}, label="table_name")
+
+
+# ---- Streaming -------------------------------------------------------------------
+
+def streaming_order_ingest(spark: SparkSession, data_dir: str,
+                           work_dir: str | None = None) -> DataFrame:
+    """Stream order rows into a current-orders store with a quarantine."""
+    root = work_dir or new_work_dir(spark, "stream-orders")
+    return orders_stream.ingest_order_stream(
+        spark, orders_stream.read_order_stream(spark, data_dir), root)
+
+
+def streaming_order_status_breakdown(spark: SparkSession, data_dir: str,
+                                     work_dir: str | None = None) -> DataFrame:
+    """Stream order rows and keep current orders per status."""
+    root = work_dir or new_work_dir(spark, "stream-status")
+    return orders_stream.status_counts_stream(
+        spark, orders_stream.read_order_stream(spark, data_dir), root)
+
+
+def streaming_monthly_revenue(spark: SparkSession, data_dir: str,
+                              work_dir: str | None = None) -> DataFrame:
+    """Stream orders and lines and keep monthly completed revenue."""
+    root = work_dir or new_work_dir(spark, "stream-monthly")
+    return orders_stream.monthly_revenue_stream(
+        spark, orders_stream.read_order_stream(spark, data_dir, "shop_orders"),
+        orders_stream.read_order_stream(spark, data_dir, "order_items"),
+        read_retail(spark, data_dir).products, root)
