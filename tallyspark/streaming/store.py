@@ -37,8 +37,7 @@ class BucketedStore:
 
     def read(self, touched: list[int] | None = None) -> DataFrame:
         """Stored rows, optionally only of some buckets (partition pruning)."""
-        full = self.schema.add(T.StructField(BUCKET, T.IntegerType())) \
-            if BUCKET not in self.schema.fieldNames() else self.schema
+        full = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
         try:
             stored = self.spark.read.schema(full).parquet(f"{self.path}/data")
         except AnalysisException:
