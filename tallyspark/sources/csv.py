@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Written for NULL; an empty string is written as "" and stays an empty string.
-NULL_TOKEN = "\\N"
+# Written for NULL (U+2400, the symbol for null).  Text equal to exactly this
+# one character would read back as NULL; an empty string is written as "" and
+# stays an empty string.
+NULL_TOKEN = "\u2400"
 
 _OPTIONS = {
     "header": "true",
