@@ -83,7 +83,7 @@ def revenue_by_region(shop_orders: DataFrame, order_items: DataFrame,
                       shoppers: DataFrame) -> DataFrame:
     """Completed sales by buyer region: revenue, distinct orders and buyers.
     Orders without lines or without a matching shopper drop out."""
-    buyers = distinct_shoppers(shoppers).select("customer_id", "region")
+    buyers = distinct_shoppers(shoppers, "customer_id", "region")
     return (_completed_order_sales(shop_orders, order_items)
             .join(buyers, "customer_id")
             .groupBy("region")
@@ -109,7 +109,7 @@ def acquisition_channel_performance(shoppers: DataFrame, shop_orders: DataFrame,
                          F.sum("line_cents").alias("line_cents")))
     revenue = dollars(F.sum("line_cents"))
     customers = F.count(F.lit(1))
-    return (distinct_shoppers(shoppers).select("customer_id", "acquisition_channel")
+    return (distinct_shoppers(shoppers, "customer_id", "acquisition_channel")
             .join(per_customer, "customer_id", "left")
             .groupBy("acquisition_channel")
             .agg(customers.alias("customers"),
@@ -135,7 +135,7 @@ def monthly_cohort_retention(shoppers: DataFrame, shop_orders: DataFrame,
     """Distinct buyers by signup month and completed-order month, for signup
     cohorts from the month 18 months before ``as_of`` onward."""
     cutoff = F.trunc(F.add_months(F.lit(as_of), -18), "month")
-    cohort = (distinct_shoppers(shoppers)
+    cohort = (distinct_shoppers(shoppers, "customer_id", "signup_date")
               .where(F.col("signup_date") >= cutoff)
               .select("customer_id", year_month("signup_date").alias("cohort_month")))
     buyer_months = (completed(current_orders(shop_orders))

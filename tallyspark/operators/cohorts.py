@@ -77,7 +77,7 @@ def cohort_lifetime_value(shoppers: DataFrame, shop_orders: DataFrame,
     offset) before the cumulative window, which runs per cohort over at most
     one row per month.
     """
-    people = (distinct_shoppers(shoppers)
+    people = (distinct_shoppers(shoppers, "customer_id", "signup_date")
               .where(F.col("signup_date").isNotNull())
               .select("customer_id", year_month("signup_date").alias("cohort_month")))
     sizes = people.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))

@@ -53,8 +53,8 @@ def orders_enriched(shop_orders: DataFrame, shoppers: DataFrame,
                     totals: DataFrame) -> DataFrame:
     """Every current order with its totals (NULL without lines), the buyer's
     region, channel and signup date, calendar fields and a completed flag."""
-    buyers = distinct_shoppers(shoppers).select(
-        "customer_id", "region", "acquisition_channel", "signup_date")
+    buyers = distinct_shoppers(shoppers, "customer_id", "region", "acquisition_channel",
+                               "signup_date")
     return (current_orders(shop_orders)
             .join(totals, "order_id", "left")
             .join(buyers, "customer_id", "left")

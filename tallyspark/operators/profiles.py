@@ -59,7 +59,7 @@ def revenue_by_region_category_month(shoppers: DataFrame, products: DataFrame,
                                      shop_orders: DataFrame,
                                      order_items: DataFrame) -> DataFrame:
     """Completed sales by (month, buyer region, product category)."""
-    buyers = distinct_shoppers(shoppers).select("customer_id", "region")
+    buyers = distinct_shoppers(shoppers, "customer_id", "region")
     return (completed_lines(shop_orders, order_items, products)
             .join(buyers, "customer_id")
             .groupBy(year_month("order_date").alias("year_month"), "region", "category")

@@ -116,8 +116,8 @@ def customer_metrics(base: DataFrame, shoppers: DataFrame,
                      max_distinct: int = DEFAULT_MAX_DISTINCT) -> DataFrame:
     """One row per buyer: RFM measures, scores and segment, plus the shopper's
     name, region, channel, age and gender (NULL for unknown shoppers)."""
-    people = distinct_shoppers(shoppers).select(
-        "customer_id", "name", "region", "acquisition_channel", "age", "gender")
+    people = distinct_shoppers(shoppers, "customer_id", "name", "region",
+                               "acquisition_channel", "age", "gender")
     scored = with_segments(with_rfm_scores(base, rows_per_range, max_distinct))
     return (scored.join(people, "customer_id", "left")
             .select("customer_id", "last_order_date", "frequency", "monetary",

@@ -9,7 +9,7 @@ shuffle of either side).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark import schemas
@@ -19,14 +19,16 @@ def current_orders(shop_orders: DataFrame) -> DataFrame:
     """One row per order_id: the version with the latest ``loaded_at``.
 
     Versions sharing an order_id and loaded_at are whole-row copies, so any of
-    them may be kept.  ``max_by`` is an ordinary aggregate: it is combined
-    map-side before the shuffle by order_id, and an order has only a handful
-    of versions however busy its customer is.
+    them may be kept.  Spark plans the "first row per key" filter with a
+    partial top-1 before the shuffle (WindowGroupLimit), columns a query does
+    not read are pruned from the scan, and an order has only a handful of
+    versions however busy its customer is.
     """
-    others = [c for c in shop_orders.columns if c != "order_id"]
-    latest = F.max_by(F.struct(*others), F.col("loaded_at")).alias("_latest")
-    return (shop_orders.groupBy("order_id").agg(latest)
-            .select("order_id", *[F.col(f"_latest.{c}").alias(c) for c in others]))
+    latest = Window.partitionBy("order_id").orderBy(F.col("loaded_at").desc())
+    return (shop_orders
+            .withColumn("_version", F.row_number().over(latest))
+            .where(F.col("_version") == 1)
+            .drop("_version"))
 
 
 def completed(orders: DataFrame) -> DataFrame:
@@ -46,9 +48,17 @@ def distinct_lines(order_items: DataFrame) -> DataFrame:
     return order_items.repartition("order_id").dropDuplicates(["order_id", "item_id"])
 
 
-def distinct_shoppers(shoppers: DataFrame) -> DataFrame:
-    """One row per customer_id; rows sharing a customer_id are copies."""
-    return shoppers.dropDuplicates(["customer_id"])
+def distinct_shoppers(shoppers: DataFrame, *columns: str) -> DataFrame:
+    """One row per customer_id with the given columns (all when none).
+
+    Rows sharing a customer_id are copies, so a distinct over the projected
+    columns keeps one row per shopper.  Shuffling by customer_id first keeps
+    the result partitioned for the joins on customer_id that follow.
+    """
+    cols = list(columns) or shoppers.columns
+    if "customer_id" not in cols:
+        cols = ["customer_id", *cols]
+    return shoppers.repartition("customer_id").select(*cols).distinct()
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
