@@ -117,25 +117,20 @@ def add_value_lt(df: DataFrame, value: str, prefix: str, n: int | None = None,
     """Add ``{prefix}_lt``: the number of rows whose value is strictly smaller.
 
     When the column has at most ``max_distinct`` distinct values (checked
-    with a bounded read), the per-value counts are aggregated map-side,
-    brought to the driver, turned into running totals and broadcast back -
-    one small table whatever the row count.  Otherwise the range-partitioned
+    with a bounded read), the per-value counts are aggregated map-side, turned
+    into running totals and broadcast back - one small table whatever the row
+    count.  Otherwise the range-partitioned
     exact rank does the work.
     """
-    counts = (df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-              .limit(max_distinct + 1).collect())
-    if len(counts) > max_distinct:
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    if counts.limit(max_distinct + 1).count() > max_distinct:
         ranked, _ = add_exact_rank(df, value, df.columns[0], prefix,
                                    rows_per_range=rows_per_range, n=n)
         return ranked.drop(f"{prefix}_pos")
-    counts.sort(key=lambda r: r[value])
-    running, table = 0, []
-    for r in counts:
-        table.append((r[value], running))
-        running += r["_n"]
-    schema = T.StructType([T.StructField(value, df.schema[value].dataType),
-                           T.StructField(f"{prefix}_lt", T.LongType())])
-    lookup = df.sparkSession.createDataFrame(table, schema)
+    # At most max_distinct rows: a running total over one partition is cheap.
+    before = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    lookup = counts.select(value, F.coalesce(F.sum("_n").over(before), F.lit(0))
+                           .cast("long").alias(f"{prefix}_lt"))
     return df.join(F.broadcast(lookup), value)
 
 

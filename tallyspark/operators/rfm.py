@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.money import money_sum0, r2
-from tallyspark.operators.enrich import items_enriched, order_totals
+from tallyspark.functions.money import dollars, r2
+from tallyspark.operators.analytics import line_summary
 from tallyspark.operators.ranking import (DEFAULT_MAX_DISTINCT, DEFAULT_ROWS_PER_RANGE,
                                          add_exact_rank, add_value_lt, quintile_bin)
-from tallyspark.operators.versions import completed, current_orders, distinct_shoppers
+from tallyspark.operators.versions import (completed, current_orders, distinct_lines,
+                                           distinct_shoppers)
 from tallyspark.session import checkpoint_root
 
 # Segment thresholds on the summed score, checked in this order.
@@ -29,16 +30,20 @@ def rfm_base(shop_orders: DataFrame, order_items: DataFrame,
     """Per buyer over current completed orders: last order date, order count,
     rounded spend (0 when no order has lines) and days before the latest
     completed order in the data (not before today)."""
-    done = completed(current_orders(shop_orders))
-    totals = order_totals(items_enriched(order_items, products)).select(
-        "order_id", "order_revenue")
-    latest = done.select(F.max("order_date")).scalar()
-    return (done.where(F.col("customer_id").isNotNull())
-            .join(totals, "order_id", "left")
-            .groupBy("customer_id")
-            .agg(F.max("order_date").alias("last_order_date"),
-                 F.count(F.lit(1)).alias("frequency"),
-                 r2(money_sum0("order_revenue")).alias("monetary"))
+    done = completed(current_orders(shop_orders)).select("order_id", "customer_id",
+                                                          "order_date")
+    # Order revenue is the exact cent sum of its lines, so summing line cents
+    # per order equals summing the orders' rounded revenues.
+    per_customer = (done.join(line_summary(distinct_lines(order_items)), "order_id", "left")
+                    .groupBy("customer_id")
+                    .agg(F.max("order_date").alias("last_order_date"),
+                         F.count(F.lit(1)).alias("frequency"),
+                         r2(dollars(F.coalesce(F.sum("line_cents"), F.lit(0))))
+                         .alias("monetary")))
+    # The NULL-customer group still counts toward the latest completed date;
+    # the scalar reuses the aggregate's shuffle.
+    latest = per_customer.select(F.max("last_order_date")).scalar()
+    return (per_customer.where(F.col("customer_id").isNotNull())
             .withColumn("recency_days", F.datediff(latest, F.col("last_order_date"))))
 
 
