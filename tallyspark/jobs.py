@@ -73,10 +73,15 @@ class Derived:
         return self._get("rfm_base", lambda: rfm.rfm_base(r.shop_orders, r.order_items,
                                                           r.products))
 
+    @property
+    def rfm_segments(self) -> DataFrame:
+        return self._get("rfm_segments", lambda: rfm.with_segments(
+            rfm.with_rfm_scores(self.rfm_base)))
+
     @property
     def customer_metrics(self) -> DataFrame:
-        return self._get("customer_metrics",
-                         lambda: rfm.customer_metrics(self.rfm_base, self.raw.shoppers))
+        return self._get("customer_metrics", lambda: rfm.with_shopper_attributes(
+            self.rfm_segments, self.raw.shoppers))
 
     @property
     def product_performance(self) -> DataFrame:
@@ -335,8 +340,7 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile row per shopper with orders, spend and segment."""
     d = derived(spark, data_dir)
     r = d.raw
-    return profiles.customer_360(r.shoppers, r.shop_orders, r.order_items,
-                                 d.customer_metrics)
+    return profiles.customer_360(r.shoppers, r.shop_orders, r.order_items, d.rfm_segments)
 
 
 def revenue_by_region_category_month(spark: SparkSession, data_dir: str) -> DataFrame:

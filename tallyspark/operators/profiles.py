@@ -22,31 +22,35 @@ def _count_status(status: str) -> Column:
 
 
 def customer_360(shoppers: DataFrame, shop_orders: DataFrame, order_items: DataFrame,
-                 metrics: DataFrame) -> DataFrame:
+                 segments: DataFrame) -> DataFrame:
     """One profile row per shopper, non-buyers included: contact details,
     order counts by status, first and last order, completed spend and RFM
     segment.
 
-    Orders are rolled up per customer first (partial aggregation absorbs the
-    busiest accounts), so every join is one row to one row.
+    One pass over current orders (joined with their line sums inside the
+    order_id partitioning) gives every per-customer figure; the roll-up per
+    customer is combined map-side, which absorbs the busiest accounts, so
+    every later join is one row to one row.  ``segments`` holds customer_id
+    and segment per buyer.
     """
     orders = current_orders(shop_orders).select("order_id", "customer_id", "order_date",
                                                 "status")
-    spend = (completed(orders)
-             .join(line_summary(distinct_lines(order_items)), "order_id")
-             .groupBy("customer_id").agg(F.sum("line_cents").alias("_cents")))
-    per_customer = (orders.groupBy("customer_id")
+    completed_cents = F.when(F.col("status") == schemas.COMPLETED, F.col("line_cents"))
+    per_customer = (orders
+                    .join(line_summary(distinct_lines(order_items)), "order_id", "left")
+                    .groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("orders"),
                          _count_status(schemas.COMPLETED).alias("completed_orders"),
                          _count_status(schemas.RETURNED).alias("returned_orders"),
                          _count_status(schemas.CANCELLED).alias("cancelled_orders"),
                          F.min("order_date").alias("first_order_date"),
-                         F.max("order_date").alias("last_order_date")))
+                         F.max("order_date").alias("last_order_date"),
+                         F.sum(completed_cents).alias("_cents")))
     counts = ["orders", "completed_orders", "returned_orders", "cancelled_orders"]
-    return (distinct_shoppers(shoppers)
+    return (distinct_shoppers(shoppers, "customer_id", "name", "email", "region",
+                              "acquisition_channel", "signup_date")
             .join(per_customer, "customer_id", "left")
-            .join(spend, "customer_id", "left")
-            .join(metrics.select("customer_id", "segment"), "customer_id", "left")
+            .join(segments.select("customer_id", "segment"), "customer_id", "left")
             .select("customer_id", "name", "email", "region", "acquisition_channel",
                     "signup_date",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],

@@ -121,9 +121,14 @@ def customer_metrics(base: DataFrame, shoppers: DataFrame,
                      max_distinct: int = DEFAULT_MAX_DISTINCT) -> DataFrame:
     """One row per buyer: RFM measures, scores and segment, plus the shopper's
     name, region, channel, age and gender (NULL for unknown shoppers)."""
+    scored = with_segments(with_rfm_scores(base, rows_per_range, max_distinct))
+    return with_shopper_attributes(scored, shoppers)
+
+
+def with_shopper_attributes(scored: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """customer_metrics columns from segmented RFM rows and the shoppers."""
     people = distinct_shoppers(shoppers, "customer_id", "name", "region",
                                "acquisition_channel", "age", "gender")
-    scored = with_segments(with_rfm_scores(base, rows_per_range, max_distinct))
     return (scored.join(people, "customer_id", "left")
             .select("customer_id", "last_order_date", "frequency", "monetary",
                     "recency_days", "r_score", "f_score", "m_score", "rfm_score",
