@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark import schemas
@@ -140,9 +140,11 @@ def line_total_audit(order_items: DataFrame) -> DataFrame:
 def late_arrival_profile(shop_orders: DataFrame) -> DataFrame:
     """Rows by days from order date to landing date, and how many of them are
     corrections (not the earliest landing of their order)."""
-    first_landing = F.min("loaded_at").over(Window.partitionBy("order_id"))
-    return (shop_orders.distinct()
-            .withColumn("_first", first_landing)
+    rows = shop_orders.distinct()
+    # Per-order first landing as an aggregate (combined map-side) joined back,
+    # so an order with very many versions never sits in one window partition.
+    first = rows.groupBy("order_id").agg(F.min("loaded_at").alias("_first"))
+    return (rows.join(first, "order_id")
             .groupBy(F.datediff(F.to_date("loaded_at"), F.col("order_date"))
                      .alias("lateness_days"))
             .agg(F.count(F.lit(1)).alias("rows"),

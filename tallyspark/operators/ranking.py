@@ -25,13 +25,14 @@ from tallyspark.session import checkpoint_root
 DEFAULT_ROWS_PER_RANGE = 2_000_000
 
 
-def add_exact_rank(df: DataFrame, value: str, tiebreak: str, prefix: str,
+def add_exact_rank(df: DataFrame, value: str, tiebreak: str | list[str], prefix: str,
                    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
                    n: int | None = None) -> tuple[DataFrame, int]:
     """Add ``{prefix}_pos`` and ``{prefix}_lt`` to every row.
 
-    ``_pos`` is the 1-based position in ascending (value, tiebreak) order, so
-    with a unique tie-break it is a gap-free rank.  ``_lt`` counts rows whose
+    ``_pos`` is the 1-based position in ascending (value, *tiebreak) order
+    (NULLs first), so with a unique tie-break it is a gap-free rank, and
+    ``_pos - _lt`` numbers the rows within each value from 1.  ``_lt`` counts rows whose
     value is strictly smaller, so equal values share it.  ``value`` must not be
     NULL.  Pass ``n`` when the row count is already known.  Returns the new
     DataFrame and the row count.
@@ -41,7 +42,9 @@ def add_exact_rank(df: DataFrame, value: str, tiebreak: str, prefix: str,
     if n is None:
         n = df.count()
     ranges = max(1, math.ceil(n / max(1, rows_per_range)))
-    ranged = (df.repartitionByRange(ranges, F.col(value), F.col(tiebreak))
+    order = [F.col(value)] + [F.col(c) for c in
+                              ([tiebreak] if isinstance(tiebreak, str) else tiebreak)]
+    ranged = (df.repartitionByRange(ranges, *order)
               .withColumn("_range", F.spark_partition_id())
               .checkpoint(eager=True))
 
@@ -76,7 +79,7 @@ def add_exact_rank(df: DataFrame, value: str, tiebreak: str, prefix: str,
     ])
     offset_df = spark.createDataFrame(offsets, offset_schema)
 
-    within = Window.partitionBy("_range").orderBy(F.col(value), F.col(tiebreak))
+    within = Window.partitionBy("_range").orderBy(*order)
     local_pos = F.row_number().over(within)
     by_value = Window.partitionBy("_range").orderBy(F.col(value))
     local_lt = F.rank().over(by_value) - 1

@@ -41,24 +41,26 @@ def distinct_lines(order_items: DataFrame) -> DataFrame:
 
     Lines sharing an item_id are copies, so keeping one row per
     (order_id, item_id) equals a whole-row distinct while letting Catalyst
-    prune the columns a query does not read before the shuffle.  Shuffling by
-    order_id first lets the de-duplication and a later join with orders reuse
-    the same partitioning.
+    prune the columns a query does not read before the shuffle.  Copies are
+    combined map-side and the shuffle is on (order_id, item_id), so neither a
+    huge group of copies nor one very large order lands in a single task;
+    joins on order_id that follow are sort-merge joins whose skewed
+    partitions adaptive execution splits.
     """
-    return order_items.repartition("order_id").dropDuplicates(["order_id", "item_id"])
+    return order_items.dropDuplicates(["order_id", "item_id"])
 
 
 def distinct_shoppers(shoppers: DataFrame, *columns: str) -> DataFrame:
     """One row per customer_id with the given columns (all when none).
 
     Rows sharing a customer_id are copies, so a distinct over the projected
-    columns keeps one row per shopper.  Shuffling by customer_id first keeps
-    the result partitioned for the joins on customer_id that follow.
+    columns keeps one row per shopper; copies are combined map-side before
+    the shuffle, however many there are.
     """
     cols = list(columns) or shoppers.columns
     if "customer_id" not in cols:
         cols = ["customer_id", *cols]
-    return shoppers.repartition("customer_id").select(*cols).distinct()
+    return shoppers.select(*cols).distinct()
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.money import cents, dollars, priced_total
 from tallyspark.operators.dims import bounded_broadcast
+from tallyspark.operators.ranking import add_exact_rank
 
 # Genders chosen by customer key modulo 3.
 GENDERS = ["M", "F", "Other"]
@@ -91,16 +92,18 @@ def map_order_items(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """Retail order lines: a unique line key numbering each order's rows,
     the part's list price and a priced total with the order's discount.
 
-    Numbering uses a window per order (at most a few dozen lines); the part
-    prices are joined as a dimension.
+    Numbering comes from an exact distributed rank over (order key, line
+    number, part, supplier, quantity): the position within the order is the
+    global position minus the rows of smaller orders, so even one order
+    holding a large share of the lines is numbered across many tasks.  Part
+    prices are joined as a dimension, broadcast only below a size bound.
     """
     prices = part.select(F.col("p_partkey").alias("l_partkey"),
                          F.col("p_retailprice").alias("unit_price"))
-    numbering = Window.partitionBy("l_orderkey").orderBy(
-        "l_linenumber", "l_partkey", "l_suppkey", "l_quantity")
-    lines = (lineitem.select("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber",
-                             "l_quantity")
-             .withColumn("_n", F.row_number().over(numbering))
+    ranked, _ = add_exact_rank(
+        lineitem.select("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_quantity"),
+        "l_orderkey", ["l_linenumber", "l_partkey", "l_suppkey", "l_quantity"], "_line")
+    lines = (ranked.withColumn("_n", F.col("_line_pos") - F.col("_line_lt"))
              .join(bounded_broadcast(prices, 5_000_000), "l_partkey", "left"))
     quantity = F.col("l_quantity").cast("long")
     discount = discount_for(F.col("l_orderkey"))

@@ -74,3 +74,17 @@ def test_single_row_gets_bin_one(spark):
     ranked, n = add_exact_rank(df, "v", "id", "x")
     assert ranked.select(quintile_bin("x_lt", n).alias("b")).first()["b"] == 1
     assert ranked.select(F.col("x_pos")).first()[0] == 1
+
+
+def test_numbering_within_groups_with_a_huge_group(spark):
+    # One group holds a third of the rows; positions within groups from 1.
+    rows = [(7, i % 5, i) for i in range(60)] + [(g, i % 3, i) for g in range(20)
+                                                 for i in range(6)]
+    df = spark.createDataFrame(rows, "g long, a long, b long")
+    ranked, _ = add_exact_rank(df, "g", ["a", "b"], "r", rows_per_range=13)
+    got = {(r["g"], r["a"], r["b"]): r["r_pos"] - r["r_lt"] for r in ranked.collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
+        expected.update({m: i + 1 for i, m in enumerate(members)})
+    assert got == expected
