@@ -100,9 +100,15 @@ def map_order_items(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """
     prices = part.select(F.col("p_partkey").alias("l_partkey"),
                          F.col("p_retailprice").alias("unit_price"))
+    # Rows tying on every sort column are copies; a row id (stable for a
+    # given scan) as the last tie-break lets even a huge group of copies be
+    # split across ranges.
+    keyed = (lineitem.select("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber",
+                             "l_quantity")
+             .withColumn("_row", F.monotonically_increasing_id()))
     ranked, _ = add_exact_rank(
-        lineitem.select("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_quantity"),
-        "l_orderkey", ["l_linenumber", "l_partkey", "l_suppkey", "l_quantity"], "_line")
+        keyed, "l_orderkey", ["l_linenumber", "l_partkey", "l_suppkey", "l_quantity", "_row"],
+        "_line")
     lines = (ranked.withColumn("_n", F.col("_line_pos") - F.col("_line_lt"))
              .join(bounded_broadcast(prices, 5_000_000), "l_partkey", "left"))
     quantity = F.col("l_quantity").cast("long")
