@@ -373,6 +373,11 @@ def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.top_customers_by_revenue(derived(spark, data_dir).customer_metrics)
 
 
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer, completed orders and the gaps in days between them."""
+    return profiles.repeat_purchase_interval(read_retail(spark, data_dir).shop_orders)
+
+
 def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed orders and those without lines, by month."""
     r = read_retail(spark, data_dir)

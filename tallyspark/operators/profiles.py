@@ -13,6 +13,7 @@ from tallyspark import schemas
 from tallyspark.functions.dates import year_month
 from tallyspark.functions.money import cents, dollars, money_mean, money_sum0, pct, r2
 from tallyspark.operators.analytics import completed_lines, line_summary
+from tallyspark.operators.ranking import add_exact_rank
 from tallyspark.operators.versions import (completed, current_orders, distinct_lines,
                                            distinct_shoppers)
 
@@ -123,3 +124,30 @@ def reconcile_completed_revenue(sources: dict[str, DataFrame]) -> DataFrame:
     baseline_name = next(iter(sources))
     baseline = totals.where(F.col("source") == baseline_name).select("revenue").scalar()
     return totals.withColumn("difference", r2(F.col("revenue") - baseline))
+
+
+def repeat_purchase_interval(shop_orders: DataFrame) -> DataFrame:
+    """Per buyer with completed orders: how many, and the mean, shortest and
+    longest gap in days between consecutive completed orders (by date, then
+    order id); gaps are NULL for one-order buyers.
+
+    Consecutive orders are found without a window per customer: an exact
+    distributed rank orders all completed orders by (customer, date, id), and
+    each order is joined to the one at the previous position - a join on a
+    unique key - so even the busiest account is spread over many tasks.
+    """
+    done = (completed(current_orders(shop_orders))
+            .where(F.col("customer_id").isNotNull())
+            .select("customer_id", "order_date", "order_id"))
+    ranked, _ = add_exact_rank(done, "customer_id", ["order_date", "order_id"], "_seq")
+    previous = ranked.select((F.col("_seq_pos") + 1).alias("_seq_pos"),
+                             F.col("customer_id").alias("_prev_customer"),
+                             F.col("order_date").alias("_prev_date"))
+    gaps = (ranked.join(previous, "_seq_pos", "left")
+            .withColumn("_gap", F.when(F.col("_prev_customer") == F.col("customer_id"),
+                                       F.datediff("order_date", "_prev_date"))))
+    return (gaps.groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("completed_orders"),
+                 r2(F.try_divide(F.sum("_gap"), F.count("_gap"))).alias("mean_gap_days"),
+                 F.min("_gap").alias("min_gap_days"),
+                 F.max("_gap").alias("max_gap_days")))
