@@ -1,11 +1,13 @@
 """Incremental merge of daily landed order and line batches.
 
 Batches are the calendar days of ``loaded_at``.  Each run merges the pending
-days into a new snapshot of current orders and lines, then records the days
-in a ledger.  The ledger write is the commit point: a run stopped before it
-leaves the ledger unchanged, so the restart redoes exactly the same days into
-the same snapshot folder, and no day is merged twice or skipped.  Snapshots
-are written to fresh folders, never over the data being read.
+days into the stored current orders (partitioned by order month, so only the
+months the new rows touch are rewritten) and appends the new distinct lines,
+then records the days in a ledger.  The ledger write is the commit point: a
+run stopped before it leaves the ledger unchanged, so the restart merges the
+same days again - which changes nothing already merged, because keeping each
+order's latest version and each line once is idempotent - and no day is
+merged twice or skipped.
 """
 
 from __future__ import annotations
@@ -17,25 +19,27 @@ from pyspark.sql import types as T
 
 from tallyspark import schemas
 from tallyspark.operators.versions import current_orders
+from tallyspark.streaming.store import AppendOnlyLineStore, MonthlyOrderStore
 
 LEDGER_SCHEMA = T.StructType([T.StructField("batch_day", T.DateType()),
-                              T.StructField("version", T.IntegerType())])
+                              T.StructField("run_key", T.LongType())])
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def merged_days(spark: SparkSession, store_dir: str) -> set:
+    """Days already merged into the store."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{store_dir.rstrip('/')}/_ledger")
     except AnalysisException:
-        return None
+        return set()
+    return {r["batch_day"] for r in ledger.select("batch_day").collect()}
 
 
-def merged_days(spark: SparkSession, store_dir: str) -> tuple[set, int]:
-    """Days already merged and the current snapshot version (0 when none)."""
-    ledger = _read_or_none(spark, f"{store_dir}/_ledger", LEDGER_SCHEMA)
-    if ledger is None:
-        return set(), 0
-    rows = ledger.collect()
-    return {r["batch_day"] for r in rows}, max((r["version"] for r in rows), default=0)
+def order_store(spark: SparkSession, store_dir: str) -> MonthlyOrderStore:
+    return MonthlyOrderStore(spark, f"{store_dir.rstrip('/')}/orders", schemas.SHOP_ORDERS)
+
+
+def line_store(spark: SparkSession, store_dir: str) -> AppendOnlyLineStore:
+    return AppendOnlyLineStore(spark, f"{store_dir.rstrip('/')}/lines", schemas.ORDER_ITEMS)
 
 
 def merge_batches(spark: SparkSession, landed_orders: DataFrame, landed_lines: DataFrame,
@@ -47,7 +51,8 @@ def merge_batches(spark: SparkSession, landed_orders: DataFrame, landed_lines: D
     Returns the current orders after the run.
     """
     store = store_dir.rstrip("/")
-    done, version = merged_days(spark, store)
+    orders, lines = order_store(spark, store), line_store(spark, store)
+    done = merged_days(spark, store)
     day = F.to_date("loaded_at")
     landed = sorted(r["d"] for r in landed_orders.select(day.alias("d"))
                     .union(landed_lines.select(day.alias("d"))).distinct().collect()
@@ -55,37 +60,13 @@ def merge_batches(spark: SparkSession, landed_orders: DataFrame, landed_lines: D
     pending = [d for d in landed if d not in done]
     if max_batches is not None:
         pending = pending[:max_batches]
-    if not pending:
-        return current_orders_at(spark, store, version)
-    new_version = version + 1
-    in_batch = day.isin(pending)
-    orders = landed_orders.where(in_batch)
-    lines = landed_lines.where(in_batch)
-    if version:
-        orders = orders.unionByName(_snapshot(spark, store, "orders", version))
-        lines = lines.unionByName(_snapshot(spark, store, "lines", version))
-    (current_orders(orders).write.mode("overwrite")
-     .parquet(f"{store}/orders/v{new_version}"))
-    (lines.dropDuplicates(["item_id"]).write.mode("overwrite")
-     .parquet(f"{store}/lines/v{new_version}"))
-    spark.createDataFrame([(d, new_version) for d in pending], LEDGER_SCHEMA) \
-        .write.mode("append").parquet(f"{store}/_ledger")
-    return current_orders_at(spark, store, new_version)
-
-
-def _snapshot(spark: SparkSession, store: str, kind: str, version: int) -> DataFrame:
-    schema = schemas.SHOP_ORDERS if kind == "orders" else schemas.ORDER_ITEMS
-    return spark.read.schema(schema).parquet(f"{store}/{kind}/v{version}")
-
-
-def current_orders_at(spark: SparkSession, store: str, version: int) -> DataFrame:
-    if version == 0:
-        return spark.createDataFrame([], schemas.SHOP_ORDERS)
-    return _snapshot(spark, store, "orders", version)
-
-
-def current_lines_at(spark: SparkSession, store: str, version: int) -> DataFrame:
-    if version == 0:
-        return spark.createDataFrame([], schemas.ORDER_ITEMS)
-    return _snapshot(spark, store, "lines", version)
-
+    if pending:
+        # The run key is fixed by the first pending day, so a restarted run
+        # writes to the same line partition it started.
+        run_key = int(pending[0].strftime("%Y%m%d"))
+        in_run = day.isin(pending)
+        orders.upsert(landed_orders.where(in_run), current_orders, run_key)
+        lines.append(landed_lines.where(in_run), run_key)
+        spark.createDataFrame([(d, run_key) for d in pending], LEDGER_SCHEMA) \
+            .write.mode("append").parquet(f"{store}/_ledger")
+    return orders.read()

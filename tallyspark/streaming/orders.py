@@ -3,10 +3,11 @@ revenue.
 
 Order rows and lines may land in any order and any lateness, and orders are
 corrected by later versions, so nothing can be dropped by a watermark.
-Instead each micro-batch upserts into bucketed stores (see ``store``) and
-recomputes derived figures only for the buckets it touched: per-bucket status
-counts and per-bucket monthly partial sums, whose final roll-up is a small
-aggregate.  Revenue partials are exact integer cents, so they add up across
+Instead each micro-batch upserts into stores (see ``store``) and recomputes
+derived figures only for the partitions it touched: current orders and status
+counts are kept by order month, and monthly revenue by hash bucket of
+order_id (lines may arrive before their order's month is known), each with a
+small final roll-up.  Revenue partials are exact integer cents, so they add up across
 buckets to the batch result exactly.
 """
 
@@ -24,7 +25,8 @@ from tallyspark.functions.dates import year_month
 from tallyspark.functions.money import cents, dollars, r2
 from tallyspark.operators.enrich import items_enriched, order_totals
 from tallyspark.operators.versions import current_orders
-from tallyspark.streaming.store import BUCKET, BucketedStore, overwrite_buckets
+from tallyspark.streaming.store import (BUCKET, MONTH, BucketedStore, MonthlyOrderStore,
+                                        overwrite_buckets)
 
 DEFAULT_BUCKETS = 64
 ORDER_REQUIRED = ["customer_id", "order_date", "status"]
@@ -73,12 +75,16 @@ def _run(query_df: DataFrame, handler, checkpoint: str) -> None:
      .trigger(availableNow=True).start().awaitTermination())
 
 
-def ingest_order_stream(spark: SparkSession, stream: DataFrame, root: str,
-                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def current_order_store(spark: SparkSession, root: str) -> MonthlyOrderStore:
+    return MonthlyOrderStore(spark, f"{root}/current_orders", schemas.SHOP_ORDERS)
+
+
+def ingest_order_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Quarantine order rows missing a required value and upsert the rest
-    into the current-orders store; returns the stored current orders."""
+    into the month-partitioned current-orders store; returns the stored
+    current orders."""
     root = root.rstrip("/")
-    store = _orders_store(spark, root, buckets)
+    store = current_order_store(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in ORDER_REQUIRED])
@@ -86,23 +92,29 @@ def ingest_order_stream(spark: SparkSession, stream: DataFrame, root: str,
          .withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{root}/quarantine"))
-        store.upsert(batch.where(~missing), _merge_orders(store), batch_id)
+        store.upsert(batch.where(~missing), current_orders, batch_id)
 
     _run(stream, handle, f"{root}/_checkpoint")
-    return store.read().drop(BUCKET)
+    return store.read()
+
 
+def status_counts_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+    """Keep current orders per exact status text; returns (status, orders).
 
-def status_counts_stream(spark: SparkSession, stream: DataFrame, root: str,
-                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Keep current orders per exact status text; returns (status, orders)."""
+    Counts are kept per (order month, status); a micro-batch recounts only the
+    months its orders touched, and the final roll-up runs over one row per
+    month and status.
+    """
     root = root.rstrip("/")
-    store = _orders_store(spark, root, buckets)
+    store = current_order_store(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = store.upsert(batch, _merge_orders(store), batch_id)
+        touched = store.upsert(batch, current_orders, batch_id)
         if touched:
-            overwrite_buckets(store.read(touched).groupBy(BUCKET, "status")
-                              .agg(F.count(F.lit(1)).alias("orders")), f"{root}/status_counts")
+            (store.read(touched, keep_month=True).groupBy(MONTH, "status")
+             .agg(F.count(F.lit(1)).alias("orders"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(MONTH).parquet(f"{root}/status_counts"))
 
     _run(stream, handle, f"{root}/_checkpoint")
     try:

@@ -66,3 +66,106 @@ def overwrite_buckets(df: DataFrame, path: str) -> None:
     """Replace the bucket partitions present in ``df`` under ``path``."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
+
+
+MONTH = "order_month"
+
+
+def _month_filter(months: list) -> Column:
+    named = [m for m in months if m is not None]
+    condition = F.col(MONTH).isin(named) if named else F.lit(False)
+    if any(m is None for m in months):
+        condition = condition | F.col(MONTH).isNull()
+    return condition
+
+
+class MonthlyOrderStore:
+    """Current orders (latest version per order_id) partitioned by order month.
+
+    New order rows land mostly in recent months, so an upsert rewrites only
+    the months its rows fall in, plus any month still holding an older
+    version of one of its orders (found by reading just the order_id column
+    and the partition value).  Keeping the latest version is idempotent, so a
+    replayed batch leaves the store unchanged.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.stored_schema = T.StructType(list(schema.fields)
+                                          + [T.StructField(MONTH, T.StringType())])
+
+    def _stored(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(self.stored_schema).parquet(f"{self.path}/data")
+        except AnalysisException:
+            return None
+
+    def read(self, months: list | None = None, keep_month: bool = False) -> DataFrame:
+        stored = self._stored()
+        if stored is None:
+            stored = self.spark.createDataFrame([], self.stored_schema)
+        if months is not None:
+            stored = stored.where(_month_filter(months))
+        return stored if keep_month else stored.drop(MONTH)
+
+    def upsert(self, batch: DataFrame, latest, batch_id: int) -> list:
+        """Merge ``batch`` with ``latest(rows) -> one row per order_id`` and
+        return the touched months (one value per calendar month)."""
+        month = F.date_format("order_date", "yyyy-MM")
+        incoming = latest(batch.select(*self.schema.fieldNames())).withColumn(MONTH, month)
+        stored = self._stored()
+        touched_df = incoming.select(MONTH)
+        if stored is not None:
+            moved = (stored.select("order_id", MONTH)
+                     .join(incoming.select("order_id"), "order_id", "left_semi")
+                     .select(MONTH))
+            touched_df = touched_df.unionByName(moved)
+        touched = [r[MONTH] for r in touched_df.distinct().collect()]
+        if not touched:
+            return []
+        combined = incoming.drop(MONTH)
+        if stored is not None:
+            combined = stored.where(_month_filter(touched)).drop(MONTH).unionByName(combined)
+        staging = f"{self.path}/_staging/batch={batch_id}"
+        latest(combined).withColumn(MONTH, month).write.mode("overwrite").parquet(staging)
+        (self.spark.read.schema(self.stored_schema).parquet(staging)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(MONTH).parquet(f"{self.path}/data"))
+        return touched
+
+
+class AppendOnlyLineStore:
+    """Distinct order lines, appended one partition per batch.
+
+    A batch keeps only item_ids not already stored by another batch, so the
+    store never rewrites earlier data and a replayed batch rewrites only its
+    own partition.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.stored_schema = T.StructType(list(schema.fields)
+                                          + [T.StructField("batch_id", T.LongType())])
+
+    def read(self) -> DataFrame:
+        try:
+            stored = self.spark.read.schema(self.stored_schema).parquet(f"{self.path}/data")
+        except AnalysisException:
+            stored = self.spark.createDataFrame([], self.stored_schema)
+        return stored.drop("batch_id")
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        incoming = batch.select(*self.schema.fieldNames()).dropDuplicates(["item_id"])
+        try:
+            earlier = (self.spark.read.schema(self.stored_schema).parquet(f"{self.path}/data")
+                       .where(F.col("batch_id") != batch_id).select("item_id"))
+            incoming = incoming.join(earlier, "item_id", "left_anti")
+        except AnalysisException:
+            pass
+        (incoming.select(*self.schema.fieldNames()).withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(f"{self.path}/data"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.operators.monthly import monthly_revenue
 from tallyspark.operators.versions import current_orders
@@ -29,10 +30,13 @@ def test_batches_merged_over_several_runs_equal_one_merge(spark, odd_dir, work_d
     once = incremental.merge_batches(spark, raw.shop_orders, raw.order_items, f"{work_dir}/b")
     _same(several, once)
     _same(once, current_orders(raw.shop_orders))
-    days, version = incremental.merged_days(spark, f"{work_dir}/a")
-    assert version == 4
-    lines = incremental.current_lines_at(spark, f"{work_dir}/a", version)
+    days = incremental.merged_days(spark, f"{work_dir}/a")
+    expected_days = raw.shop_orders.select(F.to_date("loaded_at")).union(
+        raw.order_items.select(F.to_date("loaded_at"))).distinct().count()
+    assert len(days) == expected_days
+    lines = incremental.line_store(spark, f"{work_dir}/a").read()
     assert lines.count() == lines.select("item_id").distinct().count()
+    _same(lines, raw.order_items.distinct())
 
 
 @pytest.fixture(scope="module")
@@ -49,20 +53,20 @@ def landing(tmp_path_factory, small_dir):
 
 def test_stream_of_several_batches_keeps_current_orders(spark, small_dir, landing, work_dir):
     stream = streams.read_order_stream(spark, landing, max_files=1)
-    got = streams.ingest_order_stream(spark, stream, work_dir, buckets=8)
+    got = streams.ingest_order_stream(spark, stream, work_dir)
     raw = read_retail(spark, small_dir)
     accepted = raw.shop_orders.where("customer_id is not null and order_date is not null "
                                      "and status is not null")
     _same(got, current_orders(accepted))
     # A restart with nothing new changes nothing.
     again = streams.ingest_order_stream(spark, streams.read_order_stream(spark, landing),
-                                        work_dir, buckets=8)
+                                        work_dir)
     _same(again, got)
 
 
 def test_stream_status_counts(spark, small_dir, landing, work_dir):
     got = streams.status_counts_stream(spark, streams.read_order_stream(spark, landing, max_files=1),
-                                       work_dir, buckets=8)
+                                       work_dir)
     expected = current_orders(read_retail(spark, small_dir).shop_orders) \
         .groupBy("status").count().withColumnRenamed("count", "orders")
     _same(got, expected)
