@@ -4,11 +4,11 @@ revenue.
 Order rows and lines may land in any order and any lateness, and orders are
 corrected by later versions, so nothing can be dropped by a watermark.
 Instead each micro-batch upserts into stores (see ``store``) and recomputes
-derived figures only for the partitions it touched: current orders and status
-counts are kept by order month, and monthly revenue by hash bucket of
-order_id (lines may arrive before their order's month is known), each with a
-small final roll-up.  Revenue partials are exact integer cents, so they add up across
-buckets to the batch result exactly.
+derived figures only for the partitions it touched: current orders, status
+counts and monthly revenue are kept by order month, and lines are appended
+once per batch, so a micro-batch rewrites only the months it touched.
+Revenue is summed in exact integer cents, so a rebuilt month equals the batch
+result for that month.
 """
 
 from __future__ import annotations
@@ -21,14 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark import schemas
-from tallyspark.functions.dates import year_month
 from tallyspark.functions.money import cents, dollars, r2
 from tallyspark.operators.enrich import items_enriched, order_totals
 from tallyspark.operators.versions import current_orders
-from tallyspark.streaming.store import (BUCKET, MONTH, BucketedStore, MonthlyOrderStore,
-                                        overwrite_buckets)
+from tallyspark.streaming.store import MONTH, AppendOnlyLineStore, MonthlyOrderStore
 
-DEFAULT_BUCKETS = 64
 ORDER_REQUIRED = ["customer_id", "order_date", "status"]
 
 
@@ -41,26 +38,6 @@ def read_order_stream(spark: SparkSession, data_dir: str, table: str = "shop_ord
     return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(data_dir)
 
 
-def _orders_store(spark: SparkSession, root: str, buckets: int) -> BucketedStore:
-    return BucketedStore(spark, f"{root}/orders", schemas.SHOP_ORDERS, "order_id", buckets)
-
-
-def _lines_store(spark: SparkSession, root: str, buckets: int) -> BucketedStore:
-    return BucketedStore(spark, f"{root}/lines", schemas.ORDER_ITEMS, "order_id", buckets)
-
-
-def _merge_orders(store: BucketedStore):
-    def merge(rows: DataFrame) -> DataFrame:
-        return store.with_bucket(current_orders(rows.drop(BUCKET)))
-    return merge
-
-
-def _merge_lines(store: BucketedStore):
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.dropDuplicates(["item_id"])
-    return merge
-
-
 def _first_missing(cols: list[str]) -> F.Column:
     reason = None
     for c in cols:
@@ -124,31 +101,44 @@ def status_counts_stream(spark: SparkSession, stream: DataFrame, root: str) -> D
     return counts.groupBy("status").agg(F.sum("orders").cast("long").alias("orders"))
 
 
-def _monthly_partials(orders: DataFrame, lines: DataFrame,
-                      products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per (bucket, month) completed revenue/profit cents and order counts,
-    and the (bucket, month, customer) pairs behind distinct buyers."""
-    totals = order_totals(items_enriched(lines.drop(BUCKET), products))
+def _month_rows(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """monthly_revenue's year_month, revenue, profit, orders and
+    unique_customers for the given current orders (whole months) and lines."""
+    totals = order_totals(items_enriched(lines, products))
     done = (orders.where(F.col("status") == schemas.COMPLETED)
-            .join(totals, "order_id", "left")
-            .withColumn("year_month", year_month("order_date")))
-    sums = (done.groupBy(BUCKET, "year_month")
-            .agg(F.coalesce(F.sum(cents("order_revenue")), F.lit(0)).alias("revenue_cents"),
-                 F.coalesce(F.sum(cents("order_profit")), F.lit(0)).alias("profit_cents"),
-                 F.count(F.lit(1)).alias("orders")))
-    buyers = (done.where(F.col("customer_id").isNotNull())
-              .select(BUCKET, "year_month", "customer_id").distinct())
-    return sums, buyers
+            .join(totals, "order_id", "left"))
+    return (done.groupBy(F.col(MONTH).alias("year_month"))
+            .agg(r2(dollars(F.coalesce(F.sum(cents("order_revenue")), F.lit(0))))
+                 .alias("revenue"),
+                 r2(dollars(F.coalesce(F.sum(cents("order_profit")), F.lit(0))))
+                 .alias("profit"),
+                 F.count(F.lit(1)).alias("orders"),
+                 F.countDistinct("customer_id").alias("unique_customers")))
+
+
+MONTHLY_SCHEMA = T.StructType([T.StructField("year_month", T.StringType()),
+                               T.StructField("revenue", T.DoubleType()),
+                               T.StructField("profit", T.DoubleType()),
+                               T.StructField("orders", T.LongType()),
+                               T.StructField("unique_customers", T.LongType())])
 
 
 def monthly_revenue_stream(spark: SparkSession, orders_stream: DataFrame,
-                           lines_stream: DataFrame, products: DataFrame, root: str,
-                           buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                           lines_stream: DataFrame, products: DataFrame,
+                           root: str) -> DataFrame:
     """Keep completed revenue, profit, orders and buyers by month as orders
-    and lines stream in; returns the monthly table."""
+    and lines stream in; returns the monthly table.
+
+    Orders go to the month-partitioned current-order store and lines to the
+    append-only line store.  A micro-batch then recomputes only the months it
+    touched: months of its orders (new and superseded versions) and months of
+    the orders its new lines belong to.  Those months are rebuilt from the
+    stores - orders by partition, lines by a semi-join on order_id - and
+    written over their own partitions of the monthly table.
+    """
     root = root.rstrip("/")
-    o_store = _orders_store(spark, root, buckets)
-    l_store = _lines_store(spark, root, buckets)
+    o_store = current_order_store(spark, root)
+    l_store = AppendOnlyLineStore(spark, f"{root}/lines", schemas.ORDER_ITEMS)
     order_cols = schemas.SHOP_ORDERS.fieldNames()
     line_cols = schemas.ORDER_ITEMS.fieldNames()
     tagged = (orders_stream.select(F.lit("order").alias("_kind"),
@@ -161,40 +151,25 @@ def monthly_revenue_stream(spark: SparkSession, orders_stream: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         touched = set(o_store.upsert(batch.where(F.col("_kind") == "order").select("o.*"),
-                                     _merge_orders(o_store), batch_id))
-        touched |= set(l_store.upsert(batch.where(F.col("_kind") == "line").select("l.*"),
-                                      _merge_lines(l_store), batch_id))
+                                     current_orders, batch_id))
+        new_lines = batch.where(F.col("_kind") == "line").select("l.*")
+        l_store.append(new_lines, batch_id)
+        line_months = (o_store.read(keep_month=True).select("order_id", MONTH)
+                       .join(new_lines.select("order_id").distinct(), "order_id", "left_semi")
+                       .select(MONTH).distinct().collect())
         batch.unpersist()
+        touched |= {r[MONTH] for r in line_months}
         if touched:
-            chosen = sorted(touched)
-            sums, buyers = _monthly_partials(o_store.read(chosen), l_store.read(chosen),
-                                             products)
-            overwrite_buckets(sums, f"{root}/monthly_sums")
-            overwrite_buckets(buyers, f"{root}/monthly_buyers")
+            orders = o_store.read(sorted(touched, key=str), keep_month=True)
+            lines = l_store.read().join(orders.select("order_id"), "order_id", "left_semi")
+            (_month_rows(orders, lines, products)
+             .withColumn(MONTH, F.col("year_month"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(MONTH).parquet(f"{root}/monthly"))
 
     _run(tagged, handle, f"{root}/_checkpoint")
-    return monthly_from_partials(spark, root)
-
-
-def monthly_from_partials(spark: SparkSession, root: str) -> DataFrame:
-    """Roll the per-bucket partials up to one row per month."""
-    schema = T.StructType([T.StructField("year_month", T.StringType()),
-                           T.StructField("revenue", T.DoubleType()),
-                           T.StructField("profit", T.DoubleType()),
-                           T.StructField("orders", T.LongType()),
-                           T.StructField("unique_customers", T.LongType())])
     try:
-        sums = spark.read.parquet(f"{root}/monthly_sums")
-        buyers = spark.read.parquet(f"{root}/monthly_buyers")
+        stored = spark.read.parquet(f"{root}/monthly")
     except AnalysisException:
-        return spark.createDataFrame([], schema)
-    distinct_buyers = (buyers.select("year_month", "customer_id").distinct()
-                       .groupBy("year_month").agg(F.count(F.lit(1)).alias("unique_customers")))
-    return (sums.groupBy("year_month")
-            .agg(r2(dollars(F.sum("revenue_cents"))).alias("revenue"),
-                 r2(dollars(F.sum("profit_cents"))).alias("profit"),
-                 F.sum("orders").cast("long").alias("orders"))
-            .join(distinct_buyers, "year_month", "left")
-            .select("year_month", "revenue", "profit", "orders",
-                    F.coalesce(F.col("unique_customers"), F.lit(0)).cast("long")
-                    .alias("unique_customers")))
+        return spark.createDataFrame([], MONTHLY_SCHEMA)
+    return stored.select(*MONTHLY_SCHEMA.fieldNames())

@@ -1,10 +1,12 @@
-"""A keyed table stored in hash buckets, updated one micro-batch at a time.
-
-Each micro-batch rewrites only the buckets its rows fall in: the touched
-buckets' stored rows are merged with the batch, staged, and written back with
-dynamic partition overwrite.  The merge keeps the latest version of each key,
-so replaying a micro-batch after a failure gives the same table, and the
-streaming checkpoint makes sure every batch is applied.
+"""Stores updated one batch at a time: current orders by order month and
+append-only order lines.
+
+A batch rewrites only the partitions its rows fall in: the touched months'
+stored orders are merged with the batch, staged, and written back with
+dynamic partition overwrite, and new lines go to the batch's own partition.
+Keeping the latest version of each order and each line once is idempotent,
+so replaying a batch after a failure gives the same tables, and the
+streaming checkpoint (or the load ledger) makes sure every batch is applied.
 """
 
 from __future__ import annotations
@@ -14,60 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKET = "_bucket"
-
-
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-class BucketedStore:
-    """Rows of ``schema`` bucketed by ``bucket_key`` under ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 bucket_key: str, buckets: int):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.bucket_key = bucket_key
-        self.buckets = buckets
-
-    def with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, bucket_of(F.col(self.bucket_key), self.buckets))
-
-    def read(self, touched: list[int] | None = None) -> DataFrame:
-        """Stored rows, optionally only of some buckets (partition pruning)."""
-        full = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-        try:
-            stored = self.spark.read.schema(full).parquet(f"{self.path}/data")
-        except AnalysisException:
-            stored = self.spark.createDataFrame([], full)
-        if touched is not None:
-            stored = stored.where(F.col(BUCKET).isin(touched))
-        return stored
-
-    def upsert(self, batch: DataFrame, merge, batch_id: int) -> list[int]:
-        """Merge ``batch`` into its buckets with ``merge(rows) -> rows`` and
-        return the touched bucket numbers (at most ``buckets`` of them)."""
-        batch = self.with_bucket(batch.select(*self.schema.fieldNames()))
-        touched = sorted(r[BUCKET] for r in batch.select(BUCKET).distinct().collect())
-        if not touched:
-            return []
-        combined = self.read(touched).unionByName(batch)
-        staging = f"{self.path}/_staging/batch={batch_id}"
-        merge(combined).write.mode("overwrite").parquet(staging)
-        (self.spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
-         .parquet(f"{self.path}/data"))
-        return touched
-
-
-def overwrite_buckets(df: DataFrame, path: str) -> None:
-    """Replace the bucket partitions present in ``df`` under ``path``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-
-
 MONTH = "order_month"
 
 

@@ -76,8 +76,7 @@ def test_stream_monthly_revenue(spark, small_dir, landing, work_dir):
     raw = read_retail(spark, small_dir)
     got = streams.monthly_revenue_stream(
         spark, streams.read_order_stream(spark, landing, "shop_orders", 1),
-        streams.read_order_stream(spark, landing, "order_items", 1), raw.products, work_dir,
-        buckets=8)
+        streams.read_order_stream(spark, landing, "order_items", 1), raw.products, work_dir)
     expected = monthly_revenue(Derived(raw).orders_enriched).select(
         "year_month", "revenue", "profit", "orders", "unique_customers")
     _same(got, expected)
