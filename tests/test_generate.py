@@ -72,3 +72,19 @@ def test_orders_and_lines(spark):
     assert per_order.where("k != d or k > 5").count() == 0
     again = generate.gen_order_items(landed.repartition(7), catalogue.repartition(3), 3)
     _same(lines, again)
+
+
+def test_weighted_sample_follows_weights_at_any_partitioning(spark):
+    customers = spark.range(1, 201).withColumnRenamed("id", "customer_id")
+    draws = spark.range(1, 40_001).withColumnRenamed("id", "draw_id")
+    a = generate.weighted_sample(customers, draws, 11)
+    b = generate.weighted_sample(customers.repartition(7), draws.repartition(5), 11)
+    _same(a, b)
+    assert a.count() == 40_000 and a.select("draw_id").distinct().count() == 40_000
+    weights = {r["customer_id"]: r["_w"] for r in
+               generate.customer_weights(customers, 11).collect()}
+    total = sum(weights.values())
+    counts = {r["customer_id"]: r["count"] for r in a.groupBy("customer_id").count().collect()}
+    heaviest = max(weights, key=weights.get)
+    expected = 40_000 * weights[heaviest] / total
+    assert abs(counts[heaviest] - expected) < 5 * expected ** 0.5 + 5
