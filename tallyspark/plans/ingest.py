@@ -8,6 +8,7 @@ sets the rest aside with a reason.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,11 @@ from pyspark.sql import functions as F
 
 from tallyspark import schemas
 from tallyspark.operators import quality
+from tallyspark.sources import tables
 from tallyspark.sources.raw import RetailTables
 
+LOG = logging.getLogger(__name__)
+
 
 def check_report(raw: RetailTables) -> DataFrame:
     """One row per check: table_name, check_name, column_name, violations."""
@@ -50,7 +54,8 @@ def ingest_raw_tables(spark: SparkSession, raw: RetailTables, base_dir: str) ->
     passed = [name for name in schemas.SCHEMAS if name not in failed]
     for name, df in raw.as_dict().items():
         if name in passed:
-            df.write.mode("overwrite").parquet(f"{base_dir.rstrip('/')}/{name}")
+            written = tables.write_parquet_counted(df, f"{base_dir.rstrip('/')}/{name}")
+            LOG.info("replaced base table %s with %d rows", name, written)
     report.unpersist()
     return spark.createDataFrame(
         [(r["table_name"], r["check_name"], r["column_name"], r["violations"],

@@ -9,14 +9,12 @@ tables.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.money import money_sum0, r2
 from tallyspark.operators import enrich, monthly, products, rfm
-from tallyspark.sources import csv
+from tallyspark.sources import csv, tables
 from tallyspark.sources.raw import RetailTables
 
 DERIVED = ["items_enriched", "orders_enriched", "monthly_revenue", "customer_metrics",
@@ -36,34 +34,32 @@ def rfm_base_from_orders(enriched_orders: DataFrame) -> DataFrame:
             .withColumn("recency_days", F.datediff(latest, F.col("last_order_date"))))
 
 
-def store(df: DataFrame, out_dir: str, name: str) -> DataFrame:
-    """Write a table as Parquet and CSV and return the stored Parquet copy."""
+def store(df: DataFrame, out_dir: str, name: str,
+          counts: dict[str, int] | None = None) -> DataFrame:
+    """Write a table as Parquet and CSV and return the stored Parquet copy;
+    the rows written are recorded in ``counts`` while writing."""
     path = f"{out_dir.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    written = tables.write_parquet_counted(df, path)
+    if counts is not None:
+        counts[name] = written
     stored = df.sparkSession.read.parquet(path)
     csv.write_csv(stored, f"{path}_csv")
     return stored
 
 
 def refresh_derived_tables(spark: SparkSession, raw: RetailTables, out_dir: str) -> DataFrame:
-    """Build, store and count the five derived tables."""
+    """Build, store and count the five derived tables (counts are observed
+    during the writes)."""
+    counts: dict[str, int] = {}
     items = store(enrich.items_enriched(raw.order_items, raw.products), out_dir,
-                  "items_enriched")
+                  "items_enriched", counts)
     orders = store(enrich.orders_enriched(raw.shop_orders, raw.shoppers,
                                           enrich.order_totals(items)),
-                   out_dir, "orders_enriched")
-    stored = {
-        "items_enriched": items,
-        "orders_enriched": orders,
-        "monthly_revenue": store(monthly.monthly_revenue(orders), out_dir, "monthly_revenue"),
-        "customer_metrics": store(rfm.customer_metrics(rfm_base_from_orders(orders),
-                                                       raw.shoppers),
-                                  out_dir, "customer_metrics"),
-        "product_performance": store(products.product_performance(items, raw.shop_orders,
-                                                                  raw.products),
-                                     out_dir, "product_performance"),
-    }
-    return reduce(DataFrame.unionByName, [
-        df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
-        .groupBy("table_name").agg(F.sum("rows").alias("rows"))
-        for name, df in stored.items()]).select("table_name", F.col("rows").cast("long"))
+                   out_dir, "orders_enriched", counts)
+    store(monthly.monthly_revenue(orders), out_dir, "monthly_revenue", counts)
+    store(rfm.customer_metrics(rfm_base_from_orders(orders), raw.shoppers), out_dir,
+          "customer_metrics", counts)
+    store(products.product_performance(items, raw.shop_orders, raw.products), out_dir,
+          "product_performance", counts)
+    return spark.createDataFrame([(name, counts[name]) for name in DERIVED],
+                                 "table_name string, rows bigint")
