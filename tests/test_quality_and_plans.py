@@ -88,3 +88,39 @@ def test_plans_stay_on_the_jvm(spark, small_dir):
             .toString()
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
         assert "ArrowEvalPython" not in plan
+
+
+def _window_partition_specs(plan: str) -> list[str]:
+    """The partition spec text of every Window node in a plan string."""
+    specs = []
+    for line in plan.splitlines():
+        text = line.lstrip(" :+-")
+        if not text.startswith("Window ["):
+            continue
+        groups, depth, start = [], 0, None
+        for i, ch in enumerate(text):
+            if ch == "[":
+                if depth == 0:
+                    start = i
+                depth += 1
+            elif ch == "]":
+                depth -= 1
+                if depth == 0:
+                    groups.append(text[start + 1:i])
+        specs.append(groups[1] if len(groups) == 3 else "")
+    return specs
+
+
+def test_no_unpartitioned_window_over_customers_or_facts(spark, small_dir):
+    from tallyspark import jobs
+    for name in ["customer_metrics", "frequency_rank", "rfm_quintile_scores", "customer_360",
+                 "orders_enriched", "map_driver_order_items", "revenue_by_category"]:
+        plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan() \
+            .toString()
+        specs = _window_partition_specs(plan)
+        assert all(specs), f"{name} has an unpartitioned window"
+    # The month-over-month change is the one unpartitioned window, and it runs
+    # over one row per month after aggregation; the helper does see it.
+    monthly = jobs.monthly_revenue(spark, small_dir)._jdf.queryExecution().executedPlan() \
+        .toString()
+    assert "" in _window_partition_specs(monthly)
