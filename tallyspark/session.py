@@ -40,6 +40,21 @@ def create_session(master: str | None = None, app_name: str = "tallyspark",
     return builder.getOrCreate()
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Settings sized for a data volume: shuffles start with about one
+    partition per ``partition_bytes`` of input (adaptive execution coalesces
+    them when stages turn out smaller), scans split files at 256 MB, and
+    skewed shuffle partitions above 256 MB are split at join time."""
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 ** 2),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 ** 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * 1024 ** 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it with the context.
 

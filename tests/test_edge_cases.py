@@ -87,3 +87,10 @@ def test_zero_revenue_month_gives_null_margin_and_change(spark):
         [("C", 0.0, 0.0, 1, 1)], "category string, revenue double, profit double, "
                                  "units_sold long, orders long")).first()["margin_pct"]
     assert margin is None
+
+
+def test_scale_conf_sizes_partitions():
+    from tallyspark.session import scale_conf
+    conf = scale_conf(100 * 1024 ** 4)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409_600
+    assert int(scale_conf(1024)["spark.sql.shuffle.partitions"]) == 200
