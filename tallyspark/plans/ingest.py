@@ -2,7 +2,9 @@
 
 All checks run before any write.  A base table is replaced only when its key,
 uniqueness and required-value checks find nothing; reference checks only
-report.  ``quarantine_ingest`` instead loads what can be loaded at scale and
+report.  Base tables are versioned folders committed by a small pointer
+(see ``sources.tables.replace_versioned``), so a failed or interrupted write
+leaves the previous contents in place.  ``quarantine_ingest`` instead loads what can be loaded at scale and
 sets the rest aside with a reason.
 """
 
@@ -54,7 +56,7 @@ def ingest_raw_tables(spark: SparkSession, raw: RetailTables, base_dir: str) ->
     passed = [name for name in schemas.SCHEMAS if name not in failed]
     for name, df in raw.as_dict().items():
         if name in passed:
-            written = tables.write_parquet_counted(df, f"{base_dir.rstrip('/')}/{name}")
+            written = tables.replace_versioned(df, f"{base_dir.rstrip('/')}/{name}")
             LOG.info("replaced base table %s with %d rows", name, written)
     report.unpersist()
     return spark.createDataFrame(

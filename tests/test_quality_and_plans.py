@@ -9,6 +9,7 @@ from fixture import fixture_tables
 from tallyspark import schemas
 from tallyspark.operators import quality
 from tallyspark.plans import ingest, refresh
+from tallyspark.sources import tables
 from tallyspark.sources.raw import RetailTables, read_retail
 
 T0 = dt.datetime(2024, 6, 1)
@@ -53,8 +54,11 @@ def test_ingest_replaces_only_passing_tables(spark, work_dir):
     assert replaced == {"shoppers": False, "products": True, "shop_orders": True,
                         "order_items": False}
     # The failing tables keep their previous contents.
-    assert spark.read.parquet(f"{work_dir}/base/shoppers").count() == 8
-    assert spark.read.parquet(f"{work_dir}/base/order_items").count() == 13
+    assert tables.read_versioned(spark, f"{work_dir}/base/shoppers", schemas.SHOPPERS).count() == 8
+    assert tables.read_versioned(spark, f"{work_dir}/base/order_items",
+                                 schemas.ORDER_ITEMS).count() == 13
+    assert tables.current_version(spark, f"{work_dir}/base/products") == 2
+    assert tables.current_version(spark, f"{work_dir}/base/shoppers") == 1
 
 
 def test_quarantine_accounts_for_every_row(spark, odd_dir, work_dir):
