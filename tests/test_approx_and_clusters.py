@@ -39,3 +39,30 @@ def test_kmeans_labels_every_buyer_once(spark, small_dir):
              got.groupBy("cluster").agg(F.avg("monetary").alias("s")).collect()}
     assert sorted(spend) == [1, 2, 3]
     assert spend[1] >= spend[2] >= spend[3]
+
+
+def test_product_order_estimates_within_five_percent(spark, small_dir):
+    from tallyspark.operators.analytics import completed_lines
+    raw = read_retail(spark, small_dir)
+    est = {r["product_id"]: r["orders_estimate"] for r in
+           approx.approx_product_distinct_orders(raw.shop_orders, raw.order_items,
+                                                 raw.products).collect()}
+    exact = {r["product_id"]: r["n"] for r in
+             completed_lines(raw.shop_orders, raw.order_items, raw.products)
+             .groupBy("product_id").agg(F.countDistinct("order_id").alias("n")).collect()}
+    assert est.keys() == exact.keys()
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_cohort_matrix_matches_long_form(spark, small_dir):
+    from tallyspark.operators import cohorts
+    from tallyspark.jobs import DEFAULT_AS_OF
+    retention = Derived(read_retail(spark, small_dir), DEFAULT_AS_OF).monthly_cohort_retention
+    matrix = cohorts.cohort_matrix(retention)
+    long_form = {(r["cohort_month"], r["order_month"]): r["customers"]
+                 for r in retention.collect()}
+    months = matrix.columns[1:]
+    assert months == sorted({m for _, m in long_form})
+    for row in matrix.collect():
+        for m in months:
+            assert row[m] == long_form.get((row["cohort_month"], m))
