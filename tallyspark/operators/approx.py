@@ -1,8 +1,11 @@
 """Approximate aggregates for cheap answers at scale.
 
-HyperLogLog++ distinct counts and Greenwald-Khanna quantiles are mergeable
-sketches: each task summarises its rows, only the small sketches are
-shuffled, and no global sort or exact distinct set is built.
+HyperLogLog distinct-count sketches (Apache DataSketches, as built into
+Spark) and Greenwald-Khanna quantile summaries are mergeable: each task
+summarises its rows, only the small sketches are shuffled, and no global sort
+or exact distinct set is built.  The DataSketches HLL keeps exact lists for
+small sets, so small groups are counted exactly and large ones within about
+one percent.
 """
 
 from __future__ import annotations
@@ -14,28 +17,33 @@ from tallyspark.functions.dates import year_month
 from tallyspark.operators.analytics import completed_lines
 from tallyspark.operators.versions import completed, current_orders
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# log2 of the number of HLL buckets: 2^14 buckets give about 0.8% relative
+# standard error and sketches of at most about 16 KB per group.
+HLL_LG_K = 14
 # Quantile sketch accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUINTILE_FRACTIONS = [0.2, 0.4, 0.6, 0.8]
 
 
+def distinct_estimate(col: str, lg_k: int = HLL_LG_K) -> F.Column:
+    """Estimated number of distinct non-NULL values of ``col``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("long")
+
+
 def approx_monthly_unique_customers(shop_orders: DataFrame,
-                                    rsd: float = DISTINCT_RSD) -> DataFrame:
+                                    lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct buyers of current completed orders per month."""
     return (completed(current_orders(shop_orders))
             .groupBy(year_month("order_date").alias("year_month"))
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("long")
-                 .alias("unique_customers_estimate")))
+            .agg(distinct_estimate("customer_id", lg_k).alias("unique_customers_estimate")))
 
 
 def approx_product_distinct_orders(shop_orders: DataFrame, order_items: DataFrame,
-                                   products: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+                                   products: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct completed orders per catalogue product."""
     return (completed_lines(shop_orders, order_items, products)
             .groupBy("product_id")
-            .agg(F.approx_count_distinct("order_id", rsd).cast("long").alias("orders_estimate")))
+            .agg(distinct_estimate("order_id", lg_k).alias("orders_estimate")))
 
 
 def approx_quintile_edges(base: DataFrame, measures: tuple[str, ...] = ("recency_days",

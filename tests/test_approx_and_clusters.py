@@ -3,6 +3,7 @@ every buyer to its nearest centre."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.jobs import Derived
@@ -12,8 +13,9 @@ from tallyspark.functions.dates import year_month
 from tallyspark.sources.raw import read_retail
 
 
-def test_distinct_estimates_within_five_percent(spark, small_dir):
-    raw = read_retail(spark, small_dir)
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_distinct_estimates_within_five_percent(spark, request, which):
+    raw = read_retail(spark, request.getfixturevalue(which))
     est = {r["year_month"]: r["unique_customers_estimate"] for r in
            approx.approx_monthly_unique_customers(raw.shop_orders).collect()}
     exact = {r["ym"]: r["n"] for r in completed(current_orders(raw.shop_orders))
@@ -41,9 +43,10 @@ def test_kmeans_labels_every_buyer_once(spark, small_dir):
     assert spend[1] >= spend[2] >= spend[3]
 
 
-def test_product_order_estimates_within_five_percent(spark, small_dir):
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_product_order_estimates_within_five_percent(spark, request, which):
     from tallyspark.operators.analytics import completed_lines
-    raw = read_retail(spark, small_dir)
+    raw = read_retail(spark, request.getfixturevalue(which))
     est = {r["product_id"]: r["orders_estimate"] for r in
            approx.approx_product_distinct_orders(raw.shop_orders, raw.order_items,
                                                  raw.products).collect()}
