@@ -378,6 +378,12 @@ def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.repeat_purchase_interval(read_retail(spark, data_dir).shop_orders)
 
 
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed orders by number of lines, with share, units and value."""
+    r = read_retail(spark, data_dir)
+    return profiles.basket_size_distribution(r.shop_orders, r.order_items)
+
+
 def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed orders and those without lines, by month."""
     r = read_retail(spark, data_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import schemas
 from tallyspark.functions.dates import year_month
-from tallyspark.functions.money import cents, dollars, money_mean, money_sum0, pct, r2
+from tallyspark.functions.money import cents, dollars, money_mean, money_sum0, pct, r1, r2
 from tallyspark.operators.analytics import completed_lines, line_summary
 from tallyspark.operators.ranking import add_exact_rank
 from tallyspark.operators.versions import (completed, current_orders, distinct_lines,
@@ -151,3 +151,28 @@ def repeat_purchase_interval(shop_orders: DataFrame) -> DataFrame:
                  r2(F.try_divide(F.sum("_gap"), F.count("_gap"))).alias("mean_gap_days"),
                  F.min("_gap").alias("min_gap_days"),
                  F.max("_gap").alias("max_gap_days")))
+
+
+def basket_size_distribution(shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Current completed orders by their number of distinct lines (0 for
+    orders without lines): orders, share of all completed orders to one
+    decimal, and mean units and value per order (orders without lines count
+    as 0)."""
+    per_order = (distinct_lines(order_items).groupBy("order_id")
+                 .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").alias("units"),
+                      F.sum(cents("line_total")).alias("value_cents")))
+    baskets = (completed(current_orders(shop_orders)).select("order_id")
+               .join(per_order, "order_id", "left")
+               .select(F.coalesce(F.col("n_lines"), F.lit(0)).cast("long").alias("lines"),
+                       F.coalesce(F.col("units"), F.lit(0)).alias("units"),
+                       F.coalesce(F.col("value_cents"), F.lit(0)).alias("value_cents")))
+    n = F.count(F.lit(1))
+    # The share's total runs over one row per basket size, not over orders.
+    total = F.sum("orders").over(Window.partitionBy())
+    return (baskets.groupBy("lines")
+            .agg(n.alias("orders"),
+                 r2(F.try_divide(F.sum("units"), n)).alias("avg_units"),
+                 r2(F.try_divide(dollars(F.sum("value_cents")), n)).alias("avg_order_value"))
+            .withColumn("share_pct", r1(F.try_divide(F.col("orders"), total) * 100))
+            .select("lines", "orders", "share_pct", "avg_units", "avg_order_value")
+            .orderBy("lines"))
