@@ -6,8 +6,12 @@ earlier start of the same document.  Windows are judged on the input.
 1. Anchors: short windows at positions whose residue lies in a difference set.
    Two equal long windows always share an aligned anchor, so a long window can
    only repeat where one of its anchors does.  This settles most of the corpus.
-2. The long windows around repeated anchors are compared in full, one range of
-   fingerprints per task, and all but the first of each kind are marked.
+2. Stretches: runs of suspect windows are cut where the content says so, and
+   whole stretches are compared.  All but the first copy of a stretch is known
+   to repeat and takes no further part; the first copy stands in for it.
+3. The long windows that are left are compared one by one.
+
+Each step compares one range of fingerprints per task.
 """
 
 from __future__ import annotations
@@ -20,17 +24,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyspark.llm import blocks as B
-from tallyspark.llm.fingerprints import DIFFERENCE_SETS, window_fingerprints, within
+from tallyspark.llm.fingerprints import (DIFFERENCE_SETS, INVERSE, mix, powers, prefix_sums,
+                                         window_fingerprints, within)
 from tallyspark.session import checkpoint_root
 
+STRETCH = 32
+
+
+def is_in(values: np.ndarray, ranked: np.ndarray) -> np.ndarray:
+    """Which values occur in a sorted array."""
+    if not len(ranked):
+        return np.zeros(len(values), bool)
+    return ranked[np.minimum(np.searchsorted(ranked, values), len(ranked) - 1)] == values
+
 
 @dataclass(frozen=True)
 class Search:
-    """``units(texts)`` gives a value per unit and the unit count at each text's end."""
+    """``units(texts)`` gives a value per unit and the unit count at each text's end.
+
+    ``anchor_bits`` of an anchor's fingerprint are compared: enough for few
+    chance matches, which cost time but change no result.
+    """
 
     units: Callable[[B.Texts], tuple[np.ndarray, np.ndarray]]
     length: int
     within_document: bool
+    anchor_bits: int = 64
 
     @property
     def period(self) -> int:
@@ -42,32 +61,56 @@ class Search:
         residues = np.zeros(period, bool)
         residues[list(DIFFERENCE_SETS.get(period, (0,)))] = True
         at = np.flatnonzero(np.resize(residues, len(prints)) & within(ends, len(values), short)[:len(prints)])
-        return at, prints[at]
+        low = np.uint64(64 - self.anchor_bits)
+        return at, prints[at] >> low << low
 
     def suspects(self, values: np.ndarray, ends: np.ndarray, repeated: np.ndarray):
         """Starts of long windows that hold a repeated anchor, and their fingerprints."""
         at, prints = self.anchors(values, ends)
         kinds, counts = np.unique(prints, return_counts=True)
-        kinds = kinds[(repeated > 0) | (counts > 1)]
         hits = np.zeros(len(values) + self.period + 1, np.int32)
-        if len(kinds):
-            near = np.minimum(np.searchsorted(kinds, prints), len(kinds) - 1)
-            hits[at[kinds[near] == prints] + 1] = 1
+        hits[at[is_in(prints, kinds[(repeated > 0) | (counts > 1)])] + 1] = 1
         np.cumsum(hits, out=hits)
         room = within(ends, len(values), self.length)
         starts = np.flatnonzero((hits[self.period:-1] > hits[:-self.period - 1]) & room)
         return starts, window_fingerprints(values, self.length)[starts]
 
-    def covered(self, values, ends, repeated, earlier) -> np.ndarray:
-        """Whether each unit lies in a window that also starts earlier."""
-        starts, prints = self.suspects(values, ends, repeated)
+    def stretches(self, values: np.ndarray, starts: np.ndarray, prints: np.ndarray):
+        """Runs of consecutive suspects between two content-defined cuts: the
+        first and last suspect of each, and the fingerprint of all their text."""
+        cuts = np.flatnonzero(prints < np.uint64(2 ** 64 // STRETCH))
+        first, last = cuts[:-1], cuts[1:]
+        whole = starts[last] - starts[first] == last - first
+        first, last = first[whole], last[whole]
+        sums, begin, end = prefix_sums(values), starts[first], starts[last] + self.length - 1
+        text = (sums[end] - sums[begin]) * powers(INVERSE, len(values) + 1)[begin]
+        return first, last, mix(text + (end - begin).astype(np.uint64))
+
+    def again(self, starts, prints, ends, earlier) -> np.ndarray:
+        """Which prints also occur earlier, in this block or (``earlier``) in others."""
         _, first, kind = np.unique(prints, return_index=True, return_inverse=True)
-        again = earlier[kind] > 0
         if self.within_document:
-            again |= first[kind] != np.arange(len(starts))
+            here = first[kind] != np.arange(len(starts))
         else:
             text = np.searchsorted(ends, starts, side="right")
-            again |= text[first[kind]] != text
+            here = text[first[kind]] != text
+        return here | (earlier[kind] > 0)
+
+    def known(self, values, ends, starts, prints, stretches) -> np.ndarray:
+        """Which suspects lie in a stretch that also occurs earlier."""
+        first, last, text = self.stretches(values, starts, prints)
+        again = self.again(starts[first], text, ends, stretches)
+        steps = np.zeros(len(starts) + 1, np.int8)
+        steps[first[again]] += 1
+        steps[last[again]] -= 1
+        return np.cumsum(steps[:-1], dtype=np.int8) > 0
+
+    def covered(self, values, ends, repeated, stretches, windows) -> np.ndarray:
+        """Whether each unit lies in a window that also starts earlier."""
+        starts, prints = self.suspects(values, ends, repeated)
+        again = self.known(values, ends, starts, prints, stretches)
+        left = ~again
+        again[left] = self.again(starts[left], prints[left], ends, windows)
         steps = np.zeros(len(values) + 1, np.int32)
         steps[starts[again]] += 1
         steps[starts[again] + self.length] -= 1
@@ -78,22 +121,36 @@ def mark_repeats(blocks: B.Blocks, search: Search,
                  result: Callable[[B.Texts, np.ndarray], pa.Table], schema) -> DataFrame:
     """Run ``result(texts, covered)`` for every block of documents."""
     checkpoint_root(blocks.table.sparkSession)
+    search = Search(search.units, search.length, search.within_document,
+                    min(64, blocks.n_bytes.bit_length() + 10))
+
+    def ordered(block: int, texts: B.Texts, ends, starts, prints, ranges: int) -> pa.RecordBatch:
+        kinds, first = np.unique(prints, return_index=True)
+        text = np.searchsorted(ends, starts[first], side="right").astype(np.uint32)
+        return B.send(block, kinds, ranges, text, texts.ids)
 
     def send_anchors(block: int, texts: B.Texts) -> pa.RecordBatch:
         return B.send(block, np.unique(search.anchors(*search.units(texts))[1]), anchor_ranges)
 
-    def send_suspects(block: int, texts: B.Texts, repeated: np.ndarray) -> pa.RecordBatch:
+    def send_stretches(block: int, texts: B.Texts, repeated: np.ndarray) -> pa.RecordBatch:
         values, ends = search.units(texts)
         starts, prints = search.suspects(values, ends, repeated)
-        kinds, first = np.unique(prints, return_index=True)
-        text = np.searchsorted(ends, starts[first], side="right").astype(np.uint32)
-        return B.send(block, kinds, window_ranges, text, texts.ids)
+        first, _, text = search.stretches(values, starts, prints)
+        return ordered(block, texts, ends, starts[first], text, stretch_ranges)
+
+    def send_windows(block: int, texts: B.Texts, repeated, stretches) -> pa.RecordBatch:
+        values, ends = search.units(texts)
+        starts, prints = search.suspects(values, ends, repeated)
+        left = ~search.known(values, ends, starts, prints, stretches)
+        return ordered(block, texts, ends, starts[left], prints[left], window_ranges)
 
-    def finish(block: int, texts: B.Texts, repeated: np.ndarray, earlier: np.ndarray) -> pa.Table:
+    def finish(block: int, texts: B.Texts, repeated, stretches, windows) -> pa.Table:
         values, ends = search.units(texts)
-        return result(texts, search.covered(values, ends, repeated, earlier))
+        return result(texts, search.covered(values, ends, repeated, stretches, windows))
 
-    anchor_ranges, window_ranges = blocks.ranges(0.14), blocks.ranges(0.3)
+    anchor_ranges, stretch_ranges, window_ranges = map(blocks.ranges, (0.14, 0.01, 0.1))
     repeated = B.compared(B.in_blocks(blocks, send_anchors, B.SENT), B.repeated_elsewhere).checkpoint()
-    earlier = B.compared(B.with_answers(blocks, [repeated], send_suspects, B.SENT), B.first_elsewhere)
-    return B.with_answers(blocks, [repeated, earlier], finish, schema)
+    stretches = B.compared(B.with_answers(blocks, [repeated], send_stretches, B.SENT),
+                           B.first_elsewhere).checkpoint()
+    windows = B.compared(B.with_answers(blocks, [repeated, stretches], send_windows, B.SENT), B.first_elsewhere)
+    return B.with_answers(blocks, [repeated, stretches, windows], finish, schema)

@@ -75,3 +75,21 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(spark, docs).count() == 0
     assert remove_repeated_strings(spark, docs).count() == 0
+
+
+def test_long_copies_with_edits_match_brute_force(spark):
+    import random
+    draw = random.Random(5)
+    base = [f"{draw.choice('abcdefgh')}{draw.randrange(99)}" for _ in range(900)]
+    rows = [(0, " ".join(base[200:260])), (1, " ".join(base)), (9, " ".join(base[::-1]))]
+    for i in range(2, 9):  # near copies, each with a few words changed
+        copy = base[i * 20:]
+        for _ in range(i):
+            copy[draw.randrange(len(copy))] = f"edit{i}"
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (r.n_bytes, len(r.spans), hashlib.sha256(r.kept).hexdigest())
+           for r in remove_repeated_strings(spark, docs).collect()}
+    assert got == brute_bytes(rows, 100)
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeated_passages(spark, docs).collect()}
+    assert got == brute_words(rows, 13)
