@@ -116,7 +116,11 @@ def write_blocks(spark: SparkSession, docs: DataFrame, id_column: str, text_colu
 
 
 def open_block(data: bytes, id_column: str, text_column: str) -> Texts:
-    rows = pa.ipc.open_stream(data).read_all().combine_chunks()
+    return as_texts(pa.ipc.open_stream(data).read_all(), id_column, text_column)
+
+
+def as_texts(rows: pa.Table, id_column: str, text_column: str) -> Texts:
+    rows = rows.combine_chunks()
     texts = pa.concat_arrays(rows[text_column].chunks) if rows[text_column].num_chunks else pa.array([], pa.string())
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
