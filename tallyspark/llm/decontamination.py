@@ -138,8 +138,9 @@ class Space:
             part = able[start:start + 1024]
             size = last[part] - first[part]
             at = np.repeat(first[part] - np.cumsum(size) + size, size) + np.arange(size.sum())
-            rows = self.words[place[at]] * shared[at, None]
-            latent = np.add.reduceat(rows, np.cumsum(size) - size, axis=0)
+            size = np.add.reduceat(shared[at] > 0, np.cumsum(size) - size, dtype=np.int64)
+            at = at[shared[at] > 0]  # other words have no place in the latent space
+            latent = np.add.reduceat(self.words[place[at]] * shared[at, None], np.cumsum(size) - size, axis=0)
             score = latent @ self.places.T / np.sqrt(full[part])[:, None]
             window, item = np.nonzero(score >= closeness)
             found.append(np.stack([text[part[window]], item, first[part[window]], last[part[window]]], 1))
@@ -148,7 +149,7 @@ class Space:
         new = np.ones(len(found), bool)
         new[1:] = (found[1:, :2] != found[:-1, :2]).any(1) | (found[1:, 2] > found[:-1, 3])
         starts = np.flatnonzero(new)
-        stops = np.append(starts[1:], len(found)) - 1
+        stops = np.append(starts[1:], len(found))[:len(starts)] - 1
         return found[starts, 0], found[starts, 2], found[stops, 3], found[starts, 1]
 
 
