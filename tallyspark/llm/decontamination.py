@@ -32,7 +32,7 @@ def cell(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(47)).astype(np.uint32)
 
 
-def batches_of(batches: Iterator[pa.RecordBatch], text_column: str, size: int = 1000) -> Iterator[Texts]:
+def batches_of(batches: Iterator[pa.RecordBatch], text_column: str, size: int = 300) -> Iterator[Texts]:
     for batch in batches:
         for start in range(0, batch.num_rows, size):
             yield as_texts(pa.Table.from_batches([batch.slice(start, size)]), "id", text_column)
