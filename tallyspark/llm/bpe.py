@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD_END = "</w>"
-CACHED_WORDS = 300_000
+CACHED_CHUNKS = 400_000
+ODD_SPACE = re.compile("[\x1c-\x1f]")
 NO_RANK = 1 << 30
 PER_CALL = 1000
 
@@ -26,11 +29,11 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
-class Words(dict):
-    """Word -> its number; tokens of all words lie in one list, found by number."""
+class Chunks(dict):
+    """Text between white space -> its number; the tokens of all lie in one list."""
 
-    def __init__(self, encode):
-        self.encode = encode
+    def __init__(self, words, merge):
+        self.words_of, self.merge = words, merge
         self.forget()
 
     def forget(self) -> None:
@@ -38,10 +41,15 @@ class Words(dict):
         self.tokens: list[int] = []
         self.ends = [0]
 
-    def __missing__(self, word: str) -> int:
-        self.tokens += self.encode(word)
+    def __missing__(self, chunk: str) -> int:
+        words = self.words_of(chunk)
+        if words == [chunk]:
+            self.tokens += self.merge(chunk)
+        else:
+            known = [self[word] for word in words]
+            self.tokens += [t for n in known for t in self.tokens[self.ends[n]:self.ends[n + 1]]]
         self.ends.append(len(self.tokens))
-        self[word] = number = len(self.ends) - 2
+        self[chunk] = number = len(self.ends) - 2
         return number
 
 
@@ -52,7 +60,8 @@ class Tokenizer:
         made = json.loads(definition)
         vocabulary = made["model"]["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in made["model"]["merges"]]
-        self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(merges)}
+        self.ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
+        self.made = [vocabulary[a + b] for a, b in merges]
         letters = byte_letters()
         self.inner, self.last = [vocabulary[c] for c in letters], [vocabulary[c + WORD_END] for c in letters]
         self.special = {t["content"]: t["id"] for t in made["added_tokens"]}
@@ -60,7 +69,7 @@ class Tokenizer:
         self.strings = np.array([strings.get(i, "") for i in range(max(strings) + 1)], object)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.find = regex.compile(made["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.words = Words(self.merge)
+        self.chunks = Chunks(lambda chunk: [chunk] if chunk in self.special else self.find(chunk), self.merge)
 
     def merge(self, word: str) -> list[int]:
         """Join a word's parts, lowest-ranked adjacent pair first.
@@ -74,30 +83,35 @@ class Tokenizer:
             return [self.special[word]]
         data = word.encode()
         parts = [self.inner[b] for b in data[:-1]] + [self.last[data[-1]]]
-        look = self.merges.get
-        none = (NO_RANK, 0)
-        ranks = [look(pair, none)[0] for pair in zip(parts, parts[1:])]
+        look = self.ranks.get
+        ranks = list(map(look, zip(parts, parts[1:]), repeat(NO_RANK)))
         while ranks and (low := min(ranks)) < NO_RANK:
-            at = ranks.index(low)
+            at, made = ranks.index(low), self.made[low]
             while True:
-                parts[at:at + 2] = [self.merges[parts[at], parts[at + 1]][1]]
+                parts[at:at + 2] = [made]
                 del ranks[at]
                 if at:
-                    ranks[at - 1] = look((parts[at - 1], parts[at]), none)[0]
+                    ranks[at - 1] = look((parts[at - 1], made), NO_RANK)
                 if at < len(ranks):
-                    ranks[at] = look((parts[at], parts[at + 1]), none)[0]
-                try:
-                    at = ranks.index(low, at)
-                except ValueError:
+                    ranks[at] = look((made, parts[at + 1]), NO_RANK)
+                if low not in ranks:
                     break
+                at = ranks.index(low)
         return parts
 
     def split(self, text: str) -> list[str]:
-        """The words of a text; special strings in it are words of their own."""
+        """The chunks of a text; no word reaches over white space.
+
+        A special string is a chunk of its own.  The separators 1C to 1F count as
+        white space in Python but not in the vocabulary's rules.
+        """
         if "<|" in text:
-            return [w for k, part in enumerate(self.cut.split(text))
-                    for w in ([part] if k % 2 else self.find(self.normal(part)))]
-        return self.find(self.normal(text))
+            return [w for k, part in enumerate(self.cut.split(text)) for w in ([part] if k % 2 else self.split_plain(part))]
+        return self.split_plain(text)
+
+    def split_plain(self, text: str) -> list[str]:
+        text = self.normal(text)
+        return self.find(text) if ODD_SPACE.search(text) else text.split()
 
     @staticmethod
     def normal(text: str) -> str:
@@ -107,18 +121,18 @@ class Tokenizer:
 
     def encode_all(self, texts: list[str | None]) -> pa.Array:
         """A list of ids per text."""
-        if len(self.words) > CACHED_WORDS:
-            self.words.forget()
+        if len(self.chunks) > CACHED_CHUNKS:
+            self.chunks.forget()
         numbers, sizes = [np.empty(0, np.int64)], []
         for text in texts:
             found = self.split(text or "")
-            numbers.append(np.fromiter(map(self.words.__getitem__, found), np.int64, len(found)))
+            numbers.append(np.fromiter(map(self.chunks.__getitem__, found), np.int64, len(found)))
             sizes.append(len(found))
-        number, ends = np.concatenate(numbers), np.array(self.words.ends)
+        number, ends = np.concatenate(numbers), np.array(self.chunks.ends)
         first, size = ends[number], ends[number + 1] - ends[number]
         stops = np.concatenate([[0], np.cumsum(size)])
         at = np.repeat(first - stops[:-1], size) + np.arange(stops[-1])
-        ids = np.array(self.words.tokens, np.int32)[at] if len(at) else np.empty(0, np.int32)
+        ids = np.array(self.chunks.tokens, np.int32)[at] if len(at) else np.empty(0, np.int32)
         offsets = stops[np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
 
@@ -132,6 +146,11 @@ def _tokenizer(definition: str) -> Tokenizer:
     return Tokenizer(definition)
 
 
+def decoded(tokenizer: Tokenizer, ids: pa.Array) -> pa.Array:
+    return pa.array([tokenizer.decode(x.values.fill_null(-1).to_numpy(zero_copy_only=False)) if x.is_valid else None
+                     for x in ids], pa.string())
+
+
 class Codec:
     """Column functions for one vocabulary file, which the tasks get by broadcast."""
 
@@ -151,14 +170,26 @@ class Codec:
 
         return F.arrow_udf(ids, "array<int>")(text)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ids and what they decode to, as one struct (ids, decoded)."""
+        definition = self.definition
+
+        def both(column: pa.Array) -> pa.Array:
+            tokenizer, parts = _tokenizer(definition.value), []
+            for k in range(0, len(column), PER_CALL):
+                ids = tokenizer.encode_all(column.slice(k, PER_CALL).to_pylist())
+                parts.append(pa.StructArray.from_arrays([ids, decoded(tokenizer, ids)], ["ids", "decoded"]))
+            return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(
+                [("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))
+
+        return F.arrow_udf(both, "ids array<int>, decoded string")(text)
+
     def decode(self, ids: Column | str) -> Column:
         """The text that an array of ids stands for; null stays null."""
         definition = self.definition
 
         def texts(column: pa.Array) -> pa.Array:
-            decode = _tokenizer(definition.value).decode
-            return pa.array([None if not x.is_valid else decode(x.values.fill_null(-1).to_numpy(zero_copy_only=False))
-                             for x in column], pa.string())
+            return decoded(_tokenizer(definition.value), column)
 
         return F.arrow_udf(texts, "string")(ids)
 
@@ -170,9 +201,8 @@ def encode_documents(spark: SparkSession, docs: DataFrame, vocabulary_file: str,
     White space and letter case don't survive this vocabulary, so ``decoded``
     shows the text as a model sees it.  An empty or null text has no ids.
     """
-    codec = Codec(spark, vocabulary_file)
-    return (docs.withColumn("token_ids", codec.encode(text_column))
-            .withColumn("decoded", codec.decode("token_ids")))
+    coded = Codec(spark, vocabulary_file).round_trip(text_column)
+    return docs.withColumns({"token_ids": coded["ids"], "decoded": coded["decoded"]})
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,10 @@ def train(labelled: DataFrame, text_column: str, language_column: str, max_rows:
     """Log-probabilities of trigram cells per language, from ``max_rows`` labelled
     rows at most, taken by a hash of their text so that a run can be repeated."""
     rows = (labelled.select(F.col(language_column).alias("language"), F.col(text_column).alias("text"))
-            .where("language is not null and text is not null")
-            .orderBy(F.xxhash64("text"), "language").limit(max_rows))
+            .where("language is not null and text is not null").withColumn("mark", F.xxhash64("text", "language")))
+    # Only marks go to one task; copies share a mark and count once.
+    last = rows.select("mark").distinct().orderBy("mark").limit(max_rows).agg(F.max("mark")).first()[0]
+    rows = rows.where(F.col("mark") <= F.lit(last).cast("long")).dropDuplicates(["mark"])
 
     def count(table: pa.Table) -> pa.Table:
         total = np.zeros(CELLS)

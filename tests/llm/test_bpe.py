@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer as Library
 
-from tallyspark.llm.bpe import Tokenizer, encode_documents
+from tallyspark.llm.bpe import Codec, Tokenizer, encode_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 LIBRARY, OURS = Library.from_file(FILE), Tokenizer(open(FILE, encoding="utf-8").read())
@@ -36,3 +36,6 @@ def test_columns(spark):
     got = {r.doc_id: (r.token_ids, r.decoded) for r in encode_documents(spark, docs, FILE).collect()}
     assert got == {1: ([3306, 49407], "hello</w> <|endoftext|>"), 2: ([], ""), 3: ([], ""), 4: ([343], "x</w>")}
     assert encode_documents(spark, docs.limit(0), FILE).count() == 0
+    codec = Codec(spark, FILE)
+    alone = docs.select("doc_id", codec.decode(codec.encode("text")).alias("decoded")).collect()
+    assert {r.doc_id: r.decoded for r in alone} == {i: text for i, (_, text) in got.items()}
