@@ -62,10 +62,16 @@ class Derived:
         return self._get("orders_enriched", lambda: enrich.orders_enriched(
             r.shop_orders, r.shoppers, self.order_totals))
 
+    @property
+    def orders_with_totals(self) -> DataFrame:
+        """Current orders without their buyers, for reports that use none of them."""
+        return self._get("orders_with_totals", lambda: enrich.orders_with_totals(
+            self.raw.shop_orders, self.order_totals))
+
     @property
     def monthly_revenue(self) -> DataFrame:
         return self._get("monthly_revenue",
-                         lambda: monthly.monthly_revenue(self.orders_enriched))
+                         lambda: monthly.monthly_revenue(self.orders_with_totals))
 
     @property
     def rfm_base(self) -> DataFrame:
@@ -358,7 +364,7 @@ def return_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed orders, revenue, profit and margin by discount level."""
-    return profiles.discount_impact(derived(spark, data_dir).orders_enriched)
+    return profiles.discount_impact(derived(spark, data_dir).orders_with_totals)
 
 
 def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -585,11 +591,15 @@ def build_dashboard_tables(spark: SparkSession, data_dir: str, as_of: date = DEF
 
 
 def end_to_end_run(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
-                   work_dir: str | None = None) -> DataFrame:
-    """Validate, derive, analyse and report; return the KPI cards."""
+                   work_dir: str | None = None, stage: str | None = None) -> DataFrame:
+    """Validate, derive, analyse and report; return the KPI cards.
+
+    ``stage`` runs one of ingest, refresh, analytics and dashboard alone, from
+    what the stages before it stored in ``work_dir``.
+    """
     return run_all.end_to_end(spark, read_retail(spark, data_dir),
                               work_dir or new_work_dir(spark, "run"), as_of,
-                              DEFAULT_HIGHLIGHT)
+                              DEFAULT_HIGHLIGHT, stage)
 
 
 # ---- Approximate and learned ----------------------------------------------------
@@ -632,12 +642,10 @@ def gen_products(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -
     return generate.gen_products(read_retail(spark, data_dir).products, seed)
 
 
-def gen_orders(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+def gen_orders(spark: SparkSession, data_dir: str, n: int = 15_000, seed: int = DEFAULT_SEED,
                as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Orders for existing shoppers, as many as the distinct orders landed."""
-    raw = read_retail(spark, data_dir)
-    n = raw.shop_orders.select("order_id").distinct().count()
-    return generate.gen_orders(raw.shoppers, n, seed, as_of)
+    """``n`` orders for existing shoppers."""
+    return generate.gen_orders(read_retail(spark, data_dir).shoppers, n, seed, as_of)
 
 
 def gen_order_items(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -1,9 +1,8 @@
 """Enriched lines, order totals and enriched orders.
 
-Plan shape: distinct lines are shuffled once by order_id; the catalogue is
-broadcast (after a size check); order totals aggregate within that
-partitioning, and current orders (also partitioned by order_id) join them
-without another exchange.
+Plan shape: copies of a line are combined by (order_id, item_id), the catalogue
+is broadcast (after a size check), and lines are summed up per order before
+they meet the current orders.  Only ``orders_enriched`` joins the shoppers.
 """
 
 from __future__ import annotations
@@ -49,22 +48,27 @@ def order_totals(enriched_lines: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_line_items")))
 
 
+def orders_with_totals(shop_orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every current order with its totals (NULL without lines), calendar fields
+    and a completed flag."""
+    return (current_orders(shop_orders)
+            .join(totals, "order_id", "left")
+            .withColumns({"year": F.year("order_date"), "month": F.month("order_date"),
+                          "year_month": year_month("order_date"),
+                          "is_completed": F.when(F.col("status") == schemas.COMPLETED, 1).otherwise(0)}))
+
+
 def orders_enriched(shop_orders: DataFrame, shoppers: DataFrame,
                     totals: DataFrame) -> DataFrame:
     """Every current order with its totals (NULL without lines), the buyer's
     region, channel and signup date, calendar fields and a completed flag."""
     buyers = distinct_shoppers(shoppers, "customer_id", "region", "acquisition_channel",
                                "signup_date")
-    return (current_orders(shop_orders)
-            .join(totals, "order_id", "left")
+    return (orders_with_totals(shop_orders, totals)
             .join(buyers, "customer_id", "left")
             .select("order_id", "customer_id", "order_date", "status", "payment_method",
                     "discount_pct", "loaded_at", "order_revenue", "order_cost",
                     "order_profit", "n_items", "n_line_items", "region",
-                    "acquisition_channel", "signup_date",
-                    F.year("order_date").alias("year"),
-                    F.month("order_date").alias("month"),
-                    year_month("order_date").alias("year_month"),
+                    "acquisition_channel", "signup_date", "year", "month", "year_month",
                     F.datediff("order_date", "signup_date").alias("days_since_signup"),
-                    F.when(F.col("status") == schemas.COMPLETED, 1).otherwise(0)
-                    .alias("is_completed")))
+                    "is_completed"))

@@ -25,6 +25,21 @@ from tallyspark.session import checkpoint_root
 DEFAULT_ROWS_PER_RANGE = 2_000_000
 
 
+def range_offsets(ranges: list[tuple]) -> list[tuple]:
+    """(range, rows before it, earlier rows that hold its lowest value, that value).
+
+    ``ranges`` has, in order, each range's number, rows, lowest and highest value
+    and how many rows hold the highest.
+    """
+    offsets, start, last, ties = [], 0, None, 0
+    for number, rows, low, high, top in ranges:
+        before = ties if start and low == last else 0
+        offsets.append((number, start, before, low))
+        ties = before + rows if low == high else top
+        start, last = start + rows, high
+    return offsets
+
+
 def add_exact_rank(df: DataFrame, value: str, tiebreak: str | list[str], prefix: str,
                    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
                    n: int | None = None) -> tuple[DataFrame, int]:
@@ -53,24 +68,13 @@ def add_exact_rank(df: DataFrame, value: str, tiebreak: str | list[str], prefix:
                   F.min(value).alias("lo"), F.max(value).alias("hi"))
              .collect())
     stats.sort(key=lambda r: r["_range"])
-    # Values spanning a range boundary: the lowest value of a range that is
-    # also the highest value of an earlier range.
-    highs = {s["hi"] for s in stats[:-1]}
-    spanning = sorted({s["lo"] for s in stats[1:] if s["lo"] in highs})
-    tie_counts: dict[tuple[int, object], int] = {}
-    if spanning:
-        for r in (ranged.where(F.col(value).isin(spanning))
-                  .groupBy("_range", value).count().collect()):
-            tie_counts[(r["_range"], r[value])] = r["count"]
-
-    offsets = []
-    start = 0
-    for s in stats:
-        lo = s["lo"]
-        ties_before = sum(c for (rng, v), c in tie_counts.items()
-                          if v == lo and rng < s["_range"])
-        offsets.append((s["_range"], start, ties_before, lo))
-        start += s["rows"]
+    # Rows that hold each range's highest value: the next range may start with it.
+    tops = spark.createDataFrame([(s["_range"], s["hi"]) for s in stats], T.StructType([
+        T.StructField("_range", T.IntegerType()), T.StructField("_hi", df.schema[value].dataType)]))
+    counts = {r["_range"]: r["count"] for r in (
+        ranged.join(F.broadcast(tops), "_range").where(F.col(value) == F.col("_hi"))
+        .groupBy("_range").count().collect())}
+    offsets = range_offsets([(s["_range"], s["rows"], s["lo"], s["hi"], counts.get(s["_range"], 0)) for s in stats])
     offset_schema = T.StructType([
         T.StructField("_range", T.IntegerType()),
         T.StructField("_start", T.LongType()),

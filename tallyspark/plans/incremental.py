@@ -7,7 +7,8 @@ then records the days in a ledger.  The ledger write is the commit point: a
 run stopped before it leaves the ledger unchanged, so the restart merges the
 same days again - which changes nothing already merged, because keeping each
 order's latest version and each line once is idempotent - and no day is
-merged twice or skipped.
+merged twice or skipped.  The last merged day stays open: rows that land later on
+it are merged by the next run, as are rows without a ``loaded_at``.
 """
 
 from __future__ import annotations
@@ -31,7 +32,16 @@ def merged_days(spark: SparkSession, store_dir: str) -> set:
         ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{store_dir.rstrip('/')}/_ledger")
     except AnalysisException:
         return set()
-    return {r["batch_day"] for r in ledger.select("batch_day").collect()}
+    return {r["batch_day"] for r in ledger.select("batch_day").distinct().collect()} - {None}
+
+
+def next_run_key(spark: SparkSession, store_dir: str) -> int:
+    """One more than the highest run in the ledger."""
+    try:
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{store_dir.rstrip('/')}/_ledger")
+    except AnalysisException:
+        return 1
+    return (ledger.agg(F.max("run_key")).first()[0] or 0) + 1
 
 
 def order_store(spark: SparkSession, store_dir: str) -> MonthlyOrderStore:
@@ -46,7 +56,7 @@ def merge_batches(spark: SparkSession, landed_orders: DataFrame, landed_lines: D
                   store_dir: str, max_batches: int | None = None) -> DataFrame:
     """Merge pending landed days into the stored current orders and lines.
 
-    ``max_batches`` limits how many days one run merges (all when None).  The
+    ``max_batches`` limits how many new days one run merges (all when None).  The
     list of landed days has one row per calendar day, so it is collected.
     Returns the current orders after the run.
     """
@@ -60,13 +70,15 @@ def merge_batches(spark: SparkSession, landed_orders: DataFrame, landed_lines: D
     pending = [d for d in landed if d not in done]
     if max_batches is not None:
         pending = pending[:max_batches]
-    if pending:
-        # The run key is fixed by the first pending day, so a restarted run
-        # writes to the same line partition it started.
-        run_key = int(pending[0].strftime("%Y%m%d"))
-        in_run = day.isin(pending)
-        orders.upsert(landed_orders.where(in_run), current_orders, run_key)
+    pending = ([max(done)] if done else []) + pending
+    undated = F.col("loaded_at").isNull()
+    if pending or not landed_orders.where(undated).isEmpty() or not landed_lines.where(undated).isEmpty():
+        # The run key counts the runs in the ledger, so a restarted run writes
+        # to the same line partition it started and no run to another's.
+        run_key = next_run_key(spark, store)
+        in_run = F.coalesce(day.isin(pending), F.lit(True))
+        orders.upsert(landed_orders.where(in_run), current_orders)
         lines.append(landed_lines.where(in_run), run_key)
-        spark.createDataFrame([(d, run_key) for d in pending], LEDGER_SCHEMA) \
+        spark.createDataFrame([(d, run_key) for d in pending or [None]], LEDGER_SCHEMA) \
             .write.mode("append").parquet(f"{store}/_ledger")
     return orders.read()

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from tallyspark import schemas
 from tallyspark.functions.money import cents, dollars, r2
 from tallyspark.operators.enrich import items_enriched, order_totals
 from tallyspark.operators.versions import current_orders
-from tallyspark.streaming.store import MONTH, AppendOnlyLineStore, MonthlyOrderStore
+from tallyspark.streaming.store import MONTH, AppendOnlyLineStore, MonthlyOrderStore, MonthTable
 
 ORDER_REQUIRED = ["customer_id", "order_date", "status"]
 
@@ -35,7 +34,8 @@ def read_order_stream(spark: SparkSession, data_dir: str, table: str = "shop_ord
     reader = spark.readStream.schema(schemas.SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(data_dir)
+    # The path matches single files and folders of part files alike.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{table}*.parquet")
 
 
 def _first_missing(cols: list[str]) -> F.Column:
@@ -69,7 +69,7 @@ def ingest_order_stream(spark: SparkSession, stream: DataFrame, root: str) -> Da
          .withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{root}/quarantine"))
-        store.upsert(batch.where(~missing), current_orders, batch_id)
+        store.upsert(batch.where(~missing), current_orders)
 
     _run(stream, handle, f"{root}/_checkpoint")
     return store.read()
@@ -84,21 +84,17 @@ def status_counts_stream(spark: SparkSession, stream: DataFrame, root: str) -> D
     """
     root = root.rstrip("/")
     store = current_order_store(spark, root)
+    counts = MonthTable(spark, f"{root}/status_counts", T.StructType([
+        T.StructField("status", T.StringType()), T.StructField("orders", T.LongType())]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = store.upsert(batch, current_orders, batch_id)
-        if touched:
-            (store.read(touched, keep_month=True).groupBy(MONTH, "status")
-             .agg(F.count(F.lit(1)).alias("orders"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(MONTH).parquet(f"{root}/status_counts"))
+        store.upsert(batch, current_orders)
+        touched = counts.stale(store.table)  # also those that a stop left out before
+        counts.replace(store.read(touched, keep_month=True).groupBy(MONTH, "status")
+                       .agg(F.count(F.lit(1)).alias("orders")), touched, store.table)
 
     _run(stream, handle, f"{root}/_checkpoint")
-    try:
-        counts = spark.read.parquet(f"{root}/status_counts")
-    except AnalysisException:
-        return spark.createDataFrame([], "status string, orders bigint")
-    return counts.groupBy("status").agg(F.sum("orders").cast("long").alias("orders"))
+    return counts.read().groupBy("status").agg(F.sum("orders").cast("long").alias("orders"))
 
 
 def _month_rows(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -138,6 +134,7 @@ def monthly_revenue_stream(spark: SparkSession, orders_stream: DataFrame,
     """
     root = root.rstrip("/")
     o_store = current_order_store(spark, root)
+    months = MonthTable(spark, f"{root}/monthly", MONTHLY_SCHEMA)
     l_store = AppendOnlyLineStore(spark, f"{root}/lines", schemas.ORDER_ITEMS)
     order_cols = schemas.SHOP_ORDERS.fieldNames()
     line_cols = schemas.ORDER_ITEMS.fieldNames()
@@ -150,8 +147,8 @@ def monthly_revenue_stream(spark: SparkSession, orders_stream: DataFrame,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        touched = set(o_store.upsert(batch.where(F.col("_kind") == "order").select("o.*"),
-                                     current_orders, batch_id))
+        o_store.upsert(batch.where(F.col("_kind") == "order").select("o.*"), current_orders)
+        touched = set(months.stale(o_store.table))
         new_lines = batch.where(F.col("_kind") == "line").select("l.*")
         l_store.append(new_lines, batch_id)
         line_months = (o_store.read(keep_month=True).select("order_id", MONTH)
@@ -162,14 +159,8 @@ def monthly_revenue_stream(spark: SparkSession, orders_stream: DataFrame,
         if touched:
             orders = o_store.read(sorted(touched, key=str), keep_month=True)
             lines = l_store.read().join(orders.select("order_id"), "order_id", "left_semi")
-            (_month_rows(orders, lines, products)
-             .withColumn(MONTH, F.col("year_month"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(MONTH).parquet(f"{root}/monthly"))
+            months.replace(_month_rows(orders, lines, products).withColumn(MONTH, F.col("year_month")),
+                           list(touched), o_store.table)
 
     _run(tagged, handle, f"{root}/_checkpoint")
-    try:
-        stored = spark.read.parquet(f"{root}/monthly")
-    except AnalysisException:
-        return spark.createDataFrame([], MONTHLY_SCHEMA)
-    return stored.select(*MONTHLY_SCHEMA.fieldNames())
+    return months.read().select(*MONTHLY_SCHEMA.fieldNames())

@@ -17,7 +17,7 @@ def test_run_restart_and_stage_alone(spark, small_dir, work_dir):
     assert first == [tuple(r) for r in
                      jobs.kpi_cards(spark, small_dir).orderBy("position").collect()]
     for stage in ["ingest", "refresh", "analytics", "dashboard"]:
-        assert run_all._done(spark, work_dir, stage, AS_OF)
+        assert run_all._finished(spark, work_dir)[1][stage] == AS_OF.isoformat()
     # A second run finds every stage done and returns the stored cards.
     again = [tuple(r) for r in jobs.end_to_end_run(spark, small_dir, AS_OF, work_dir).collect()]
     assert again == first
