@@ -6,6 +6,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from functools import lru_cache
 from itertools import repeat
 
@@ -16,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD_END = "</w>"
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 200_000
 ODD_SPACE = re.compile("[\x1c-\x1f]")
 NO_RANK = 1 << 30
-PER_CALL = 1000
+PER_CALL = 200
 
 
 def byte_letters() -> list[str]:
@@ -38,16 +39,15 @@ class Chunks(dict):
 
     def forget(self) -> None:
         self.clear()
-        self.tokens: list[int] = []
-        self.ends = [0]
+        self.tokens, self.ends = array("i"), array("q", [0])
 
     def __missing__(self, chunk: str) -> int:
         words = self.words_of(chunk)
         if words == [chunk]:
-            self.tokens += self.merge(chunk)
+            self.tokens.extend(self.merge(chunk))
         else:
             known = [self[word] for word in words]
-            self.tokens += [t for n in known for t in self.tokens[self.ends[n]:self.ends[n + 1]]]
+            self.tokens.extend([t for n in known for t in self.tokens[self.ends[n]:self.ends[n + 1]]])
         self.ends.append(len(self.tokens))
         self[chunk] = number = len(self.ends) - 2
         return number
@@ -128,7 +128,7 @@ class Tokenizer:
             found = self.split(text or "")
             numbers.append(np.fromiter(map(self.chunks.__getitem__, found), np.int64, len(found)))
             sizes.append(len(found))
-        number, ends = np.concatenate(numbers), np.array(self.chunks.ends)
+        number, ends = np.concatenate(numbers), np.array(self.chunks.ends, np.int64)
         first, size = ends[number], ends[number + 1] - ends[number]
         stops = np.concatenate([[0], np.cumsum(size)])
         at = np.repeat(first - stops[:-1], size) + np.arange(stops[-1])
@@ -163,6 +163,7 @@ class Codec:
         definition = self.definition
 
         def ids(column: pa.Array) -> pa.Array:
+            pa.default_memory_pool().release_unused()  # what earlier stages left in a reused worker
             tokenizer = _tokenizer(definition.value)
             parts = [tokenizer.encode_all(column.slice(k, PER_CALL).to_pylist())
                      for k in range(0, len(column), PER_CALL)]
@@ -175,6 +176,7 @@ class Codec:
         definition = self.definition
 
         def both(column: pa.Array) -> pa.Array:
+            pa.default_memory_pool().release_unused()
             tokenizer, parts = _tokenizer(definition.value), []
             for k in range(0, len(column), PER_CALL):
                 ids = tokenizer.encode_all(column.slice(k, PER_CALL).to_pylist())
