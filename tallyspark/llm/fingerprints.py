@@ -29,13 +29,14 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """The first n powers of base modulo 2**64; the longest table is kept."""
+    """The first n powers of base modulo 2**64; tables of up to a
+    million are kept."""
     have = _powers.get(base)
     if have is None or len(have) < n:
         have = np.full(max(n, 1 << 16), base, np.uint64)
         have[0] = 1
         np.multiply.accumulate(have, out=have)
-        if n <= 1 << 23:
+        if n <= 1 << 20:  # idle workers keep it
             _powers[base] = have
     return have[:n]
 
