@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.llm.memory import return_free_memory
 from tallyspark.session import new_work_dir
 
 KEYS_PER_RANGE = 500_000
@@ -105,6 +106,7 @@ def write_blocks(spark: SparkSession, docs: DataFrame, id_column: str, text_colu
                     pa.array([int(ends[end - 1] - (ends[start - 1] if start else 0))])],
                     ["block", "rows", "n_bytes"])
                 number += 1
+        return_free_memory()
 
     name = f"text_blocks_{uuid.uuid4().hex}"
     (docs.mapInArrow(blocks, "block long, rows binary, n_bytes long").write.format("parquet")
@@ -150,7 +152,7 @@ def compared(sent: DataFrame, answer: Callable) -> DataFrame:
     the number of the sending row and the id behind each key (None if not
     sent), and returns one uint8 per key.
     """
-    def compare(table: pa.Table) -> pa.Table:
+    def answers(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
         arrays = [unpack_sorted(k, np.uint64) for k in table["keys"].to_pylist()]
         sizes = [len(a) for a in arrays]
@@ -164,6 +166,11 @@ def compared(sent: DataFrame, answer: Callable) -> DataFrame:
         return pa.table({"range": table["range"], "block": table["block"],
                          "answer": pa.array([pack(p) for p in parts], pa.binary())})
 
+    def compare(table: pa.Table) -> pa.Table:
+        made = answers(table)
+        return_free_memory()
+        return made
+
     return sent.groupBy("range").applyInArrow(compare, ANSWER)
 
 
@@ -173,7 +180,7 @@ def with_answers(blocks: Blocks, answers: list[DataFrame],
     entry of ``answers``, each in the order of the keys that the block sent."""
     id_column, text_column, n = blocks.id_column, blocks.text_column, len(answers)
 
-    def apply(left: pa.Table, right: pa.Table) -> pa.Table:
+    def used(left: pa.Table, right: pa.Table) -> pa.Table:
         flags = [[np.empty(0, np.uint8)] for _ in range(n)]
         for row in right.sort_by([("step", "ascending"), ("range", "ascending")]).to_pylist():
             flags[row["step"]].append(unpack(row["answer"], np.uint8))
@@ -181,6 +188,11 @@ def with_answers(blocks: Blocks, answers: list[DataFrame],
                    *map(np.concatenate, flags))
         return pa.Table.from_batches([made]) if isinstance(made, pa.RecordBatch) else made
 
+    def apply(left: pa.Table, right: pa.Table) -> pa.Table:
+        made = used(left, right)
+        return_free_memory()
+        return made
+
     steps = [a.withColumn("step", F.lit(k)) for k, a in enumerate(answers)]
     return (blocks.table.groupBy("block").cogroup(reduce(DataFrame.union, steps).groupBy("block"))
             .applyInArrow(apply, schema))
@@ -215,5 +227,6 @@ def in_blocks(blocks: Blocks, emit: Callable[[int, Texts], pa.RecordBatch], sche
             for row in range(batch.num_rows):
                 yield emit(batch["block"][row].as_py(),
                            open_block(batch["rows"][row].as_py(), id_column, text_column))
+                return_free_memory()
 
     return blocks.table.mapInArrow(each, schema)

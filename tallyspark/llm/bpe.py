@@ -16,6 +16,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.memory import return_free_memory
+
 WORD_END = "</w>"
 CACHED_CHUNKS = 200_000
 ODD_SPACE = re.compile("[\x1c-\x1f]")
@@ -163,10 +165,10 @@ class Codec:
         definition = self.definition
 
         def ids(column: pa.Array) -> pa.Array:
-            pa.default_memory_pool().release_unused()  # what earlier stages left in a reused worker
             tokenizer = _tokenizer(definition.value)
             parts = [tokenizer.encode_all(column.slice(k, PER_CALL).to_pylist())
                      for k in range(0, len(column), PER_CALL)]
+            return_free_memory()
             return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
         return F.arrow_udf(ids, "array<int>")(text)
@@ -176,11 +178,11 @@ class Codec:
         definition = self.definition
 
         def both(column: pa.Array) -> pa.Array:
-            pa.default_memory_pool().release_unused()
             tokenizer, parts = _tokenizer(definition.value), []
             for k in range(0, len(column), PER_CALL):
                 ids = tokenizer.encode_all(column.slice(k, PER_CALL).to_pylist())
                 parts.append(pa.StructArray.from_arrays([ids, decoded(tokenizer, ids)], ["ids", "decoded"]))
+            return_free_memory()
             return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(
                 [("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyspark.llm.blocks import Texts, as_texts
 from tallyspark.llm.fingerprints import words
 from tallyspark.llm.jaccard_join import LOWER
+from tallyspark.llm.memory import return_free_memory
 
 CELLS = 1 << 17
 STEP = 16
@@ -36,6 +37,7 @@ def batches_of(batches: Iterator[pa.RecordBatch], text_column: str, size: int =
     for batch in batches:
         for start in range(0, batch.num_rows, size):
             yield as_texts(pa.Table.from_batches([batch.slice(start, size)]), "id", text_column)
+        return_free_memory()
 
 
 def word_weights(docs: DataFrame) -> np.ndarray:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyspark.llm import blocks as B
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.fingerprints import mix, window_fingerprints, within, words
+from tallyspark.llm.memory import return_free_memory
 from tallyspark.llm.repeats import is_in
 from tallyspark.session import checkpoint_root, new_work_dir
 
@@ -185,7 +186,7 @@ def _links(spark: SparkSession, sets: DataFrame, percent: int, task_tokens: int)
         F.least(part, other).alias("low"), F.greatest(part, other).alias("high")))
     rows = rows.join(parts, "near").select("id", "n_shingles", "tokens", "near", F.explode(pairs).alias("pair"))
 
-    def join(table: pa.Table) -> pa.Table:
+    def linked(table: pa.Table) -> pa.Table:
         table = table.sort_by([("n_shingles", "ascending"), ("id", "ascending")])
         trie, links = Trie(percent), []
         ids = table["id"].to_pylist()
@@ -194,6 +195,12 @@ def _links(spark: SparkSession, sets: DataFrame, percent: int, task_tokens: int)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
                          "b": pa.array([b for _, b in links], pa.int64())})
 
+    def join(table: pa.Table) -> pa.Table:
+        made = linked(table)
+        if table.num_rows > 1000:  # most groups are tiny
+            return_free_memory()
+        return made
+
     return rows.groupBy("near", "pair").applyInArrow(join, "a long, b long")
 
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.memory import return_free_memory
 from tallyspark.session import checkpoint_root
 
 CELLS = 1 << 15
@@ -60,6 +61,7 @@ def text_evidence(model: dict[str, np.ndarray], text: Column | str) -> Column:
             parts = range(0, len(cells), 1 << 16)
             out.append(sum(weights[cells[k:k + (1 << 16)]].sum(0, np.float64) for k in parts) * TEMPER
                        if len(cells) else None)
+        return_free_memory()
         return pa.array(out, pa.list_(pa.float64()))
 
     return F.arrow_udf(score, "array<double>")(text)
