@@ -10,6 +10,7 @@ counts for exact ranks, catalogue size checks).
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,10 @@ from tallyspark.operators import (analytics, approx, clustering, cohorts, enrich
                                   monthly, products, profiles, quality, reports, rfm)
 from tallyspark import schemas
 from tallyspark.operators.versions import current_orders, distinct_lines
-from tallyspark.plans import analyse, dashboard, incremental, ingest, refresh, run_all
+from tallyspark.plans import analyse, dashboard, incremental, ingest, refresh, run_all, stages
 from tallyspark.sources import csv, shared, tables
 from tallyspark.sources.raw import RetailTables, read_retail
-from tallyspark.session import new_work_dir
+from tallyspark.session import checkpoint_root, new_work_dir
 from tallyspark.streaming import orders as orders_stream
 
 # Reporting date used when a job is run without one: the cohort filters and
@@ -155,6 +156,22 @@ def derived(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) ->
     return Derived(read_retail(spark, data_dir), as_of)
 
 
+def settled(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> Derived:
+    """Like ``derived``, over current orders and distinct lines that are stored
+    once, for jobs that read them many times."""
+    raw, root = read_retail(spark, data_dir), new_work_dir(spark, "settled")
+    current_orders(raw.shop_orders).write.parquet(f"{root}/shop_orders")
+    distinct_lines(raw.order_items).write.parquet(f"{root}/order_items")
+    return Derived(RetailTables(raw.shoppers, raw.products, spark.read.parquet(f"{root}/shop_orders"),
+                                spark.read.parquet(f"{root}/order_items")), as_of)
+
+
+def _stored_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort retention, a row per pair of months, computed once for several reads."""
+    checkpoint_root(spark)
+    return derived(spark, data_dir).monthly_cohort_retention.checkpoint()
+
+
 # ---- Derived tables -------------------------------------------------------
 
 def items_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,8 +297,10 @@ def aov_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten products, flagging the highlighted category."""
-    return reports.top_products_report(derived(spark, data_dir).top_products_by_revenue,
-                                       DEFAULT_HIGHLIGHT)
+    r = read_retail(spark, data_dir)
+    # Exactly the ten rows shown, so that ties at the last place go by product_id.
+    top = analytics.top_products_by_revenue(r.shop_orders, r.order_items, r.products, k=10)
+    return reports.top_products_report(top, DEFAULT_HIGHLIGHT)
 
 
 def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,17 +330,17 @@ def status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort buyers pivoted to one column per order month."""
-    return cohorts.cohort_matrix(derived(spark, data_dir).monthly_cohort_retention)
+    return cohorts.cohort_matrix(_stored_retention(spark, data_dir))
 
 
 def cohort_retention_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort buyers as a percentage of the first calendar month shown."""
-    return cohorts.cohort_retention_pct(derived(spark, data_dir).monthly_cohort_retention)
+    return cohorts.cohort_retention_pct(_stored_retention(spark, data_dir))
 
 
 def cohort_retention_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort buyers by months since signup as a percentage of month 0."""
-    return cohorts.cohort_retention_by_age(derived(spark, data_dir).monthly_cohort_retention)
+    return cohorts.cohort_retention_by_age(_stored_retention(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,6 +409,18 @@ def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.basket_size_distribution(r.shop_orders, r.order_items)
 
 
+def basket_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category pairs held together by completed orders, with lift over chance."""
+    r = read_retail(spark, data_dir)
+    return profiles.basket_affinity(r.shop_orders, r.order_items, r.products)
+
+
+def late_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines by whole hours between their order's landing and their own."""
+    r = read_retail(spark, data_dir)
+    return profiles.late_line_profile(r.shop_orders, r.order_items)
+
+
 def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed orders and those without lines, by month."""
     r = read_retail(spark, data_dir)
@@ -404,7 +435,7 @@ def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_completed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed revenue totals across derived tables, analytics and KPIs."""
-    d = derived(spark, data_dir)
+    d = settled(spark, data_dir)
     return profiles.reconcile_completed_revenue({
         "monthly_revenue": d.monthly_revenue.select("revenue"),
         "customer_metrics": d.customer_metrics.select("monetary"),
@@ -582,14 +613,36 @@ def run_analytics_queries(spark: SparkSession, data_dir: str, as_of: date = DEFA
 def build_dashboard_tables(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
                            work_dir: str | None = None) -> DataFrame:
     """Build and store the twelve dashboard tables; count their rows."""
-    d = derived(spark, data_dir, as_of)
-    results = analyse.analytics_results(d.raw, d.customer_metrics, as_of)
-    tables_ = dashboard.dashboard_tables(d.monthly_revenue, d.rfm_base, results,
+    d = settled(spark, data_dir, as_of)
+    root = work_dir or new_work_dir(spark, "reports")
+    # Small results that several reports share are stored first.
+    results = analyse.keep_results(spark, analyse.analytics_results(d.raw, d.customer_metrics, as_of),
+                                   new_work_dir(spark, "analytics"))
+    checkpoint_root(spark)
+    months = d.monthly_revenue.checkpoint()
+    tables_ = dashboard.dashboard_tables(months, d.rfm_base, results,
                                          DEFAULT_HIGHLIGHT)
-    kept = analyse.keep_results(spark, tables_, work_dir or new_work_dir(spark, "reports"))
+    kept = analyse.keep_results(spark, tables_, root)
     return analyse.result_counts(kept, label="report_name")
 
 
+def run_stages(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+               work_dir: str | None = None) -> DataFrame:
+    """Run ingest, transform, analyse and visualise one by one; count what each stored."""
+    work = work_dir or new_work_dir(spark, "stages")
+    counts = [stages.run_stage(spark, stage, data_dir, work, as_of, DEFAULT_HIGHLIGHT) for stage in stages.TABLES]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def transform_loaded_tables(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
+                            work_dir: str | None = None) -> DataFrame:
+    """Derive all tables from the rows that passed the load; return monthly revenue."""
+    work = work_dir or new_work_dir(spark, "loaded")
+    for stage in ("ingest", "transform"):
+        stages.run_stage(spark, stage, data_dir, work, as_of, DEFAULT_HIGHLIGHT)
+    return stages.stored(spark, work, "transform")["monthly_revenue"].orderBy("year_month")
+
+
 def end_to_end_run(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF,
                    work_dir: str | None = None, stage: str | None = None) -> DataFrame:
     """Validate, derive, analyse and report; return the KPI cards.

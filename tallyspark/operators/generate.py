@@ -146,11 +146,10 @@ def weighted_sample(customers: DataFrame, draws: DataFrame, seed: int,
     customers + buckets long), and each draw joins its bucket on equality and
     keeps the interval containing it.
     """
-    weighted = customer_weights(customers, seed).select("customer_id", "_w", "_start").cache()
+    weighted = customer_weights(customers, seed).select("customer_id", "_w", "_start").checkpoint()
     stats = weighted.agg(F.sum("_w").alias("total"), F.count(F.lit(1)).alias("n")).first()
     total, n = int(stats["total"] or 0), int(stats["n"] or 0)
     if n == 0:
-        weighted.unpersist()
         return draws.select(draw_key, F.lit(None).cast("long").alias("customer_id")).limit(0)
     width = max(1, -(-total // n))
     buckets = (weighted

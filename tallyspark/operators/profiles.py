@@ -13,9 +13,11 @@ from tallyspark import schemas
 from tallyspark.functions.dates import year_month
 from tallyspark.functions.money import cents, dollars, money_mean, money_sum0, pct, r1, r2
 from tallyspark.operators.analytics import completed_lines, line_summary
+from tallyspark.operators.dims import bounded_broadcast
 from tallyspark.operators.ranking import add_exact_rank
 from tallyspark.operators.versions import (completed, current_orders, distinct_lines,
                                            distinct_shoppers)
+from tallyspark.session import checkpoint_root
 
 
 def _count_status(status: str) -> Column:
@@ -176,3 +178,60 @@ def basket_size_distribution(shop_orders: DataFrame, order_items: DataFrame) ->
             .withColumn("share_pct", r1(F.try_divide(F.col("orders"), total) * 100))
             .select("lines", "orders", "share_pct", "avg_units", "avg_order_value")
             .orderBy("lines"))
+
+
+def _second_of_day(time: str) -> Column:
+    """Seconds since midnight with their fraction, in no time zone."""
+    return F.hour(time) * 3_600 + F.minute(time) * 60 + F.extract(F.lit("SECOND"), F.col(time))
+
+
+def late_line_profile(shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Distinct lines by whole hours between their order's first landing and
+    their own, with the share of lines that landed by then.
+
+    Lines that land before their order have negative hours.  Lines whose order
+    never landed form one row without hours or share.
+    """
+    landed = shop_orders.groupBy("order_id").agg(F.min("loaded_at").alias("_landed_at"))
+    seconds = (F.datediff("loaded_at", "_landed_at") * 86_400
+               + _second_of_day("loaded_at") - _second_of_day("_landed_at"))
+    per_hour = (distinct_lines(order_items).join(landed, "order_id", "left")
+                .groupBy(F.floor(seconds / 3_600).alias("delay_hours"))
+                .agg(F.count(F.lit(1)).alias("lines")))
+    known = Window.partitionBy(F.col("delay_hours").isNull())
+    share = F.sum("lines").over(known.orderBy("delay_hours")) / F.sum("lines").over(known) * 100
+    return (per_hour.select("delay_hours", "lines",
+                            F.when(F.col("delay_hours").isNotNull(), share).alias("pct_within"))
+            .orderBy("delay_hours"))
+
+
+def basket_affinity(shop_orders: DataFrame, order_items: DataFrame,
+                    products: DataFrame) -> DataFrame:
+    """Pairs of categories held together by completed orders, against chance.
+
+    ``lift`` is how many times more orders hold both than if the two were
+    independent.  Orders are first counted by their whole set of categories, so
+    pairs are listed once per kind of basket and not once per order.
+    """
+    checkpoint_root(shop_orders.sparkSession)
+    catalogue = bounded_broadcast(products.select("product_id", "category"))
+    held = (order_items.select("order_id", "product_id").join(catalogue, "product_id")
+            .groupBy("order_id").agg(F.sort_array(F.collect_set("category")).alias("held")))
+    baskets = (completed(current_orders(shop_orders)).select("order_id").join(held, "order_id")
+               .groupBy("held").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    single = (baskets.select(F.explode("held").alias("category"), "n")
+              .groupBy("category").agg(F.sum("n").alias("orders")))
+    pairs = (baskets.select("held", "n", F.explode("held").alias("category_a"))
+             .select("category_a", F.explode("held").alias("category_b"), "n")
+             .where("category_a < category_b")
+             .groupBy("category_a", "category_b").agg(F.sum("n").alias("orders")))
+    total = baskets.agg(F.sum("n")).first()[0] or 0
+    a, b = (single.toDF(f"category_{side}", f"orders_{side}") for side in "ab")
+    exact = {c: F.col(c).cast("decimal(19,0)") for c in ("orders", "orders_a", "orders_b")}
+    return (pairs.join(a, "category_a").join(b, "category_b")
+            .select("category_a", "category_b", "orders", "orders_a", "orders_b",
+                    (F.col("orders") / F.col("orders_a") * (F.lit(total) / F.col("orders_b")))
+                    .alias("lift"),
+                    (exact["orders"] * F.lit(total).cast("decimal(19,0)")
+                     > exact["orders_a"] * exact["orders_b"]).alias("above_chance"))
+            .orderBy("category_a", "category_b"))

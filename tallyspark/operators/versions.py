@@ -37,7 +37,7 @@ def completed(orders: DataFrame) -> DataFrame:
 
 
 def distinct_lines(order_items: DataFrame) -> DataFrame:
-    """Order lines with whole-row repeats removed, hash-partitioned by order.
+    """Order lines with whole-row repeats removed.
 
     Lines sharing an item_id are copies, so keeping one row per
     (order_id, item_id) equals a whole-row distinct while letting Catalyst

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import schemas
 from tallyspark.operators import quality
+from tallyspark.session import checkpoint_root
 from tallyspark.sources import tables
 from tallyspark.sources.raw import RetailTables
 
@@ -103,10 +104,11 @@ def quarantine_ingest(spark: SparkSession, raw: RetailTables, base_dir: str) ->
     """Give every input row one outcome - repeat, superseded, null_required,
     duplicate_email or loaded - store loaded rows as the base tables and
     quarantined rows with their outcome; return row counts per outcome."""
+    checkpoint_root(spark)
     counts = []
     root = base_dir.rstrip("/")
     for name, df in raw.as_dict().items():
-        outcomes = _with_outcomes(name, df)
+        outcomes = _with_outcomes(name, df).checkpoint()  # rows are grouped once for all that follows
         cols = df.columns
         (outcomes.where(F.col("_outcome") == "loaded").select(*cols)
          .write.mode("overwrite").parquet(f"{root}/{name}"))
