@@ -1,9 +1,10 @@
 """Find benchmark items in documents, word for word or paraphrased.
 
-Benchmark items and windows of documents are compared in a latent space: a
-randomised singular value decomposition of the items' TF-IDF vectors, with word
-frequencies counted over all documents.  Windows close to an item are then
-checked by the longest common subsequence of words and by the item's answer.
+Passages of benchmark items and windows of documents are compared in latent
+spaces: singular value decompositions of the passages' TF-IDF vectors, a group of
+passages at a time, with word frequencies counted over all documents.  Where a
+window is close to a passage, a stretch as long as the whole item is checked by the
+longest common subsequence of words and by the item's answer.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from tallyspark.llm.memory import return_free_memory
 
 CELLS = 1 << 17
 STEP = 16
-ITEMS_AT_ONCE = 4096
+WINDOW = 2 * STEP
+PASSAGES_AT_ONCE = 4096
 
 
 def lowered_words(texts: Texts):
@@ -70,72 +72,64 @@ def word_weights(docs: DataFrame) -> np.ndarray:
     return np.log((counts[-1] + 1) / (counts[:-1] + 1) + 1).astype(np.float32)
 
 
-class Space:
-    """Word vectors of the latent space and the items' places in it."""
+def passages_of(items: DataFrame) -> DataFrame:
+    """The items' words, each item as one passage."""
 
-    def __init__(self, items: DataFrame, weights: np.ndarray, dimensions: int, seed: int = 7):
-        def vectors(texts: Texts):
-            """Item, word value and weight of each distinct word; items have length one."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in batches_of(batches, "text"):
             _, _, values, ends = lowered_words(texts)
-            item = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-            pairs, counts = np.unique(np.stack([item.astype(np.uint64), values]), axis=1, return_counts=True)
-            item, values = pairs[0].astype(np.int64), pairs[1]
-            weight = counts * weights[cell(values)]
-            length = np.sqrt(np.bincount(item, weight ** 2, minlength=len(ends)))
-            return item, values, weight / length[item]
-
-        def sketch(batches):
-            for texts in batches_of(batches, "text"):
-                item, values, weight = vectors(texts)
-                out = np.zeros((len(texts.ends), rank))
-                for k in range(rank):  # random signs, the same for a word in every task
-                    sign = (values * np.uint64(2 * k + 3) >> np.uint64(40) & np.uint64(1)).astype(float) * 2 - 1
-                    out[:, k] = np.bincount(item, weight * sign, minlength=len(out))
-                yield pa.RecordBatch.from_arrays([pa.array(texts.ids), pa.array([r.tobytes() for r in out], pa.binary())],
-                                                 ["id", "row"])
-
-        def project(batches):
-            for texts in batches_of(batches, "text"):
-                item, values, weight = vectors(texts)
-                known, back = np.unique(values, return_inverse=True)
-                out = np.zeros((len(known), rank))
-                np.add.at(out, back, basis[np.searchsorted(ids, texts.ids)][item] * weight[:, None])
-                yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(
-                    [r.tobytes() for r in out], pa.binary())], ["id", "row"])
-
-        rank = min(dimensions, items.count())
-        rows = sorted(items.mapInArrow(sketch, "id long, row binary").collect())
-        ids = np.array([r.id for r in rows], np.int64)
-        basis, _ = np.linalg.qr(np.array([np.frombuffer(r.row) for r in rows]))
-        parts = items.mapInArrow(project, "id long, row binary").collect()
-        values, back = np.unique(np.array([r.id for r in parts], np.int64).view(np.uint64), return_inverse=True)
-        low = np.zeros((len(values), rank))
-        np.add.at(low, back, np.array([np.frombuffer(r.row) for r in parts]))
-        vectors_, strengths, turn = np.linalg.svd(low, full_matrices=False)
-        places = basis @ turn.T * strengths
-        lengths = np.linalg.norm(places, axis=1)
-        kept = lengths > 1e-9
-        self.ids, self.values, self.words = ids[kept], values, vectors_.astype(np.float32)
-        self.places = (places[kept] / lengths[kept, None]).astype(np.float32)
-        self.weights = weights
-
-    def near(self, values: np.ndarray, ends: np.ndarray, closeness: float):
-        """(text, first word, end word, item) of stretches of windows close to an item."""
-        begins = np.concatenate([[0], ends[:-1]])
-        steps = np.maximum((ends - begins + STEP - 1) // STEP, 0)
-        text = np.repeat(np.arange(len(ends)), steps)
-        number = np.arange(len(text)) - np.repeat(np.cumsum(steps) - steps, steps)
-        first = begins[text] + STEP * number
-        last = np.minimum(first + 2 * STEP, ends[text])
-        weight = self.weights[cell(values)]
+            rows = []
+            for item, own in zip(texts.ids.tolist(), np.split(values, ends[:-1])):
+                rows.append((item, len(own), 0, own.tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
+                pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["item", "size", "begin", "words"])
+
+    return items.mapInArrow(cut, "item long, size long, begin long, words binary")
+
+
+def decompose(passages: DataFrame, weights: np.ndarray, groups: int) -> list[Space]:
+    """A latent space for each group of passages, worked out in the group's task.
+
+    A space has as many dimensions as its passages span, so closeness in it is
+    that of the full vectors, however many passages there are in all.
+    """
+
+    def fit(table: pa.Table) -> pa.Table:
+        own = [np.frombuffer(w, np.uint64) for w in table["words"].to_pylist()]
+        known, word = np.unique(np.concatenate(own), return_inverse=True)
+        rows = np.zeros((len(own), len(known)))
+        np.add.at(rows, (np.repeat(np.arange(len(own)), [len(w) for w in own]), word), weights[cell(known)][word])
+        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+        squares, turn = np.linalg.eigh(rows @ rows.T)
+        turn, strengths = turn[:, squares > 1e-9], np.sqrt(squares[squares > 1e-9])
+        parts = [*[table[c].to_numpy() for c in ("item", "size", "begin")], known,
+                 (rows.T @ (turn / strengths)).astype(np.float32), (turn * strengths).astype(np.float32)]
+        return pa.table({"parts": pa.array([[np.ascontiguousarray(x).tobytes() for x in parts]], pa.list_(pa.binary()))})
+
+    group = F.pmod(F.xxhash64("item", "begin"), F.lit(groups))
+    return [Space(*r.parts) for r in passages.groupBy(group).applyInArrow(fit, "parts array<binary>").collect()]
+
+
+class Space:
+    """Word vectors of a latent space and the places of passages of items in it."""
+
+    def __init__(self, item: bytes, size: bytes, begin: bytes, values: bytes, vectors: bytes, places: bytes):
+        self.item, self.size, self.begin = (np.frombuffer(x, np.int64) for x in (item, size, begin))
+        self.values = np.frombuffer(values, np.uint64)
+        self.words = np.frombuffer(vectors, np.float32).reshape(len(self.values), -1)
+        self.places = np.frombuffer(places, np.float32).reshape(len(self.item), -1)
+
+    def near(self, values: np.ndarray, weight: np.ndarray, first: np.ndarray, last: np.ndarray,
+             closeness: float) -> tuple[np.ndarray, np.ndarray]:
+        """Windows (from word ``first`` to ``last``) and the passages they are close to."""
         place = np.minimum(np.searchsorted(self.values, values), len(self.values) - 1)
         shared = np.where(self.values[place] == values, weight, 0)
         energy = np.concatenate([[0], np.cumsum(weight.astype(np.float64) ** 2)])
         common = np.concatenate([[0], np.cumsum(shared.astype(np.float64) ** 2)])
         full = energy[last] - energy[first]
-        # A window can't be closer to any item than the words it shares with all of them allow.
+        # A window can't be closer to any passage than the words it shares with all of them allow.
         able = np.flatnonzero(common[last] - common[first] >= closeness ** 2 * full)
-        found = []
+        found = [np.empty((2, 0), np.int64)]
         for start in range(0, len(able), 1024):
             part = able[start:start + 1024]
             size = last[part] - first[part]
@@ -144,15 +138,34 @@ class Space:
             at = at[shared[at] > 0]  # other words have no place in the latent space
             latent = np.add.reduceat(self.words[place[at]] * shared[at, None], np.cumsum(size) - size, axis=0)
             score = latent @ self.places.T / np.sqrt(full[part])[:, None]
-            window, item = np.nonzero(score >= closeness)
-            found.append(np.stack([text[part[window]], item, first[part[window]], last[part[window]]], 1))
-        found = np.concatenate([np.empty((0, 4), np.int64), *found])
-        found = found[np.lexsort((found[:, 2], found[:, 1], found[:, 0]))]
-        new = np.ones(len(found), bool)
-        new[1:] = (found[1:, :2] != found[:-1, :2]).any(1) | (found[1:, 2] > found[:-1, 3])
-        starts = np.flatnonzero(new)
-        stops = np.append(starts[1:], len(found))[:len(starts)] - 1
-        return found[starts, 0], found[starts, 2], found[stops, 3], found[starts, 1]
+            window, passage = np.nonzero(score >= closeness)
+            found.append(np.stack([part[window], passage]))
+        window, passage = np.concatenate(found, 1)
+        return window, passage
+
+
+def stretches(spaces: list[Space], weights: np.ndarray, values: np.ndarray, ends: np.ndarray, closeness: float):
+    """(text, first word, end word, item) of stretches that may hold a whole item."""
+    begins = np.concatenate([[0], ends[:-1]])
+    steps = np.maximum((ends - begins + STEP - 1) // STEP, 0)
+    text = np.repeat(np.arange(len(ends)), steps)
+    first = begins[text] + STEP * (np.arange(len(text)) - np.repeat(np.cumsum(steps) - steps, steps))
+    last = np.minimum(first + WINDOW, ends[text])
+    weight, found = weights[cell(values)], [np.empty((4, 0), np.int64)]
+    for space in spaces:
+        window, passage = space.near(values, weight, first, last, closeness)
+        # Where the item would start if the window held the passage.
+        found.append(np.stack([text[window], space.item[passage], first[window] - space.begin[passage], space.size[passage]]))
+    found = np.concatenate(found, 1)
+    text, item, start, size = found[:, np.lexsort((found[2], found[1], found[0]))]
+    new = np.ones(len(text), bool)  # starts closer than this can belong to one copy
+    new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (start[1:] > start[:-1] + WINDOW + size[1:] // 3)
+    firsts = np.flatnonzero(new)
+    lasts = np.append(firsts[1:], len(text))[:len(firsts)] - 1
+    text, item = text[firsts], item[firsts]
+    # An item may reach beyond its close windows.
+    return (text, np.maximum(start[firsts] - WINDOW, begins[text]),
+            np.minimum(start[lasts] + np.maximum(size[lasts], WINDOW) + WINDOW, ends[text]), item)
 
 
 def common_words(a: list[str], b: list[str]) -> int:
@@ -180,35 +193,34 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                dimensions: int = 256) -> DataFrame:
     """(document id, item id, passage) for every passage that gives an item away.
 
-    Texts are compared without letter case.  The benchmark is taken in parts of
-    about 4,096 items, each with a latent space of its own.  Null or empty texts and items
+    Texts are compared without letter case.  Items share latent
+    spaces of about ``dimensions`` items each.  Null or empty texts and items
     match nothing, nor do rows without an id; repeated rows give repeated results.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     docs = docs.where("id is not null and text is not null")
-    items = benchmark.select(F.col(item_column).cast("long").alias("id"), F.col("text")).where(
-        r"id is not null and text rlike '[^\\x20\\x09-\\x0D]'").groupBy("id").agg(F.max("text").alias("text"))
+    items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col("text")).where(
+        r"item is not null and text rlike '[^\\x20\\x09-\\x0D]'").groupBy("item").agg(
+        F.max("text").alias("text")).withColumn("id", F.col("item"))
     weights = word_weights(docs)
-    spark, made = docs.sparkSession, "id long, item long, passage string"
-    result = spark.createDataFrame([], made)
-    parts = -(-items.count() // ITEMS_AT_ONCE)
+    spark, made = docs.sparkSession, "id long, number long, passage string"
+    result = spark.createDataFrame([], "id long, item long, passage string")
+    passages = passages_of(items.select("id", "text"))
+    total = passages.count()
+    parts = -(-total // PASSAGES_AT_ONCE)
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part)
-        space = spark.sparkContext.broadcast(Space(own, weights, dimensions))
+        own = passages.where(F.pmod("item", F.lit(parts)) == part)
+        spaces = spark.sparkContext.broadcast(decompose(own, weights, -(-total // (parts * dimensions))))
 
-        def search(batches: Iterator[pa.RecordBatch], space=space) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], spaces=spaces) -> Iterator[pa.RecordBatch]:
             for texts in batches_of(batches, "text"):
                 first, last, values, ends = lowered_words(texts)
-                text, start, end, item = space.value.near(values, ends, closeness)
-                begins = np.concatenate([[0], ends[:-1]])
-                start = np.maximum(start - 2 * STEP, begins[text])  # an item may reach beyond its close windows
-                end = np.minimum(end + 2 * STEP, ends[text])
-                passages = [texts.data[first[a]:last[b - 1]].tobytes().decode() for a, b in zip(start, end)]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(texts.ids[text]), pa.array(space.value.ids[item]), pa.array(passages, pa.string())],
-                    ["id", "item", "passage"])
-
-        close = docs.mapInArrow(search, made).join(own.select(F.col("id").alias("item"), F.col("text")), "item")
+                text, start, end, item = stretches(spaces.value, weights, values, ends, closeness)
+                found = [texts.data[first[a]:last[b - 1]].tobytes().decode() for a, b in zip(start, end)]
+                yield pa.RecordBatch.from_arrays([pa.array(texts.ids[text]), pa.array(item), pa.array(found, pa.string())],
+                                                 ["id", "number", "passage"])
+
+        close = docs.mapInArrow(search, made).join(items.select(F.col("id").alias("number"), "item", "text"), "number")
         check = F.arrow_udf(lambda item, passage: pa.array([
             leaked(a, b, share) for a, b in zip(item.to_pylist(), passage.to_pylist())], pa.bool_()), "boolean")
         result = result.union(close.where(check("text", "passage")).select("id", "item", "passage"))

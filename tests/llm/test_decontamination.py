@@ -40,3 +40,21 @@ def test_planted_items_are_found(spark):
     assert without_leaks(documents, benchmark).count() == len(docs) - len({d for d, _ in planted})
     assert find_leaks(documents, benchmark.limit(0)).count() == 0
     assert find_leaks(documents.limit(0), benchmark).count() == 0
+
+
+def hidden_copies(items, every):
+    """Documents made up to hold one item each, word for word, and the expected pairs."""
+    docs = [(k, " ".join(prose(60) + text.split() + prose(60))) for k, (_, text) in enumerate(items) if k % every == 0]
+    return docs, {(k, items[k][0]) for k, _ in docs}
+
+
+def found_pairs(spark, docs, items):
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string"))
+    return sorted((r.doc_id, r.item_id) for r in found.collect())
+
+
+def test_copies_are_found_among_thousands_of_items(spark):
+    items = [(k, " ".join(prose(DRAW.randrange(15, 61)))) for k in range(2500)]
+    docs, planted = hidden_copies(items, 20)
+    assert found_pairs(spark, docs, items) == sorted(planted)
