@@ -73,14 +73,15 @@ def word_weights(docs: DataFrame) -> np.ndarray:
 
 
 def passages_of(items: DataFrame) -> DataFrame:
-    """The items' words, each item as one passage."""
+    """The items' words in passages of a window's length that overlap by half or more."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in batches_of(batches, "text"):
             _, _, values, ends = lowered_words(texts)
             rows = []
             for item, own in zip(texts.ids.tolist(), np.split(values, ends[:-1])):
-                rows.append((item, len(own), 0, own.tobytes()))
+                last = max(len(own) - WINDOW, 0)
+                rows += [(item, len(own), k, own[k:k + WINDOW].tobytes()) for k in [*range(0, last, STEP), last]]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
                 pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["item", "size", "begin", "words"])
 
@@ -193,8 +194,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                dimensions: int = 256) -> DataFrame:
     """(document id, item id, passage) for every passage that gives an item away.
 
-    Texts are compared without letter case.  Items share latent
-    spaces of about ``dimensions`` items each.  Null or empty texts and items
+    Texts are compared without letter case.  Items are cut into passages, which share
+    latent spaces of about ``dimensions`` passages each.  Null or empty texts and items
     match nothing, nor do rows without an id; repeated rows give repeated results.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))

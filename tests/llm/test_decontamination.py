@@ -58,3 +58,9 @@ def test_copies_are_found_among_thousands_of_items(spark):
     items = [(k, " ".join(prose(DRAW.randrange(15, 61)))) for k in range(2500)]
     docs, planted = hidden_copies(items, 20)
     assert found_pairs(spark, docs, items) == sorted(planted)
+
+
+def test_long_items_are_found_once(spark):
+    items = [(k, " ".join(DRAW.choices(RARE, k=DRAW.randrange(250, 900)))) for k in range(60)]
+    docs, planted = hidden_copies(items, 2)
+    assert found_pairs(spark, docs, items) == sorted(planted)
