@@ -196,13 +196,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
     Texts are compared without letter case.  Items are cut into passages, which share
     latent spaces of about ``dimensions`` passages each.  Null or empty texts and items
-    match nothing, nor do rows without an id; repeated rows give repeated results.
+    match nothing, nor do rows without an id.  Repeated documents give repeated
+    results, repeated items do not; different texts with one item id are all sought.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     docs = docs.where("id is not null and text is not null")
     items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col("text")).where(
-        r"item is not null and text rlike '[^\\x20\\x09-\\x0D]'").groupBy("item").agg(
-        F.max("text").alias("text")).withColumn("id", F.col("item"))
+        r"item is not null and text rlike '[^\\x20\\x09-\\x0D]'").distinct().withColumn("id", F.xxhash64("item", "text"))
     weights = word_weights(docs)
     spark, made = docs.sparkSession, "id long, number long, passage string"
     result = spark.createDataFrame([], "id long, item long, passage string")

@@ -64,3 +64,9 @@ def test_long_items_are_found_once(spark):
     items = [(k, " ".join(DRAW.choices(RARE, k=DRAW.randrange(250, 900)))) for k in range(60)]
     docs, planted = hidden_copies(items, 2)
     assert found_pairs(spark, docs, items) == sorted(planted)
+
+
+def test_all_texts_of_an_item_id_are_sought(spark):
+    items = [(k % 3, " ".join(prose(30))) for k in range(9)]
+    docs, planted = hidden_copies(items, 1)
+    assert found_pairs(spark, docs, items + items) == sorted(planted)
