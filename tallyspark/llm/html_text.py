@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 # Comments, declarations, tags, tags with a stray quote or no end, text.
 TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
                    r"|</?[a-zA-Z][^>]*>?|[^<]+|<", re.S)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']\S*))?""")
+HIDING = re.compile("hidden|style", re.I)
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "object"}
@@ -45,6 +46,19 @@ class Element:
         self.tag, self.shown, self.children = tag, shown, []
 
 
+def hidden(attributes: str) -> bool:
+    """Whether an element's own attributes keep it from being shown."""
+    if not HIDING.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), html.unescape(value.strip("\"'")))  # the first of a name counts
+    rules = [rule.lower().partition(":") for rule in values.get("style", "").split(";")]
+    # The last rule of a name counts, an important one before others.
+    style = {name.strip(): value.split("!")[0].strip() for name, _, value in sorted(rules, key=lambda r: "!" in r[2])}
+    return "hidden" in values or style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
 def close(open_elements: list[Element], ended: set[str], limits: set[str]) -> None:
     """End the outermost of ``ended`` that no element of ``limits`` encloses more closely."""
     cut = None
@@ -74,7 +88,7 @@ def build(page: str) -> Element:
                 close(stack, *IMPLIED[tag])
             if tag in BLOCK and tag not in ROWS:
                 close(stack, {"p"}, BLOCK - {"p"} | {"td", "th", "button"})
-            element = Element(tag, tag not in UNSEEN and not HIDDEN.search(found[3]))
+            element = Element(tag, tag not in UNSEEN and not hidden(found[3]))
             stack[-1].children.append(element)
             if tag in RAW:
                 end = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(page, at)

@@ -14,6 +14,9 @@ PAGES = [
     ("<pre>  keep\n   this</pre>x", "  keep\n   this\n\nx"),
     ("", ""), (None, None), ("<", "<"), ("<a href='x>y'>link</a", "link"),
     ("</p></div>text</body></html>tail", "texttail"),
+    ('<p title="a hidden gem">a</p><div class="box hidden x" data-style="display:none">b</div>', "a\n\nb"),
+    ('<p title="style=\'display:none\'">a<p HIDDEN="">b<p class=x style=display:none>c<p style="color:red;Display : none">d', "a"),
+    ("<p style='display:none;display:block'>a<p style='visibility:hidden !important;visibility:visible'>b", "a"),
 ]
 
 
