@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -59,14 +60,16 @@ def hidden(attributes: str) -> bool:
     return "hidden" in values or style.get("display") == "none" or style.get("visibility") == "hidden"
 
 
-def close(open_elements: list[Element], ended: set[str], limits: set[str]) -> None:
-    """End the outermost of ``ended`` that no element of ``limits`` encloses more closely."""
+def close(open_elements: list[Element], ended: set[str], limits: set[str], nearest: bool = False) -> None:
+    """End the outermost, or the nearest, of ``ended`` that no element of ``limits`` encloses more closely."""
     cut = None
     for k in range(len(open_elements) - 1, 0, -1):
         if open_elements[k].tag in limits:
             break
         if open_elements[k].tag in ended:
             cut = k
+            if nearest:
+                break
     if cut:
         del open_elements[cut:]
 
@@ -74,6 +77,7 @@ def close(open_elements: list[Element], ended: set[str], limits: set[str]) -> No
 def build(page: str) -> Element:
     root = Element("html", True)
     stack, at = [root], 0
+    beyond: Counter[str] = Counter()  # open elements too deep for the stack
     while at < len(page):
         found = TOKEN.match(page, at)
         at = found.end()
@@ -82,7 +86,10 @@ def build(page: str) -> Element:
             if found[0][0] != "<" or found[0] == "<":
                 stack[-1].children.append(html.unescape(found[0]))
         elif found[1]:
-            close(stack, {tag}, {"table"} if tag in BLOCK - {"table"} and tag != "body" else set())
+            if len(stack) == DEEPEST and beyond[tag]:
+                beyond[tag] -= 1
+            else:
+                close(stack, {tag}, {"table"} if tag in BLOCK - {"table"} and tag != "body" else set(), nearest=True)
         elif tag not in ("html", "body") or tag == "body" and stack[-1].tag == "head":
             if tag in IMPLIED:
                 close(stack, *IMPLIED[tag])
@@ -95,6 +102,9 @@ def build(page: str) -> Element:
                 at = end.end() if end else len(page)
             elif tag not in VOID and len(stack) < DEEPEST:
                 stack.append(element)
+                beyond.clear()
+            elif tag not in VOID:
+                beyond[tag] += 1
     return root
 
 

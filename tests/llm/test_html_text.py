@@ -17,6 +17,11 @@ PAGES = [
     ('<p title="a hidden gem">a</p><div class="box hidden x" data-style="display:none">b</div>', "a\n\nb"),
     ('<p title="style=\'display:none\'">a<p HIDDEN="">b<p class=x style=display:none>c<p style="color:red;Display : none">d', "a"),
     ("<p style='display:none;display:block'>a<p style='visibility:hidden !important;visibility:visible'>b", "a"),
+    ("<div hidden><div>a</div>b</div>c", "c"),
+    ("<ol><li>a<ol><li>b</li></ol></li><li>c</li></ol>", "1. a\n   1. b\n2. c"),
+    ("<table><tr><td><table><tr><td>a</td></tr></table></td><td>b</td></tr><tr><td>c</td><td>d</td></tr></table>",
+     "a  b\nc  d"),
+    ("<div hidden>" + "<div>" * 300 + "a" + "</div>" * 300 + "b</div>c", "c"),
 ]
 
 
