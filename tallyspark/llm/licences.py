@@ -48,33 +48,45 @@ def phrase_places(words: Column, phrase: str) -> tuple[Column, Column, Column]:
 
 def notice_matches(docs: DataFrame, id_column: str, text_column: str, notices: Mapping[str, str],
                    percent: int) -> DataFrame:
-    """(id, label, share) for every line holding ``percent`` of a notice's distinct words.
+    """(id, label, share) for every block holding ``percent`` of a notice's distinct words.
 
-    A join of word sets: words of the notices are ordered by how many lines hold
-    them, rarest first.  A line that holds enough of a notice shares one of its
-    first words, which is what lines are matched on; the places of that word in
-    both sets bound what they can still share.
+    Blocks are lines and, for notices that go on over line breaks, overlapping runs
+    of words twice as long as the longest notice.  A join of word sets: words of the
+    notices are ordered by how many blocks hold them, rarest first.  A block that
+    holds enough of a notice shares one of its first words, which is what blocks are
+    matched on; the places of that word in both sets bound what they can still share.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
     stated = F.create_map(*[F.lit(x) for pair in notices.items() for x in pair]).cast("map<string,string>")
+    in_order = lambda text: F.split(F.trim(spaced_words(text)), " ")
     sets = spark.range(1).select(F.explode(stated).alias("label", "text")).select(
-        "label", F.array_distinct(F.split(F.trim(spaced_words(F.col("text"))), " ")).alias("words"))
+        "label", F.array_distinct(in_order(F.col("text"))).alias("words"), F.size(in_order(F.col("text"))).alias("length"))
     need = F.ceil(F.size("words") * percent / 100).cast("int")
-    known, least = sets.select(F.array_distinct(F.flatten(F.collect_list("words"))), F.min(need)).first()
-    lines = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text_column, "\n")).alias("line", "text"))
-    # Only words of the notices can be shared, so a line's set keeps no others.
-    held = lines.select("id", "line", F.array_intersect(F.lit(known or []).cast("array<string>"), F.split(
-        spaced_words(F.col("text")), " ")).alias("held")).where(F.size("held") >= (least or 1)).checkpoint()
+    known, least, longest, each = sets.select(
+        F.array_distinct(F.flatten(F.collect_list("words"))), F.min(need), F.max("length"), F.collect_list("words")).first()
+    known, longest = F.lit(known or []).cast("array<string>"), longest or 1
+    # A text without enough words of any notice has no block with enough.  The arrays of
+    # one element have their element worked out once, not again for each use.
+    able = F.exists(F.array(F.array_intersect(known, in_order(F.col(text_column)))), lambda seen: F.exists(
+        F.lit(each or []).cast("array<array<string>>"),
+        lambda words: F.size(F.array_intersect(seen, words)) >= F.ceil(F.size(words) * percent / 100)))
+    runs = F.flatten(F.transform(F.array(in_order(F.col(text_column))), lambda words: F.transform(
+        F.sequence(F.lit(1), F.size(words), F.lit(-(-longest // 2))), lambda k: F.slice(words, k, 2 * longest))))
+    lines = F.transform(F.split(text_column, "\n"), in_order)
+    blocks = docs.where(able).select(F.col(id_column).alias("id"), F.posexplode(F.concat(lines, runs)).alias("block", "words"))
+    # Only words of the notices can be shared, so a block's set keeps no others.
+    held = blocks.select("id", "block", F.array_intersect(known, "words").alias("held")).where(
+        F.size("held") >= (least or 1)).checkpoint()
     counts = held.select(F.explode("held").alias("word")).groupBy("word").count()
     order = F.lit([r.word for r in counts.orderBy("count", "word").collect()]).cast("array<string>")
     ranked = sets.select("label", F.array_intersect(order, "words").alias("shared"), F.size("words").alias("size"),
                          need.alias("need"))
-    # A word that no line holds would come first in the order: it only uses up the front.
+    # A word that no block holds would come first in the order: it only uses up the front.
     index = ranked.select("label", "shared", "size", "need", F.posexplode("shared").alias("i", "word")).where(
         F.col("i") <= F.size("shared") - F.col("need"))
-    front = held.select("id", "line", F.array_intersect(order, "held").alias("held")).select(
-        "id", "line", "held", F.posexplode("held").alias("j", "word"))
+    front = held.select("id", "block", F.array_intersect(order, "held").alias("held")).select(
+        "id", "block", "held", F.posexplode("held").alias("j", "word"))
     room = F.least(F.size("shared") - F.col("i"), F.size("held") - F.col("j"))
     share = F.size(F.array_intersect("shared", "held")) / F.col("size")
     return (front.join(F.broadcast(index), "word").where(room >= F.col("need"))
@@ -88,8 +100,8 @@ def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     ``n_base`` counts the places where the words of a phrase stand in a row,
     ``first_word`` and ``last_word`` are the first and last of their starts, and
-    ``base_labels`` names them.  ``labels`` adds those of notices of which a line
-    holds ``percent`` of the words; ``score`` is the largest share found, 1 for a
+    ``base_labels`` names them.  ``labels`` adds those of notices of which a line,
+    or a short run of words over line breaks, holds ``percent`` of the words; ``score`` is the largest share found, 1 for a
     phrase.  Labels are distinct, sorted and joined by commas.
 
     A null text has no words; a row without an id is matched like any other; the

@@ -16,13 +16,17 @@ def words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
+LONGEST = max(len(words(notice)) for notice in NOTICES.values())
+
+
 def brute(text):
     w = words(text)
     at = [(k, label) for p, label in PHRASES.items() for k in range(len(w)) if w[k:k + len(p.split())] == p.split()]
     labels, share = {x for _, x in at}, 0.0
     for label, notice in NOTICES.items():
-        for line in (text or "").split("\n"):
-            part = len(set(words(notice)) & set(words(line))) / len(set(words(notice)))
+        runs = [w[k:k + 2 * LONGEST] for k in range(0, len(w), (LONGEST + 1) // 2)]
+        for block in [words(line) for line in (text or "").split("\n")] + runs:
+            part = len(set(words(notice)) & set(block)) / len(set(words(notice)))
             if part >= 0.8:
                 labels, share = labels | {label}, max(share, part)
     return (len(w), len(at), min(at)[0] if at else None, max(at)[0] if at else None,
@@ -36,6 +40,18 @@ def test_labels_match_plain_loops(spark):
     assert got == {k: brute(t) for k, t, _ in rows}
 
 
+def test_notices_wrapped_over_lines(spark):
+    rows = []
+    for k, (label, notice) in enumerate(NOTICES.items()):
+        for width in (1, 3, 10):
+            parts = notice.split()
+            wrapped = "\n * ".join(" ".join(parts[i:i + width]) for i in range(0, len(parts), width))
+            rows += [(100 * k + 10 * width + before, "filler " * before + wrapped + "\nmore", label) for before in (0, 5, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    got = {r.doc_id: (r.labels, r.score) for r in scan_licences(docs).collect()}
+    assert got == {k: (label, 1.0) for k, _, label in rows}
+
+
 def test_empty_table_and_no_notices(spark):
     docs = spark.createDataFrame([(1, "mit license")], "doc_id long, text string")
     assert scan_licences(docs.limit(0)).count() == 0
