@@ -30,13 +30,15 @@ def trigram_cells(text: str) -> np.ndarray:
 
 
 def train(labelled: DataFrame, text_column: str, language_column: str, max_rows: int = 4000) -> dict[str, np.ndarray]:
-    """Log-probabilities of trigram cells per language, from ``max_rows`` labelled
-    rows at most, taken by a hash of their text so that a run can be repeated."""
+    """Log-probabilities of trigram cells per language, from all different texts
+    labelled with it or, if there are more, about ``max_rows`` of them, taken by a
+    hash so that a run can be repeated.  So rare languages are learned as well."""
     rows = (labelled.select(F.col(language_column).alias("language"), F.col(text_column).alias("text"))
             .where("language is not null and text is not null").withColumn("mark", F.xxhash64("text", "language")))
-    # Only marks go to one task; copies share a mark and count once.
-    last = rows.select("mark").distinct().orderBy("mark").limit(max_rows).agg(F.max("mark")).first()[0]
-    rows = rows.where(F.col("mark") <= F.lit(last).cast("long")).dropDuplicates(["mark"])
+    # Copies share a mark and count once; marks are spread evenly over all long integers.
+    sizes = rows.select("language", "mark").distinct().groupBy("language").count()
+    rows = rows.join(F.broadcast(sizes), "language").where(
+        (F.col("mark") / 2.0 ** 64 + 0.5) * F.col("count") <= max_rows).dropDuplicates(["mark"])
 
     def count(table: pa.Table) -> pa.Table:
         total = np.zeros(CELLS)

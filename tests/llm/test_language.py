@@ -23,6 +23,14 @@ def test_held_out_accuracy(spark, small_dir):
     assert right > 0.95 and total == held.count()
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [("en", f"{SENTENCES['en']} {k}") for k in range(2000)] + [("el", "η γάτα και ο σκύλος πήγαν στο σπίτι")]
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    model = train(labelled, "text", "lang", max_rows=20)
+    assert list(model) == ["el", "en"]
+    assert identify(labelled, model, F.col("text")).where("language = lang").count() == len(rows)
+
+
 def test_declared_language_and_host_decide_short_texts(spark, model):
     rows = [(s, k, f"{k}.example") for k, s in SENTENCES.items() for _ in range(20)]
     rows += [("xxx", "de", None), ("xxx", None, "fr.example"), (None, "de", "de.example"), ("123 !", "en", None)]
