@@ -20,7 +20,7 @@ from tallyspark.operators import (analytics, approx, clustering, cohorts, enrich
                                   monthly, products, profiles, quality, reports, rfm)
 from tallyspark import schemas
 from tallyspark.operators.versions import current_orders, distinct_lines
-from tallyspark.plans import analyse, dashboard, incremental, ingest, refresh, run_all, stages
+from tallyspark.plans import analyse, dashboard, incremental, ingest, propagate, refresh, run_all, stages
 from tallyspark.sources import csv, shared, tables
 from tallyspark.sources.raw import RetailTables, read_retail
 from tallyspark.session import checkpoint_root, new_work_dir
@@ -594,6 +594,16 @@ def incremental_order_load(spark: SparkSession, data_dir: str, work_dir: str | N
                                      f"{root}/store", max_batches=max_batches)
 
 
+def incremental_derived_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                                every: str = "year") -> DataFrame:
+    """Merge landed rows period by period into stored derived tables; return
+    product performance as stored after the last one."""
+    raw = read_retail(spark, data_dir)
+    kept = propagate.DerivedTables(spark, f"{work_dir or new_work_dir(spark, 'kept')}/derived", raw.shoppers, raw.products)
+    propagate.merge_landed(kept, raw, every)
+    return kept.product_performance()
+
+
 def refresh_derived_tables(spark: SparkSession, data_dir: str,
                            work_dir: str | None = None) -> DataFrame:
     """Build and store the five derived tables; report their row counts."""
