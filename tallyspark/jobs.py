@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.operators import (analytics, approx, clustering, cohorts, enrich, generate,
-                                  monthly, products, profiles, quality, reports, rfm)
+from tallyspark.operators import (analytics, approx, clustering, cohorts, enrich, generate, identity,
+                                  monthly, prediction, products, profiles, quality, reports, restatement,
+                                  rfm, survival)
 from tallyspark import schemas
 from tallyspark.operators.versions import current_orders, distinct_lines
 from tallyspark.plans import analyse, dashboard, incremental, ingest, propagate, refresh, run_all, stages
@@ -29,6 +30,9 @@ from tallyspark.streaming import orders as orders_stream
 # Reporting date used when a job is run without one: the cohort filters and
 # lifetime-value horizon are measured back from it.
 DEFAULT_AS_OF = date(2026, 1, 1)
+# Date up to which models learn when none is given; the orders of the 90 days after it
+# show how good they are.
+LEARNING_DATE = date(2025, 10, 1)
 # Category flagged in the top-products chart when none is given.
 DEFAULT_HIGHLIGHT = "Audio"
 
@@ -427,6 +431,28 @@ def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.orders_without_lines(r.shop_orders, r.order_items)
 
 
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly completed revenue as it was known at every later month start."""
+    r = read_retail(spark, data_dir)
+    return restatement.revenue_restatement(r.shop_orders, r.order_items)
+
+
+def repurchase_curve(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Share of buyers not back by each day after their first order, per channel."""
+    r = read_retail(spark, data_dir)
+    return survival.repurchase_curve(r.shop_orders, r.shoppers, as_of)
+
+
+def unify_shoppers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store which person each shopper record belongs to and the orders by person;
+    return each person's completed orders and spend."""
+    r, root = read_retail(spark, data_dir), work_dir or new_work_dir(spark, "persons")
+    identity.person_of_customer(r.shoppers).write.parquet(f"{root}/persons")
+    persons = spark.read.parquet(f"{root}/persons")
+    identity.orders_by_person(r.shop_orders, persons).write.parquet(f"{root}/orders")
+    return identity.person_totals(r.shoppers, persons, spark.read.parquet(f"{root}/orders"), r.order_items)
+
+
 def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct line re-priced from the catalogue."""
     r = read_retail(spark, data_dir)
@@ -688,6 +714,18 @@ def rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.rfm_kmeans_segments(derived(spark, data_dir).rfm_base)
 
 
+def purchase_likelihood(spark: SparkSession, data_dir: str, as_of: date = LEARNING_DATE) -> DataFrame:
+    """How likely each buyer is to order again within 90 days."""
+    r = read_retail(spark, data_dir)
+    return prediction.purchase_likelihood(r.shop_orders, r.order_items, r.shoppers, as_of)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, as_of: date = LEARNING_DATE) -> DataFrame:
+    """Ten products for each buyer that they have not bought yet."""
+    r = read_retail(spark, data_dir)
+    return prediction.product_recommendations(r.shop_orders, r.order_items, r.products, as_of)
+
+
 # ---- Synthetic data ---------------------------------------------------------------
 
 # Seed used by the generation jobs when none is given.

@@ -4,13 +4,14 @@ WITH cur AS (
         SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) AS rn
         FROM shop_orders)
     WHERE rn = 1),
-lines AS (SELECT DISTINCT * FROM order_items),
+-- Whole cents, so that the sum doesn't depend on the order of the rows.
+lines AS (SELECT order_id, round(line_total * 100)::BIGINT AS cents FROM (SELECT DISTINCT * FROM order_items)),
 shop AS (SELECT DISTINCT * FROM shoppers)
 SELECT c.acquisition_channel,
        count(DISTINCT c.customer_id)::BIGINT AS customers,
        count(DISTINCT o.order_id)::BIGINT AS orders,
-       round_even(sum(l.line_total) * 100, 0) / 100 AS revenue,
-       round_even(sum(l.line_total) / nullif(count(DISTINCT c.customer_id), 0) * 100, 0) / 100
+       sum(l.cents)::DOUBLE / 100 AS revenue,
+       round_even(sum(l.cents)::DOUBLE / 100 / nullif(count(DISTINCT c.customer_id), 0) * 100, 0) / 100
            AS revenue_per_customer
 FROM shop c
 LEFT JOIN cur o ON c.customer_id = o.customer_id AND o.status = 'Completed'

@@ -115,15 +115,21 @@ def duplicate_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def normalized_email() -> F.Column:
+    """``email`` without surrounding spaces and in lower case.
+
+    Each character is lowered by itself, so a capital sigma gives the same
+    letter anywhere in a word and no character turns into two.
+    """
+    return F.array_join(F.transform(F.split(F.trim(F.col("email")), ""),
+                                    lambda c: F.substring(F.lower(c), 1, 1)), "")
+
+
 def normalized_email_duplicates(shoppers: DataFrame) -> DataFrame:
     """Shoppers whose emails match once surrounding spaces and case are
     ignored: one row per normalized email held by two or more customer ids."""
-    # Each character is lowered by itself, so a capital sigma gives the same
-    # letter anywhere in a word and no character turns into two.
-    normalized = F.array_join(F.transform(F.split(F.trim(F.col("email")), ""),
-                                          lambda c: F.substring(F.lower(c), 1, 1)), "")
     return (shoppers.where(F.col("email").isNotNull())
-            .select(normalized.alias("normalized_email"), "customer_id")
+            .select(normalized_email().alias("normalized_email"), "customer_id")
             .groupBy("normalized_email")
             .agg(F.countDistinct("customer_id").alias("customers"),
                  F.min("customer_id").alias("first_customer_id"))
