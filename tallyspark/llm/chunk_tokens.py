@@ -8,20 +8,30 @@ tokenizer's library about a chunk once and looks it up from then on.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import chain, repeat
 
 import numpy as np
 
-MOST_CHUNKS = 200_000
+MOST_CHUNKS = 600_000
+Encoded = tuple[list[str], np.ndarray, np.ndarray]
+
+
+def flat(chunks: list[str], found: Iterable[list[int]]) -> Encoded:
+    """One list of ids per chunk, as ``ChunkTokens`` takes them."""
+    found = list(found)
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    return chunks, np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
 
 
 class ChunkTokens:
-    """``encode(chunks)`` gives a list of ids for each of a list of chunks.
+    """``encode(chunks)`` gives the chunks in any order, all their ids in that
+    order, and how many ids each has.
 
-    At most ``MOST_CHUNKS`` chunks are remembered between calls; beyond them all
+    About ``MOST_CHUNKS`` chunks are remembered between calls; beyond them all
     are forgotten and learned again, which changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
+    def __init__(self, encode: Callable[[list[str]], Encoded]):
         self.encode = encode
         self.forget()
 
@@ -30,26 +40,26 @@ class ChunkTokens:
         self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def learn(self, chunks: list[str]) -> None:
-        found = list(self.encode(chunks))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        chunks, ids, sizes = self.encode(chunks)
         self.number.update(zip(chunks, range(len(self.number), len(self.number) + len(chunks))))
-        self.ids = np.concatenate([self.ids, *(np.array(ids, np.int32) for ids in found)])
+        self.ids = np.concatenate([self.ids, ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
     def __call__(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, given as lists of chunks, and each text's end among them."""
         if len(self.number) > MOST_CHUNKS:
             self.forget()
-        new = set().union(*texts).difference(self.number)
-        if new:
-            self.learn(sorted(new))
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        look = self.number.__getitem__
-        chunk = np.fromiter((n for text in texts for n in map(look, text)), np.int64, sizes.sum())
+        chunks = list(chain.from_iterable(texts))
+        chunk = np.fromiter(map(self.number.get, chunks, repeat(-1)), np.int64, len(chunks))
+        new = np.flatnonzero(chunk < 0)
+        if len(new):
+            missing = [chunks[k] for k in new.tolist()]
+            self.learn(list(set(missing)))
+            chunk[new] = np.fromiter(map(self.number.__getitem__, missing), np.int64, len(new))
         first, size = self.ends[chunk], self.ends[chunk + 1] - self.ends[chunk]
         stops = np.concatenate([[0], np.cumsum(size)])
         at = np.repeat(first - stops[:-1], size) + np.arange(stops[-1])
-        return self.ids[at], stops[np.cumsum(sizes)]
+        return self.ids[at], stops[np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))]
 
 
 def slices(texts: list[str | None], most_characters: int = 1_000_000) -> Iterable[slice]:

@@ -7,20 +7,29 @@ table lookup per control byte instead of a loop over tokens.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache, partial
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyspark.llm.chunk_tokens import ChunkTokens, slices
+from tallyspark.llm.bpe import Tokenizer as WordRules
+from tallyspark.llm.chunk_tokens import ChunkTokens, Encoded, flat, slices
 from tallyspark.llm.memory import return_free_memory
 from tallyspark.session import new_work_dir
 
 SEGMENT_TOKENS = 1 << 20
+normal = WordRules.normal
 SEGMENTS = "part int, before long, n_tokens long, doc_ids array<long>, sizes array<long>, control binary, data binary"
 # For each control byte, which of the four bytes of each of its four ranks are stored.
 STORED = np.arange(4) <= (np.arange(256)[:, None, None] >> np.array([0, 2, 4, 6])[:, None] & 3)
@@ -42,12 +51,36 @@ def unpack_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     return ranks.reshape(-1).view("<u4")[:n]
 
 
-def word_tokens(vocabulary_file: str) -> ChunkTokens:
-    """A vocabulary that drops white space, through the tokenizers library."""
+@lru_cache(maxsize=1)
+def word_tokens(definition: str) -> ChunkTokens:
+    """A vocabulary that drops white space, through the tokenizers library.
+
+    Chunks that are new are cut into words by the vocabulary's own pattern, as
+    their words are often known; the library's model encodes the words that aren't.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
-    from tokenizers import Tokenizer
-    library = Tokenizer.from_str(vocabulary_file)
-    return ChunkTokens(lambda chunks: (e.ids for e in library.encode_batch_fast(chunks, add_special_tokens=False)))
+    library = Tokenizer.from_str(definition)
+    pattern = json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+    cut = regex.compile(pattern).findall
+    # Special tokens, and characters that the two Unicode tables may class differently.
+    special = [re.escape(t.content) for t in library.get_added_tokens_decoder().values()]
+    odd = re.compile("|".join([*special, "[\u3000-\U0010ffff]"])).search
+    single = Tokenizer(library.model)
+    single.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def alone(encoder: Tokenizer, texts: list[str]) -> Encoded:
+        return flat(texts, (e.ids for e in encoder.encode_batch_fast(texts, add_special_tokens=False)))
+
+    known = ChunkTokens(partial(alone, single))
+
+    def encode(chunks: list[str]) -> Encoded:
+        whole = list(filter(odd, chunks))
+        plain = list(filterfalse(odd, chunks))
+        ids, ends = known([cut(normal(c)) for c in plain])
+        rest, more, sizes = alone(library, whole)
+        return plain + rest, np.concatenate([ids, more]), np.concatenate([np.diff(ends, prepend=0), sizes])
+
+    return ChunkTokens(encode)
 
 
 def words(text: str | None) -> list[str]:
@@ -55,11 +88,16 @@ def words(text: str | None) -> list[str]:
     return (text or "").replace("\n", " ").replace("\t", " ").split(" ")
 
 
-def encoded(docs: DataFrame, vocabulary_file: str, end_id: int | None) -> DataFrame:
-    """(doc_id, row, ids) with the ids as little-endian unsigned 32-bit integers."""
-    with open(vocabulary_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([] if end_id is None else [end_id], "<u4")
+def id_type(definition: str, end_id: int | None) -> str:
+    """The smaller of two integer types that holds all ids."""
+    most = max([end_id or 0, *Tokenizer.from_str(definition).get_vocab().values()])
+    return "<u2" if most < 1 << 16 else "<u4"
+
+
+def encoded(docs: DataFrame, definition: str, end_id: int | None, kind: str) -> DataFrame:
+    """(doc_id, row, ids) with the ids as an array of ``kind``."""
+    definition = docs.sparkSession.sparkContext.broadcast(definition)
+    end = np.array([] if end_id is None else [end_id], kind)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_tokens(definition.value)
@@ -67,7 +105,7 @@ def encoded(docs: DataFrame, vocabulary_file: str, end_id: int | None) -> DataFr
             texts = batch["text"].to_pylist()
             for part in slices(texts):
                 ids, ends = tokens([words(text) for text in texts[part]])
-                made = [np.concatenate([x, end]).astype("<u4").tobytes() for x in np.split(ids, ends[:-1])]
+                made = [np.concatenate([x, end]).astype(kind).tobytes() for x in np.split(ids, ends[:-1])]
                 rows = batch.slice(part.start, part.stop - part.start)
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["row"], pa.array(made, pa.binary())],
                                                  ["doc_id", "row", "ids"])
@@ -76,13 +114,13 @@ def encoded(docs: DataFrame, vocabulary_file: str, end_id: int | None) -> DataFr
     return docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(encode, "doc_id long, row long, ids binary")
 
 
-def id_counts(tokens: DataFrame) -> DataFrame:
+def id_counts(tokens: DataFrame, kind: str) -> DataFrame:
     """How often each id occurs in ``tokens(ids)``, summed up in each task first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
                 found[:len(total)] += total
                 total = found
         used = np.flatnonzero(total)
@@ -105,9 +143,12 @@ def write_token_files(spark: SparkSession, docs: DataFrame, path: str, vocabular
     other columns are dropped.
     """
     work = new_work_dir(spark, "token-ids")
-    encoded(docs.select("doc_id", "text"), vocabulary_file, end_id).write.parquet(work)
+    with open(vocabulary_file, encoding="utf-8") as file:
+        definition = file.read()
+    kind = id_type(definition, end_id)
+    encoded(docs.select("doc_id", "text"), definition, end_id, kind).write.parquet(work)
     tokens = spark.read.parquet(work)
-    by_rank = [r.id for r in id_counts(tokens).orderBy(F.desc("n"), "id").collect()]
+    by_rank = [r.id for r in id_counts(tokens, kind).orderBy(F.desc("n"), "id").collect()]
     spark.createDataFrame([(by_rank,)], "ids array<long>").coalesce(1).write.parquet(f"{path}/ranks")
     rank_of = np.zeros(max(by_rank, default=0) + 1, np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank))
@@ -126,7 +167,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, path: str, vocabular
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
                 doc_ids.append(doc_id)
-                texts.append(np.frombuffer(ids.as_py(), "<u4"))
+                texts.append(np.frombuffer(ids.as_py(), kind))
                 held += len(texts[-1])
                 if held >= SEGMENT_TOKENS:
                     yield segment(part, before, doc_ids, texts)
