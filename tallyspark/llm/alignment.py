@@ -21,13 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyspark.llm.blocks import pack, unpack
 from tallyspark.llm.bpe import byte_letters
-from tallyspark.llm.chunk_tokens import ChunkTokens, slices
+from tallyspark.llm.chunk_tokens import ChunkTokens, flat, slices
 from tallyspark.llm.memory import return_free_memory
 from tallyspark.session import new_work_dir
 
 PIECE = 1 << 16
-BLOCK_CHARACTERS = 2_000_000
+BLOCK_CHARACTERS = 1_000_000
 PAIR_BASE = 1 << 32
 MADE = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -43,8 +44,8 @@ def byte_level(definition: str) -> tuple[ChunkTokens, list[bytes]]:
     value = {letter: byte for byte, letter in enumerate(byte_letters())}
     strings = {i: token for token, i in library.get_vocab().items()}
     made = [bytes(value[c] for c in strings.get(i, "") if c in value) for i in range(max(strings) + 1)]
-    return ChunkTokens(lambda chunks: (e.ids for e in library.encode_batch_fast(
-        [" " + c for c in chunks], add_special_tokens=False))), made
+    return ChunkTokens(lambda chunks: flat(chunks, (e.ids for e in library.encode_batch_fast(
+        [" " + c for c in chunks], add_special_tokens=False)))), made
 
 
 def sentence_pieces(model: bytes) -> tuple[ChunkTokens, list[bytes]]:
@@ -53,7 +54,7 @@ def sentence_pieces(model: bytes) -> tuple[ChunkTokens, list[bytes]]:
     library = SentencePieceProcessor(model_proto=model)
     made = [bytes([int(library.id_to_piece(i)[3:5], 16)]) if library.is_byte(i)
             else library.id_to_piece(i).replace("▁", " ").encode() for i in range(library.get_piece_size())]
-    return ChunkTokens(lambda chunks: library.encode(chunks, num_threads=1)), made
+    return ChunkTokens(lambda chunks: flat(chunks, library.encode(chunks, num_threads=1))), made
 
 
 def diagonal(a: np.ndarray, b: np.ndarray, d: int) -> tuple[int, int]:
@@ -115,6 +116,10 @@ def group_texts(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.nda
         None, pa.py_buffer(np.concatenate([[0], stops]).astype(np.int64)), pa.py_buffer(letters[used])])
 
 
+def packed(ids: np.ndarray) -> bytes:
+    return pack(ids) if len(ids) else bytes(8)
+
+
 @dataclass(frozen=True)
 class Vocabularies:
     """Both tokenizers' files, and the number of bytes of each id."""
@@ -184,7 +189,7 @@ def encoded_blocks(docs: DataFrame, vocabularies) -> DataFrame:
                 rows = batch.select(["doc_id"]).slice(part.start, part.stop - part.start)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([number]), pa.array([rows["doc_id"].to_pylist()], pa.list_(pa.int64())), pa.array([n_a], pa.list_(pa.int64())),
-                    pa.array([n_b], pa.list_(pa.int64())), pa.array([a.astype("<u4").tobytes()]), pa.array([b.astype("<u4").tobytes()]),
+                    pa.array([n_b], pa.list_(pa.int64())), pa.array([packed(a)]), pa.array([packed(b)]),
                     pa.ListArray.from_arrays([0, len(pairs)], pa.StructArray.from_arrays(
                         [pa.array(pairs), pa.array(np.bincount(used, minlength=len(pairs)))], ["pair", "docs"]))],
                     ["block", "doc_ids", "n_a", "n_b", "a", "b", "pairs"])
@@ -231,7 +236,7 @@ def align_tokenizers(spark: SparkSession, docs: DataFrame, byte_level_file: str,
 
 def describe(vocabularies: Vocabularies, block: dict, answers: pa.Table) -> pa.RecordBatch:
     """The result rows of one block, given the corpus-wide count of each of its pairs."""
-    a, b = (np.frombuffer(block[side], "<u4").astype(np.int64) for side in ("a", "b"))
+    a, b = (unpack(block[side], np.int32) for side in ("a", "b"))
     n_a, n_b = (np.array(block[name], np.int64) for name in ("n_a", "n_b"))
     over_a, over_b, ends_a, ends_b = vocabularies.links(a, b)
     stops = np.cumsum(n_a)
