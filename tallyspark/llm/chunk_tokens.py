@@ -27,12 +27,12 @@ class ChunkTokens:
     """``encode(chunks)`` gives the chunks in any order, all their ids in that
     order, and how many ids each has.
 
-    About ``MOST_CHUNKS`` chunks are remembered between calls; beyond them all
+    About ``most_chunks`` chunks are remembered between calls; beyond them all
     are forgotten and learned again, which changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Encoded]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], Encoded], most_chunks: int = MOST_CHUNKS):
+        self.encode, self.most_chunks = encode, most_chunks
         self.forget()
 
     def forget(self) -> None:
@@ -47,7 +47,7 @@ class ChunkTokens:
 
     def __call__(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, given as lists of chunks, and each text's end among them."""
-        if len(self.number) > MOST_CHUNKS:
+        if len(self.number) > self.most_chunks:
             self.forget()
         chunks = list(chain.from_iterable(texts))
         chunk = np.fromiter(map(self.number.get, chunks, repeat(-1)), np.int64, len(chunks))

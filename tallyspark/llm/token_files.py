@@ -29,6 +29,8 @@ from tallyspark.llm.memory import return_free_memory
 from tallyspark.session import new_work_dir
 
 SEGMENT_TOKENS = 1 << 20
+WIDE = "[\u3000-\U0010ffff]"
+wide = re.compile(WIDE).search
 normal = WordRules.normal
 SEGMENTS = "part int, before long, n_tokens long, doc_ids array<long>, sizes array<long>, control binary, data binary"
 # For each control byte, which of the four bytes of each of its four ranks are stored.
@@ -51,41 +53,58 @@ def unpack_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     return ranks.reshape(-1).view("<u4")[:n]
 
 
-@lru_cache(maxsize=1)
-def word_tokens(definition: str) -> ChunkTokens:
-    """A vocabulary that drops white space, through the tokenizers library.
+class WordTokens(ChunkTokens):
+    """A vocabulary that drops white space and letter case, through the tokenizers library.
 
     Chunks that are new are cut into words by the vocabulary's own pattern, as
     their words are often known; the library's model encodes the words that aren't.
+    Chunks with a special token, and those with characters that the two Unicode
+    tables may class differently, go through the whole library.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
-    library = Tokenizer.from_str(definition)
-    pattern = json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-    cut = regex.compile(pattern).findall
-    # Special tokens, and characters that the two Unicode tables may class differently.
-    special = [re.escape(t.content) for t in library.get_added_tokens_decoder().values()]
-    odd = re.compile("|".join([*special, "[\u3000-\U0010ffff]"])).search
-    single = Tokenizer(library.model)
-    single.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
 
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
+        super().__init__(self.encode_new, most_chunks=1_000_000)
+        self.library = Tokenizer.from_str(definition)
+        pattern = json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.cut = regex.compile(pattern).findall
+        self.special = [t.content.lower() for t in self.library.get_added_tokens_decoder().values()]
+        self.odd = re.compile("|".join([*map(re.escape, self.special), WIDE]), re.IGNORECASE).search
+        single = Tokenizer(self.library.model)
+        single.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.words = ChunkTokens(partial(self.alone, single))
+
+    def chunks(self, text: str | None) -> list[str]:
+        """A text cut at ordinary white space; anything rarer is left to the library.
+
+        Letters are lowered, but for chunks that would then look like a special token.
+        """
+        plain = normal(text or "")
+        if any(token in plain for token in self.special):
+            return [c if self.odd(c) else normal(c) for c in cut_at_space(text)]
+        return cut_at_space(plain)
+
+    @staticmethod
     def alone(encoder: Tokenizer, texts: list[str]) -> Encoded:
         return flat(texts, (e.ids for e in encoder.encode_batch_fast(texts, add_special_tokens=False)))
 
-    known = ChunkTokens(partial(alone, single))
-
-    def encode(chunks: list[str]) -> Encoded:
+    def encode_new(self, chunks: list[str]) -> Encoded:
+        together = "".join(chunks).lower()
+        odd = self.odd if any(token in together for token in self.special) else wide
         whole = list(filter(odd, chunks))
-        plain = list(filterfalse(odd, chunks))
-        ids, ends = known([cut(normal(c)) for c in plain])
-        rest, more, sizes = alone(library, whole)
+        plain = list(filterfalse(set(whole).__contains__, chunks))
+        ids, ends = self.words(list(map(self.cut, plain)))
+        rest, more, sizes = self.alone(self.library, whole)
         return plain + rest, np.concatenate([ids, more]), np.concatenate([np.diff(ends, prepend=0), sizes])
 
-    return ChunkTokens(encode)
+
+@lru_cache(maxsize=1)
+def word_tokens(definition: str) -> WordTokens:
+    return WordTokens(definition)
 
 
-def words(text: str | None) -> list[str]:
-    """A text cut at ordinary white space; anything rarer is left to the library."""
-    return (text or "").replace("\n", " ").replace("\t", " ").split(" ")
+def cut_at_space(text: str) -> list[str]:
+    return text.replace("\n", " ").replace("\t", " ").split(" ")
 
 
 def id_type(definition: str, end_id: int | None) -> str:
@@ -104,7 +123,7 @@ def encoded(docs: DataFrame, definition: str, end_id: int | None, kind: str) ->
         for batch in batches:
             texts = batch["text"].to_pylist()
             for part in slices(texts):
-                ids, ends = tokens([words(text) for text in texts[part]])
+                ids, ends = tokens(list(map(tokens.chunks, texts[part])))
                 made = [np.concatenate([x, end]).astype(kind).tobytes() for x in np.split(ids, ends[:-1])]
                 rows = batch.slice(part.start, part.stop - part.start)
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["row"], pa.array(made, pa.binary())],

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tallyspark.llm import token_files
 from tallyspark.llm.token_files import (pack_ranks, read_token_files, token_file_digests, unpack_ranks, word_tokens,
-                                        words, write_token_files)
+                                        write_token_files)
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 LIBRARY = Tokenizer.from_file(FILE)
@@ -32,10 +32,10 @@ def test_ranks_survive(ranks):
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(["the", "Tion", "'s", "'LL", " ", "  ", "\n", "\t", "\r\n", "é", "é", "́", "Σ", "İ", "12", "!!",
-                                 "<|endoftext|>", "<|start", "\x1c", "\x85", "\xa0", "日本", "🙂", "\0"])
+                                 "<|endoftext|>", "<|EndOfText|>", "<|start", "\x1c", "\x85", "\xa0", "日本", "🙂", "\0"])
                 | st.text(max_size=5), max_size=20).map("".join))
 def test_chunks_give_the_same_ids_as_whole_texts(text):
-    ids, ends = TOKENS([words(text), words("two words")])
+    ids, ends = TOKENS([TOKENS.chunks(text), TOKENS.chunks("two words")])
     assert ids[:ends[0]].tolist() == library_ids(text)
 
 
