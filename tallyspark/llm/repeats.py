@@ -24,8 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyspark.llm import blocks as B
-from tallyspark.llm.fingerprints import (DIFFERENCE_SETS, INVERSE, mix, powers, prefix_sums,
-                                         window_fingerprints, within)
+from tallyspark.llm.fingerprints import DIFFERENCE_SETS, run_fingerprints, window_fingerprints, within
 from tallyspark.session import checkpoint_root
 
 STRETCH = 32
@@ -57,12 +56,11 @@ class Search:
 
     def anchors(self, values: np.ndarray, ends: np.ndarray):
         period, short = self.period, self.length - self.period + 1
-        prints = window_fingerprints(values, short)
         residues = np.zeros(period, bool)
         residues[list(DIFFERENCE_SETS.get(period, (0,)))] = True
-        at = np.flatnonzero(np.resize(residues, len(prints)) & within(ends, len(values), short)[:len(prints)])
+        chosen = np.resize(residues, len(values)) & within(ends, len(values), short)
         low = np.uint64(64 - self.anchor_bits)
-        return at, prints[at] >> low << low
+        return np.flatnonzero(chosen), window_fingerprints(values, short, chosen) >> low << low
 
     def suspects(self, values: np.ndarray, ends: np.ndarray, repeated: np.ndarray):
         """Starts of long windows that hold a repeated anchor, and their fingerprints."""
@@ -71,34 +69,41 @@ class Search:
         hits = np.zeros(len(values) + self.period + 1, np.int32)
         hits[at[is_in(prints, kinds[(repeated > 0) | (counts > 1)])] + 1] = 1
         np.cumsum(hits, out=hits)
-        room = within(ends, len(values), self.length)
-        starts = np.flatnonzero((hits[self.period:-1] > hits[:-self.period - 1]) & room)
-        return starts, window_fingerprints(values, self.length)[starts]
+        chosen = (hits[self.period:-1] > hits[:-self.period - 1]) & within(ends, len(values), self.length)
+        del hits
+        return np.flatnonzero(chosen).astype(np.int32), window_fingerprints(values, self.length, chosen)
 
-    def stretches(self, values: np.ndarray, starts: np.ndarray, prints: np.ndarray):
+    def stretches(self, starts: np.ndarray, prints: np.ndarray):
         """Runs of consecutive suspects between two content-defined cuts: the
-        first and last suspect of each, and the fingerprint of all their text."""
+        first suspect of each and of the next, and the fingerprint of all their windows."""
         cuts = np.flatnonzero(prints < np.uint64(2 ** 64 // STRETCH))
         first, last = cuts[:-1], cuts[1:]
         whole = starts[last] - starts[first] == last - first
         first, last = first[whole], last[whole]
-        sums, begin, end = prefix_sums(values), starts[first], starts[last] + self.length - 1
-        text = (sums[end] - sums[begin]) * powers(INVERSE, len(values) + 1)[begin]
-        return first, last, mix(text + (end - begin).astype(np.uint64))
+        return first, last, run_fingerprints(prints, first, last)
 
     def again(self, starts, prints, ends, earlier) -> np.ndarray:
         """Which prints also occur earlier, in this block or (``earlier``) in others."""
-        _, first, kind = np.unique(prints, return_index=True, return_inverse=True)
+        order = np.argsort(prints, kind="stable")
+        new = np.ones(len(order), bool)
+        ranked = prints[order]
+        np.not_equal(ranked[1:], ranked[:-1], out=new[1:])
+        del ranked
+        kind = np.cumsum(new, dtype=np.int32)
+        kind -= 1
         if self.within_document:
-            here = first[kind] != np.arange(len(starts))
+            found = ~new
         else:
-            text = np.searchsorted(ends, starts, side="right")
-            here = text[first[kind]] != text
-        return here | (earlier[kind] > 0)
-
-    def known(self, values, ends, starts, prints, stretches) -> np.ndarray:
+            text = np.searchsorted(ends, starts, side="right").astype(np.int32)[order]
+            found = text != text[new][kind]
+        found |= earlier[kind] > 0
+        out = np.empty(len(order), bool)
+        out[order] = found
+        return out
+
+    def known(self, ends, starts, prints, stretches) -> np.ndarray:
         """Which suspects lie in a stretch that also occurs earlier."""
-        first, last, text = self.stretches(values, starts, prints)
+        first, last, text = self.stretches(starts, prints)
         again = self.again(starts[first], text, ends, stretches)
         steps = np.zeros(len(starts) + 1, np.int8)
         steps[first[again]] += 1
@@ -108,7 +113,7 @@ class Search:
     def covered(self, values, ends, repeated, stretches, windows) -> np.ndarray:
         """Whether each unit lies in a window that also starts earlier."""
         starts, prints = self.suspects(values, ends, repeated)
-        again = self.known(values, ends, starts, prints, stretches)
+        again = self.known(ends, starts, prints, stretches)
         left = ~again
         again[left] = self.again(starts[left], prints[left], ends, windows)
         steps = np.zeros(len(values) + 1, np.int32)
@@ -135,13 +140,13 @@ def mark_repeats(blocks: B.Blocks, search: Search,
     def send_stretches(block: int, texts: B.Texts, repeated: np.ndarray) -> pa.RecordBatch:
         values, ends = search.units(texts)
         starts, prints = search.suspects(values, ends, repeated)
-        first, _, text = search.stretches(values, starts, prints)
+        first, _, text = search.stretches(starts, prints)
         return ordered(block, texts, ends, starts[first], text, stretch_ranges)
 
     def send_windows(block: int, texts: B.Texts, repeated, stretches) -> pa.RecordBatch:
         values, ends = search.units(texts)
         starts, prints = search.suspects(values, ends, repeated)
-        left = ~search.known(values, ends, starts, prints, stretches)
+        left = ~search.known(ends, starts, prints, stretches)
         return ordered(block, texts, ends, starts[left], prints[left], window_ranges)
 
     def finish(block: int, texts: B.Texts, repeated, stretches, windows) -> pa.Table:

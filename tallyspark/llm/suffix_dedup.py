@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.llm.blocks import Texts, write_blocks
-from tallyspark.llm.fingerprints import BYTE_VALUES
 from tallyspark.llm.repeats import Search, mark_repeats
 
 MADE = ("kept", "n_bytes", "spans")
 
 
 def _bytes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    return BYTE_VALUES[texts.data], texts.ends
+    return texts.data, texts.ends
 
 
 def whole_characters(data: np.ndarray, covered: np.ndarray) -> np.ndarray:
@@ -64,13 +63,14 @@ def remove_repeated_strings(spark: SparkSession, docs: DataFrame, id_column: str
         starts = np.flatnonzero(after & (~before | edge))
         stops = np.flatnonzero(before & (~after | edge))
         text = np.searchsorted(texts.ends, starts, side="right")
-        left = np.concatenate([[0], np.cumsum(~covered)])
+        left = np.zeros(len(covered) + 1, np.int32)
+        np.cumsum(~covered, dtype=np.int32, out=left[1:])
         spans = pa.ListArray.from_arrays(
             pa.array(np.searchsorted(text, np.arange(len(begins) + 1)), pa.int32()),
             pa.StructArray.from_arrays([pa.array(starts - begins[text]), pa.array(stops - begins[text])],
                                        ["start", "end"]))
         kept = pa.Array.from_buffers(pa.binary(), len(begins), [
-            None, pa.py_buffer(left[np.concatenate([[0], texts.ends])].astype(np.int32)),
+            None, pa.py_buffer(left[np.concatenate([[0], texts.ends])]),
             pa.py_buffer(texts.data[~covered])])
         table = texts.rows.drop_columns([text_column])
         for name, column in (("n_bytes", pa.array(texts.ends - begins)), ("kept", kept), ("spans", spans)):
