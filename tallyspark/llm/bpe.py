@@ -7,8 +7,10 @@ import os
 import re
 import unicodedata
 from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import repeat
+from heapq import heapify, heappop, heappush
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from tallyspark.llm.memory import return_free_memory
 
 WORD_END = "</w>"
-CACHED_CHUNKS = 200_000
+CACHED_CHUNKS, KEPT_CHUNKS = 200_000, 30_000
+LONG_WORD = 500
 ODD_SPACE = re.compile("[\x1c-\x1f]")
 NO_RANK = 1 << 30
 PER_CALL = 200
@@ -37,12 +40,16 @@ class Chunks(dict):
 
     def __init__(self, words, merge):
         self.words_of, self.merge = words, merge
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
         self.tokens, self.ends = array("i"), array("q", [0])
 
+    def shorten(self, size: int) -> None:
+        """Keep the chunks met first, which are mostly the frequent ones."""
+        if len(self) > size:
+            first = dict(islice(self.items(), size))
+            self.clear()
+            self.update(first)
+            self.tokens, self.ends = self.tokens[:self.ends[size]], self.ends[:size + 1]
+
     def __missing__(self, chunk: str) -> int:
         words = self.words_of(chunk)
         if words == [chunk]:
@@ -85,6 +92,8 @@ class Tokenizer:
             return [self.special[word]]
         data = word.encode()
         parts = [self.inner[b] for b in data[:-1]] + [self.last[data[-1]]]
+        if len(parts) > LONG_WORD:
+            return self.merge_long(parts)
         look = self.ranks.get
         ranks = list(map(look, zip(parts, parts[1:]), repeat(NO_RANK)))
         while ranks and (low := min(ranks)) < NO_RANK:
@@ -101,6 +110,26 @@ class Tokenizer:
                 at = ranks.index(low)
         return parts
 
+    def merge_long(self, parts: list[int | None]) -> list[int]:
+        """The same merges in the same order, from a heap of boundaries: a scan for
+        each would take time with the square of a word's length."""
+        before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
+        look = self.ranks.get
+        heap = [(rank, at) for at, pair in enumerate(zip(parts, parts[1:])) if (rank := look(pair)) is not None]
+        heapify(heap)
+        while heap:
+            rank, at = heappop(heap)
+            other = after[at]
+            if other == len(parts) or look((parts[at], parts[other])) != rank:
+                continue  # one of its parts has changed since
+            parts[at], parts[other], after[at] = self.made[rank], None, after[other]
+            if after[at] < len(parts):
+                before[after[at]] = at
+            for k in (before[at], at):
+                if k >= 0 and after[k] < len(parts) and (rank := look((parts[k], parts[after[k]]))) is not None:
+                    heappush(heap, (rank, k))
+        return [part for part in parts if part is not None]
+
     def split(self, text: str) -> list[str]:
         """The chunks of a text; no word reaches over white space.
 
@@ -124,7 +153,7 @@ class Tokenizer:
     def encode_all(self, texts: list[str | None]) -> pa.Array:
         """A list of ids per text."""
         if len(self.chunks) > CACHED_CHUNKS:
-            self.chunks.forget()
+            self.chunks.shorten(KEPT_CHUNKS)
         numbers, sizes = [np.empty(0, np.int64)], []
         for text in texts:
             found = self.split(text or "")
@@ -153,6 +182,18 @@ def decoded(tokenizer: Tokenizer, ids: pa.Array) -> pa.Array:
                      for x in ids], pa.string())
 
 
+def in_parts(tokenizer: Tokenizer, columns: Iterator[pa.Array], kind: pa.DataType,
+             made: Callable[[list[str | None]], pa.Array]) -> Iterator[pa.Array]:
+    """``made`` for a few texts at a time; the worker then keeps a small memory of words."""
+    for column in columns:
+        parts = [made(column.slice(k, PER_CALL).to_pylist()) for k in range(0, len(column), PER_CALL)]
+        yield pa.concat_arrays(parts) if parts else pa.array([], kind)
+        del parts
+        return_free_memory()
+    tokenizer.chunks.shorten(KEPT_CHUNKS)
+    return_free_memory()
+
+
 class Codec:
     """Column functions for one vocabulary file, which the tasks get by broadcast."""
 
@@ -164,12 +205,9 @@ class Codec:
         """The ids of a text as array<int>; a null text has none."""
         definition = self.definition
 
-        def ids(column: pa.Array) -> pa.Array:
+        def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = _tokenizer(definition.value)
-            parts = [tokenizer.encode_all(column.slice(k, PER_CALL).to_pylist())
-                     for k in range(0, len(column), PER_CALL)]
-            return_free_memory()
-            return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            return in_parts(tokenizer, columns, pa.list_(pa.int32()), tokenizer.encode_all)
 
         return F.arrow_udf(ids, "array<int>")(text)
 
@@ -177,14 +215,14 @@ class Codec:
         """A text's ids and what they decode to, as one struct (ids, decoded)."""
         definition = self.definition
 
-        def both(column: pa.Array) -> pa.Array:
-            tokenizer, parts = _tokenizer(definition.value), []
-            for k in range(0, len(column), PER_CALL):
-                ids = tokenizer.encode_all(column.slice(k, PER_CALL).to_pylist())
-                parts.append(pa.StructArray.from_arrays([ids, decoded(tokenizer, ids)], ["ids", "decoded"]))
-            return_free_memory()
-            return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(
-                [("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))
+        def both(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokenizer = _tokenizer(definition.value)
+
+            def coded(texts: list[str | None]) -> pa.Array:
+                ids = tokenizer.encode_all(texts)
+                return pa.StructArray.from_arrays([ids, decoded(tokenizer, ids)], ["ids", "decoded"])
+
+            return in_parts(tokenizer, columns, pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())]), coded)
 
         return F.arrow_udf(both, "ids array<int>, decoded string")(text)
 

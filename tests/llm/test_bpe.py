@@ -1,6 +1,7 @@
 """Ids and decoded text against the tokenizers library."""
 
 import os
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,6 +30,18 @@ def test_same_as_library(text):
 
 def test_long_words():
     same("ab" * 5000 + " " + "!" * 3000 + " " + "thequickbrown" * 400)
+    draw = random.Random(3)
+    same("".join(draw.choice("etaoinshrdlu") for _ in range(1_000_000)))
+
+
+def test_forgotten_words_are_learned_again():
+    ours = Tokenizer(open(FILE, encoding="utf-8").read())
+    text = "the cat can't see the other cats' tails"
+    expected = ours.encode_all([text, "new words"]).to_pylist()
+    for size in (7, 3, 0):
+        ours.chunks.shorten(size)
+        assert len(ours.chunks) == size
+        assert ours.encode_all([text, "new words"]).to_pylist() == expected
 
 
 def test_columns(spark):
