@@ -1,5 +1,7 @@
 """Rendered pages, written out by hand."""
 
+import time
+
 import pytest
 
 from tallyspark.llm.html_text import page_text, visible_text
@@ -21,6 +23,10 @@ PAGES = [
     ("<ol><li>a<ol><li>b</li></ol></li><li>c</li></ol>", "1. a\n   1. b\n2. c"),
     ("<table><tr><td><table><tr><td>a</td></tr></table></td><td>b</td></tr><tr><td>c</td><td>d</td></tr></table>",
      "a  b\nc  d"),
+    ("<table><tr><th colspan=2>Both<th>N<tr><td>a<td>long cell<td>5<tr><td>b<td colspan='2'>c</table>",
+     "Both          N\na  long cell  5\nb  c"),
+    ("<ul><li><p>a</p><p>b</p><li><pre>c\nd</pre><li></ul>e", "- a\n  b\n- c\n  d\n- \n\ne"),
+    ("<div>" * 10_000 + "<div hidden>secret</div>shown", "shown"),
     ("<div hidden>" + "<div>" * 300 + "a" + "</div>" * 300 + "b</div>c", "c"),
 ]
 
@@ -30,6 +36,13 @@ def test_pages(page, text):
     assert page_text(page) == text
 
 
+@pytest.mark.parametrize("part", ["<!", "<?", "<a ", "</i>", "<ul><li>x", "<span>", "<p>", "<br>"])
+def test_time_grows_with_length(part):
+    start = time.process_time()
+    page_text("<b><i>" + part * (600_000 // len(part)))
+    assert time.process_time() - start < 20
+
+
 def test_deep_nesting_and_long_pages():
     assert page_text("<div>" * 50_000 + "x") == "x"
     assert page_text("<b>" * 9 + "word " * 100_000).count("word") == 100_000
