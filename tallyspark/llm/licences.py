@@ -20,6 +20,10 @@ NOTICES = {
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License",
 }
 
+# Words that tell a licence from others with a similar notice; a match holds all of them.
+TELLING = {"apache": "apache", "bsd": "redistribution binary", "cc-by-nc": "cc nc", "gpl": "gnu public", "mit": "mit",
+           "mpl": "mozilla"}
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -47,8 +51,9 @@ def phrase_places(words: Column, phrase: str) -> tuple[Column, Column, Column]:
 
 
 def notice_matches(docs: DataFrame, id_column: str, text_column: str, notices: Mapping[str, str],
-                   percent: int) -> DataFrame:
-    """(id, label, share) for every block holding ``percent`` of a notice's distinct words.
+                   telling: Mapping[str, str], percent: int) -> DataFrame:
+    """(id, label, share) for every block holding ``percent`` of a notice's distinct words,
+    and all of its telling ones.
 
     Blocks are lines and, for notices that go on over line breaks, overlapping runs
     of words twice as long as the longest notice.  A join of word sets: words of the
@@ -58,9 +63,9 @@ def notice_matches(docs: DataFrame, id_column: str, text_column: str, notices: M
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    stated = F.create_map(*[F.lit(x) for pair in notices.items() for x in pair]).cast("map<string,string>")
+    as_map = lambda pairs: F.create_map(*[F.lit(x) for pair in pairs.items() for x in pair]).cast("map<string,string>")
     in_order = lambda text: F.split(F.trim(spaced_words(text)), " ")
-    sets = spark.range(1).select(F.explode(stated).alias("label", "text")).select(
+    sets = spark.range(1).select(F.explode(as_map(notices)).alias("label", "text")).select(
         "label", F.array_distinct(in_order(F.col("text"))).alias("words"), F.size(in_order(F.col("text"))).alias("length"))
     need = F.ceil(F.size("words") * percent / 100).cast("int")
     known, least, longest, each = sets.select(
@@ -80,28 +85,30 @@ def notice_matches(docs: DataFrame, id_column: str, text_column: str, notices: M
         F.size("held") >= (least or 1)).checkpoint()
     counts = held.select(F.explode("held").alias("word")).groupBy("word").count()
     order = F.lit([r.word for r in counts.orderBy("count", "word").collect()]).cast("array<string>")
-    ranked = sets.select("label", F.array_intersect(order, "words").alias("shared"), F.size("words").alias("size"),
+    must = F.array_intersect("words", in_order(F.coalesce(F.element_at(as_map(telling), F.col("label")), F.lit(""))))
+    ranked = sets.select("label", must.alias("must"), F.array_intersect(order, "words").alias("shared"), F.size("words").alias("size"),
                          need.alias("need"))
     # A word that no block holds would come first in the order: it only uses up the front.
-    index = ranked.select("label", "shared", "size", "need", F.posexplode("shared").alias("i", "word")).where(
+    index = ranked.select("label", "must", "shared", "size", "need", F.posexplode("shared").alias("i", "word")).where(
         F.col("i") <= F.size("shared") - F.col("need"))
     front = held.select("id", "block", F.array_intersect(order, "held").alias("held")).select(
         "id", "block", "held", F.posexplode("held").alias("j", "word"))
     room = F.least(F.size("shared") - F.col("i"), F.size("held") - F.col("j"))
     share = F.size(F.array_intersect("shared", "held")) / F.col("size")
-    return (front.join(F.broadcast(index), "word").where(room >= F.col("need"))
+    return (front.join(F.broadcast(index), "word").where((room >= F.col("need")) & (F.size(F.array_except("must", "held")) == 0))
             .select("id", "label", share.alias("share")).where(F.col("share") * 100 >= percent))
 
 
 def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES,
-                  percent: int = 80) -> DataFrame:
+                  telling: Mapping[str, str] = TELLING, percent: int = 80) -> DataFrame:
     """Licence labels of every document.
 
     ``n_base`` counts the places where the words of a phrase stand in a row,
     ``first_word`` and ``last_word`` are the first and last of their starts, and
     ``base_labels`` names them.  ``labels`` adds those of notices of which a line,
-    or a short run of words over line breaks, holds ``percent`` of the words; ``score`` is the largest share found, 1 for a
+    or a short run of words over line breaks, holds ``percent`` of the words and
+    all that ``telling`` gives for the label; ``score`` is the largest share found, 1 for a
     phrase.  Labels are distinct, sorted and joined by commas.
 
     A null text has no words; a row without an id is matched like any other; the
@@ -119,7 +126,7 @@ def scan_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         F.least(none, none, *[p[1] for p in places.values()]).alias("first_word"),
         F.greatest(none, none, *[p[2] for p in places.values()]).alias("last_word"),
         F.array_sort(F.array_distinct(found)).alias("base"))
-    near = notice_matches(texts, "id", "text", notices, percent).groupBy(F.col("id").alias("near_id")).agg(
+    near = notice_matches(texts, "id", "text", notices, telling, percent).groupBy(F.col("id").alias("near_id")).agg(
         F.collect_set("label").alias("near"), F.max("share").alias("share"))
     empty = F.array().cast("array<string>")
     return base.join(near, F.col("id").eqNullSafe(F.col("near_id")), "left").select(

@@ -2,7 +2,7 @@
 
 import re
 
-from tallyspark.llm.licences import NOTICES, PHRASES, scan_licences
+from tallyspark.llm.licences import NOTICES, PHRASES, TELLING, scan_licences
 
 TEXTS = [
     "MIT License MIT license", "the Apache\nLicense; general public license general public licensed", None, "", "--",
@@ -27,7 +27,7 @@ def brute(text):
         runs = [w[k:k + 2 * LONGEST] for k in range(0, len(w), (LONGEST + 1) // 2)]
         for block in [words(line) for line in (text or "").split("\n")] + runs:
             part = len(set(words(notice)) & set(block)) / len(set(words(notice)))
-            if part >= 0.8:
+            if part >= 0.8 and set(words(TELLING[label])) <= set(block):
                 labels, share = labels | {label}, max(share, part)
     return (len(w), len(at), min(at)[0] if at else None, max(at)[0] if at else None,
             ",".join(sorted({x for _, x in at})), ",".join(sorted(labels)), 1.0 if at else share)
@@ -40,6 +40,15 @@ def test_labels_match_plain_loops(spark):
     assert got == {k: brute(t) for k, t, _ in rows}
 
 
+def test_similar_notices_keep_their_own_label(spark):
+    # Sentences made up for the test.
+    rows = [("Released under the Apache License.", "apache"), ("Licensed under CC BY 4.0", ""),
+            ("It was released in May under the name Blue, and the band lost its license.", ""),
+            ("Released under the MIT licence.", "mit"), ("Licensed under CC BY-NC 3.0", "cc-by-nc")]
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "doc_id long, text string, label string")
+    assert {r.doc_id: r.labels for r in scan_licences(docs).collect()} == {k: label for k, (_, label) in enumerate(rows)}
+
+
 def test_notices_wrapped_over_lines(spark):
     rows = []
     for k, (label, notice) in enumerate(NOTICES.items()):

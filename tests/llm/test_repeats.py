@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tallyspark.llm.jaccard_join import near_duplicates
 from tallyspark.llm.substring_dedup import remove_repeated_passages
 from tallyspark.llm.suffix_dedup import remove_repeated_strings
 
@@ -71,6 +72,21 @@ def test_other_columns_stay_and_characters_stay_whole(spark):
     assert kept == {1: ("é", 5), 2: ("xy", None), None: ("", 7)}
 
 
+def test_long_words_of_one_structure_stay_apart(spark):
+    """Sequences of two letters on which polynomial hashes modulo a power of two collide."""
+    signs = [bin(k).count("1") % 2 for k in range(2048)]
+    one, other = ("".join(letters[sign] for sign in signs) for letters in ("ab", "ba"))
+    rows = [(k, f"{SHARED[:60]} {word} {SHARED[60:150]}") for k, word in enumerate((one, other))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeated_passages(spark, docs).collect()}
+    assert got == brute_words(rows, 13)
+    got = {r.doc_id: (r.n_bytes, len(r.spans), hashlib.sha256(r.kept).hexdigest())
+           for r in remove_repeated_strings(spark, docs).collect()}
+    assert got == brute_bytes(rows, 100)
+    sets = near_duplicates(spark, spark.createDataFrame([(1, one), (2, other), (3, one)], docs.schema)).collect()
+    assert {r.doc_id: r.component_id for r in sets} == {1: 1, 2: 2, 3: 1}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(spark, docs).count() == 0
