@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +36,16 @@ def cell(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(47)).astype(np.uint32)
 
 
-def batches_of(batches: Iterator[pa.RecordBatch], text_column: str, size: int = 300) -> Iterator[Texts]:
+def batches_of(batches: Iterator[pa.RecordBatch], text_column: str, size: int = 300,
+               n_bytes: int = 1_000_000) -> Iterator[Texts]:
+    """The rows in pieces of at most ``size`` texts and, unless a text is longer, about ``n_bytes``."""
     for batch in batches:
-        for start in range(0, batch.num_rows, size):
-            yield as_texts(pa.Table.from_batches([batch.slice(start, size)]), "id", text_column)
+        if batch.num_rows:
+            total = np.cumsum(pc.fill_null(pc.binary_length(batch[text_column]), 0).to_numpy(False), dtype=np.int64)
+            piece = total // n_bytes + np.arange(batch.num_rows) // size
+            cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(cuts, cuts[1:]):
+                yield as_texts(pa.Table.from_batches([batch.slice(start, end - start)]), "id", text_column)
         return_free_memory()
 
 
@@ -131,8 +138,8 @@ class Space:
         # A window can't be closer to any passage than the words it shares with all of them allow.
         able = np.flatnonzero(common[last] - common[first] >= closeness ** 2 * full)
         found = [np.empty((2, 0), np.int64)]
-        for start in range(0, len(able), 1024):
-            part = able[start:start + 1024]
+        for start in range(0, len(able), 256):
+            part = able[start:start + 256]
             size = last[part] - first[part]
             at = np.repeat(first[part] - np.cumsum(size) + size, size) + np.arange(size.sum())
             size = np.add.reduceat(shared[at] > 0, np.cumsum(size) - size, dtype=np.int64)
@@ -204,27 +211,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col("text")).where(
         r"item is not null and text rlike '[^\\x20\\x09-\\x0D]'").distinct().withColumn("id", F.xxhash64("item", "text"))
     weights = word_weights(docs)
-    spark, made = docs.sparkSession, "id long, number long, passage string"
-    result = spark.createDataFrame([], "id long, item long, passage string")
+    spark, made = docs.sparkSession, "id long, item long, passage string"
+    result = spark.createDataFrame([], made)
     passages = passages_of(items.select("id", "text"))
     total = passages.count()
     parts = -(-total // PASSAGES_AT_ONCE)
     for part in range(parts):
-        own = passages.where(F.pmod("item", F.lit(parts)) == part)
-        spaces = spark.sparkContext.broadcast(decompose(own, weights, -(-total // (parts * dimensions))))
+        spaces = decompose(passages.where(F.pmod("item", F.lit(parts)) == part), weights, -(-total // (parts * dimensions)))
+        own = {r.id: (r.item, r.text) for r in items.where(F.pmod("id", F.lit(parts)) == part).collect()}
+        sought = spark.sparkContext.broadcast((spaces, own))
 
-        def search(batches: Iterator[pa.RecordBatch], spaces=spaces) -> Iterator[pa.RecordBatch]:
+        # Checking passages where they are found needs no second Python worker for each task.
+        def search(batches: Iterator[pa.RecordBatch], sought=sought) -> Iterator[pa.RecordBatch]:
+            spaces, own = sought.value
             for texts in batches_of(batches, "text"):
                 first, last, values, ends = lowered_words(texts)
-                text, start, end, item = stretches(spaces.value, weights, values, ends, closeness)
-                found = [texts.data[first[a]:last[b - 1]].tobytes().decode() for a, b in zip(start, end)]
-                yield pa.RecordBatch.from_arrays([pa.array(texts.ids[text]), pa.array(item), pa.array(found, pa.string())],
-                                                 ["id", "number", "passage"])
-
-        close = docs.mapInArrow(search, made).join(items.select(F.col("id").alias("number"), "item", "text"), "number")
-        check = F.arrow_udf(lambda item, passage: pa.array([
-            leaked(a, b, share) for a, b in zip(item.to_pylist(), passage.to_pylist())], pa.bool_()), "boolean")
-        result = result.union(close.where(check("text", "passage")).select("id", "item", "passage"))
+                found = []
+                for text, start, end, number in zip(*stretches(spaces, weights, values, ends, closeness)):
+                    item, wanted = own[int(number)]
+                    passage = texts.data[first[start]:last[end - 1]].tobytes().decode()
+                    if leaked(wanted, passage, share):
+                        found.append({"id": int(texts.ids[text]), "item": item, "passage": passage})
+                yield pa.RecordBatch.from_pylist(found, pa.schema(
+                    [("id", pa.int64()), ("item", pa.int64()), ("passage", pa.string())]))
+
+        result = result.union(docs.mapInArrow(search, made))
     return result.toDF(id_column, item_column, "passage")
 
 
