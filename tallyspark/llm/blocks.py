@@ -79,7 +79,7 @@ class Texts:
 
 
 def write_blocks(spark: SparkSession, docs: DataFrame, id_column: str, text_column: str,
-                 block_bytes: int = 3_000_000) -> Blocks:
+                 block_bytes: int = 2_000_000) -> Blocks:
     """Store documents in blocks of about ``block_bytes`` of text.
 
     A text is never split over blocks.  Peak memory of a task is about fifty
