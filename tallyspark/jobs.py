@@ -26,6 +26,8 @@ from tallyspark.sources import csv, shared, tables
 from tallyspark.sources.raw import RetailTables, read_retail
 from tallyspark.session import checkpoint_root, new_work_dir
 from tallyspark.streaming import orders as orders_stream
+from tallyspark.streaming.awaiting import orders_without_timely_lines
+from tallyspark.streaming.sessions import session_stream
 
 # Reporting date used when a job is run without one: the cohort filters and
 # lifetime-value horizon are measured back from it.
@@ -814,3 +816,17 @@ def streaming_monthly_revenue(spark: SparkSession, data_dir: str,
         spark, orders_stream.read_order_stream(spark, data_dir, "shop_orders"),
         orders_stream.read_order_stream(spark, data_dir, "order_items"),
         read_retail(spark, data_dir).products, root)
+
+
+def event_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream site events and keep each user's sessions, with their purchases."""
+    root = work_dir or new_work_dir(spark, "stream-sessions")
+    return session_stream(spark, orders_stream.read_order_stream(spark, data_dir, "events"), root)
+
+
+def orders_awaiting_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream orders and lines and raise orders whose lines have not landed in three days."""
+    root = work_dir or new_work_dir(spark, "stream-awaiting")
+    return orders_without_timely_lines(
+        spark, orders_stream.read_order_stream(spark, data_dir, "shop_orders"),
+        orders_stream.read_order_stream(spark, data_dir, "order_items"), root)

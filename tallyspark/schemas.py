@@ -49,6 +49,16 @@ ORDER_ITEMS = T.StructType([
     T.StructField("loaded_at", T.TimestampNTZType()),
 ])
 
+# What users do on the site: a stream of its own beside the four retail tables.
+EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "shoppers": SHOPPERS,
     "products": PRODUCTS,

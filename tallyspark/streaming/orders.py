@@ -31,7 +31,7 @@ ORDER_REQUIRED = ["customer_id", "order_date", "status"]
 def read_order_stream(spark: SparkSession, data_dir: str, table: str = "shop_orders",
                       max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files of a landed table with its declared schema."""
-    reader = spark.readStream.schema(schemas.SCHEMAS[table])
+    reader = spark.readStream.schema(schemas.EVENTS if table == "events" else schemas.SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # The path matches single files and folders of part files alike.

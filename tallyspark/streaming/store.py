@@ -16,33 +16,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONTH = "order_month"
-_VERSIONS = T.StructType([T.StructField(MONTH, T.StringType()), T.StructField("version", T.LongType()),
-                          T.StructField("source", T.LongType())])
 
 
 class MonthTable:
     """A table by order month whose months are replaced together or not at all.
 
-    Old versions stay on disk; the list of months is small and read whole.
+    Another ``period`` column can take the month's part.  Old versions stay on disk;
+    the list of months is small and read whole.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, period: str = MONTH):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = T.StructType([f for f in schema if f.name != MONTH] + [T.StructField(MONTH, T.StringType())])
+        self.period = period
+        self.schema = T.StructType([f for f in schema if f.name != period] + [T.StructField(period, T.StringType())])
+        self.log_schema = T.StructType([T.StructField(period, T.StringType()), T.StructField("version", T.LongType()),
+                                        T.StructField("source", T.LongType())])
 
     def versions(self) -> dict[str | None, int]:
         """The committed version of each month."""
         try:
-            rows = self.spark.read.schema(_VERSIONS).json(f"{self.path}/months").collect()
+            rows = self.spark.read.schema(self.log_schema).json(f"{self.path}/months").collect()
         except AnalysisException:
             return {}
-        return {r[MONTH]: r["version"] for r in sorted(rows, key=lambda r: r["version"])}
+        return {r[self.period]: r["version"] for r in sorted(rows, key=lambda r: r["version"])}
 
     def stale(self, source: MonthTable) -> list:
         """Months of ``source`` that changed since this table was last built from it."""
         try:
-            built = self.spark.read.schema(_VERSIONS).json(f"{self.path}/months").agg(F.max("source")).first()[0] or 0
+            built = self.spark.read.schema(self.log_schema).json(f"{self.path}/months").agg(F.max("source")).first()[0] or 0
         except AnalysisException:
             built = 0
         return [month for month, version in source.versions().items() if version > built]
@@ -57,9 +59,9 @@ class MonthTable:
         stored = T.StructType([*self.schema, T.StructField("version", T.LongType())])
         wanted = F.lit(False)
         for version, own in by_version.items():
-            held = F.coalesce(F.col(MONTH).isin([m for m in own if m is not None]), F.lit(False))
+            held = F.coalesce(F.col(self.period).isin([m for m in own if m is not None]), F.lit(False))
             if None in own:
-                held = held | F.col(MONTH).isNull()
+                held = held | F.col(self.period).isNull()
             wanted = wanted | ((F.col("version") == version) & held)
         return (self.spark.read.schema(stored).option("basePath", f"{self.path}/data")
                 .parquet(f"{self.path}/data").where(wanted).drop("version"))
@@ -70,9 +72,9 @@ class MonthTable:
             return
         version = max(self.versions().values(), default=0) + 1
         built = max(source.versions().values(), default=0) if source else 0
-        (rows.select(*self.schema.fieldNames()).write.mode("overwrite").partitionBy(MONTH)
+        (rows.select(*self.schema.fieldNames()).write.mode("overwrite").partitionBy(self.period)
          .parquet(f"{self.path}/data/version={version}"))
-        (self.spark.createDataFrame([(m, version, built) for m in months], _VERSIONS).coalesce(1)
+        (self.spark.createDataFrame([(m, version, built) for m in months], self.log_schema).coalesce(1)
          .write.mode("append").json(f"{self.path}/months"))
 
 
