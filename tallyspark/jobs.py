@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.operators import (analytics, approx, clustering, cohorts, enrich, generate, identity,
+from tallyspark.operators import (analytics, approx, bundles, clustering, cohorts, enrich, generate, identity,
                                   monthly, prediction, products, profiles, quality, reports, restatement,
                                   rfm, survival)
 from tallyspark import schemas
@@ -225,6 +225,21 @@ def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_segments(derived(spark, data_dir).rfm_base)
 
 
+def segment_migration(spark: SparkSession, data_dir: str, from_date: date = date(2025, 7, 1),
+                      to_date: date = DEFAULT_AS_OF) -> DataFrame:
+    """Buyers by their RFM segment at two dates; new buyers come from no segment."""
+    raw = settled(spark, data_dir).raw
+
+    def segments(day: date) -> DataFrame:
+        orders = raw.shop_orders.where(F.col("order_date") < F.lit(day))
+        return rfm.rfm_segments(rfm.rfm_base(orders, raw.order_items, raw.products))
+
+    before = segments(from_date).select("customer_id", F.col("segment").alias("from_segment"))
+    after = segments(to_date).select("customer_id", F.col("segment").alias("to_segment"))
+    return (after.join(before, "customer_id", "left").groupBy("from_segment", "to_segment")
+            .agg(F.count(F.lit(1)).alias("customers")))
+
+
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM measures, scores, segment and shopper attributes per buyer."""
     return derived(spark, data_dir).customer_metrics
@@ -421,6 +436,12 @@ def basket_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.basket_affinity(r.shop_orders, r.order_items, r.products)
 
 
+def product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of products, of any size, that completed orders often hold together."""
+    r = read_retail(spark, data_dir)
+    return bundles.product_bundles(r.shop_orders, r.order_items, r.products)
+
+
 def late_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines by whole hours between their order's landing and their own."""
     r = read_retail(spark, data_dir)
