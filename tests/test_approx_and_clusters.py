@@ -69,3 +69,18 @@ def test_cohort_matrix_matches_long_form(spark, small_dir):
     for row in matrix.collect():
         for m in months:
             assert row[m] == long_form.get((row["cohort_month"], m))
+
+
+def test_kmeans_reads_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    base = spark.range(60).selectExpr("id customer_id", "cast(id % 7 as int) recency_days", "id % 5 + 1 frequency",
+                                      "cast(id * id as double) monetary")
+    base = base.mapInArrow(counted, base.schema)
+    assert clustering.rfm_kmeans_segments(base, k=3).count() == 60
+    assert seen.value == 60
