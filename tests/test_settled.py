@@ -18,3 +18,11 @@ def test_stored_rows_are_sorted_out_once(spark, tmp_path):
     assert [r.status for r in raw.shop_orders.collect()] == ["Returned"] and raw.order_items.count() == 1
     assert current_orders(raw.shop_orders) is raw.shop_orders
     assert distinct_lines(raw.order_items) is raw.order_items
+
+
+def test_kept_tables_are_not_derived_again(spark, small_dir):
+    made = jobs.derived(spark, small_dir)
+    months = made.monthly_revenue
+    made.keep("monthly_revenue")
+    assert months.inputFiles() and not made.monthly_revenue.inputFiles()
+    assert made.monthly_revenue.count() == months.count()
