@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.blocks import pack, unpack
 from tallyspark.llm.bpe import byte_letters
-from tallyspark.llm.chunk_tokens import ChunkTokens, flat, slices
+from tallyspark.llm.chunk_tokens import ChunkTokens, Encoded, flat, slices
 from tallyspark.llm.memory import return_free_memory
 from tallyspark.session import new_work_dir
 
@@ -34,7 +35,7 @@ MADE = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum
 CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
-def byte_level(definition: str) -> tuple[ChunkTokens, list[bytes]]:
+def byte_level(definition: str) -> tuple[Callable[[list[str]], Encoded], list[bytes]]:
     """A byte-level vocabulary for the tokenizers library: ids of a chunk with a
     space before it, and the bytes of each id."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
@@ -44,17 +45,25 @@ def byte_level(definition: str) -> tuple[ChunkTokens, list[bytes]]:
     value = {letter: byte for byte, letter in enumerate(byte_letters())}
     strings = {i: token for token, i in library.get_vocab().items()}
     made = [bytes(value[c] for c in strings.get(i, "") if c in value) for i in range(max(strings) + 1)]
-    return ChunkTokens(lambda chunks: flat(chunks, (e.ids for e in library.encode_batch_fast(
-        [" " + c for c in chunks], add_special_tokens=False)))), made
+    return lambda chunks: flat(chunks, (e.ids for e in library.encode_batch_fast(
+        [" " + c for c in chunks], add_special_tokens=False))), made
 
 
-def sentence_pieces(model: bytes) -> tuple[ChunkTokens, list[bytes]]:
+def sentence_pieces(model: bytes) -> tuple[Callable[[list[str]], Encoded], list[bytes]]:
     """A sentencepiece model, which puts a space before each chunk itself."""
     from sentencepiece import SentencePieceProcessor
     library = SentencePieceProcessor(model_proto=model)
     made = [bytes([int(library.id_to_piece(i)[3:5], 16)]) if library.is_byte(i)
             else library.id_to_piece(i).replace("▁", " ").encode() for i in range(library.get_piece_size())]
-    return ChunkTokens(lambda chunks: flat(chunks, library.encode(chunks, num_threads=1))), made
+    return lambda chunks: flat(chunks, library.encode(chunks, num_threads=1)), made
+
+
+def faults(chunks: list[bytes], made: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """1 for each chunk that its ids don't give back byte by byte."""
+    parts = list(map(made.__getitem__, ids.tolist()))
+    joined = b"".join(parts)
+    stops = np.concatenate([[0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))])[np.cumsum(sizes)].tolist()
+    return np.fromiter(map(ne, chunks, map(joined.__getitem__, map(slice, [0, *stops], stops))), np.int64, len(chunks))
 
 
 def diagonal(a: np.ndarray, b: np.ndarray, d: int) -> tuple[int, int]:
@@ -137,15 +146,16 @@ class Vocabularies:
 
     def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Both lists of ids per text; empty where the tokens' bytes aren't the text's."""
-        (tokens_a, bytes_a), (tokens_b, bytes_b) = self.tokenizers
-        chunks = [CUT.split(text) if text else [] for text in texts]
-        sides = [np.split(ids, ends[:-1]) for ids, ends in (tokens_a(chunks), tokens_b(chunks))] if texts else [[], []]
+        if not texts:
+            return []
+        tokens, bytes_a, bytes_b = self.tokenizers
+        a, ends_a, b, ends_b, _, wrong = tokens([CUT.split(text) if text else [] for text in texts])
         none = np.empty(0, np.int32)
         out = []
-        for text, a, b in zip(texts, *sides):
-            whole = b" " + (text or "").encode()
-            same = text and all(b"".join(map(made.__getitem__, ids.tolist())) == whole
-                                for made, ids in ((bytes_a, a), (bytes_b, b)))
+        for text, a, b, doubt in zip(texts, np.split(a, ends_a[:-1]), np.split(b, ends_b[:-1]), np.diff(wrong, prepend=0).tolist()):
+            # Chunks that all come back make a text that does; otherwise the whole text decides.
+            same = text and (not doubt or all(
+                b"".join(map(made.__getitem__, ids.tolist())) == b" " + text.encode() for made, ids in ((bytes_a, a), (bytes_b, b))))
             out.append((a, b) if same else (none, none))
         return out
 
@@ -156,13 +166,22 @@ class Vocabularies:
 
 
 @lru_cache(maxsize=1)
-def _tokenizers(a: str, b: bytes):
-    return byte_level(a), sentence_pieces(b)
+def _tokenizers(a: str, b: bytes) -> tuple[ChunkTokens, list[bytes], list[bytes]]:
+    """Ids of chunks in both vocabularies and a 0 for each that either can't give back, and the bytes of all ids."""
+    (encode_a, bytes_a), (encode_b, bytes_b) = byte_level(a), sentence_pieces(b)
+
+    def encode(chunks: list[str]) -> tuple:
+        (_, *found_a), (_, *found_b) = encode_a(chunks), encode_b(chunks)
+        spaced = [b" " + chunk.encode() for chunk in chunks]
+        wrong = faults(spaced, bytes_a, *found_a) | faults(spaced, bytes_b, *found_b)
+        return chunks, *found_a, *found_b, np.zeros(wrong.sum(), np.int32), wrong
+
+    return ChunkTokens(encode, kinds=3), bytes_a, bytes_b
 
 
 @lru_cache(maxsize=1)
 def _sizes(a: str, b: bytes) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.array([len(x) for x in made], np.int64) for _, made in _tokenizers(a, b))
+    return tuple(np.array([len(x) for x in made], np.int64) for made in _tokenizers(a, b)[1:])
 
 
 def pairs_by_text(a, b, over_a, over_b, texts_end_a):

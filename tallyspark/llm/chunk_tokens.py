@@ -7,13 +7,15 @@ tokenizer's library about a chunk once and looks it up from then on.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import gc
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import chain, repeat
 
 import numpy as np
 
 MOST_CHUNKS = 600_000
-Encoded = tuple[list[str], np.ndarray, np.ndarray]
+Encoded = tuple[list[str], np.ndarray, np.ndarray]  # and two more arrays for each further kind of ids
 
 
 def flat(chunks: list[str], found: Iterable[list[int]]) -> Encoded:
@@ -23,29 +25,44 @@ def flat(chunks: list[str], found: Iterable[list[int]]) -> Encoded:
     return chunks, np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes
 
 
+@contextmanager
+def no_cycle_search() -> Iterator[None]:
+    """Pause Python's search for reference cycles, which would walk through millions of
+    chunks again and again; lists of texts and numbers have no cycles."""
+    enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if enabled:
+            gc.enable()
+
+
 class ChunkTokens:
     """``encode(chunks)`` gives the chunks in any order, all their ids in that
-    order, and how many ids each has.
+    order, and how many ids each has.  With several ``kinds`` of ids, these two come
+    once for each, here and in the results, so that a chunk is looked up only once.
 
     About ``most_chunks`` chunks are remembered between calls; beyond them all
     are forgotten and learned again, which changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Encoded], most_chunks: int = MOST_CHUNKS):
-        self.encode, self.most_chunks = encode, most_chunks
+    def __init__(self, encode: Callable[[list[str]], Encoded], most_chunks: int = MOST_CHUNKS, kinds: int = 1):
+        self.encode, self.most_chunks, self.kinds = encode, most_chunks, kinds
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+        self.known = [(np.empty(0, np.int32), np.zeros(1, np.int64))] * self.kinds
 
     def learn(self, chunks: list[str]) -> None:
-        chunks, ids, sizes = self.encode(chunks)
+        chunks, *found = self.encode(chunks)
         self.number.update(zip(chunks, range(len(self.number), len(self.number) + len(chunks))))
-        self.ids = np.concatenate([self.ids, ids])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.known = [(np.concatenate([ids, more]), np.concatenate([ends, ends[-1] + np.cumsum(sizes)]))
+                      for (ids, ends), more, sizes in zip(self.known, found[::2], found[1::2])]
 
-    def __call__(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    @no_cycle_search()
+    def __call__(self, texts: list[list[str]]) -> tuple[np.ndarray, ...]:
         """The ids of all texts, given as lists of chunks, and each text's end among them."""
         if len(self.number) > self.most_chunks:
             self.forget()
@@ -56,10 +73,13 @@ class ChunkTokens:
             missing = [chunks[k] for k in new.tolist()]
             self.learn(list(set(missing)))
             chunk[new] = np.fromiter(map(self.number.__getitem__, missing), np.int64, len(new))
-        first, size = self.ends[chunk], self.ends[chunk + 1] - self.ends[chunk]
-        stops = np.concatenate([[0], np.cumsum(size)])
-        at = np.repeat(first - stops[:-1], size) + np.arange(stops[-1])
-        return self.ids[at], stops[np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))]
+        last, found = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts))), []
+        for ids, ends in self.known:
+            first, size = ends[chunk], ends[chunk + 1] - ends[chunk]
+            stops = np.concatenate([[0], np.cumsum(size)])
+            at = np.repeat(first - stops[:-1], size) + np.arange(stops[-1])
+            found += [ids[at], stops[last]]
+        return tuple(found)
 
 
 def slices(texts: list[str | None], most_characters: int = 1_000_000) -> Iterable[slice]:

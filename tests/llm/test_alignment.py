@@ -11,8 +11,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyspark.llm import alignment
-from tallyspark.llm.alignment import Vocabularies, align_tokenizers, merged
+from tallyspark.llm.alignment import Vocabularies, align_tokenizers, faults, merged
 from tallyspark.llm.bpe import byte_letters
+from tallyspark.llm.chunk_tokens import ChunkTokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 A_FILE, B_FILE = f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model"
@@ -103,3 +104,23 @@ def test_odd_rows(spark):
     assert align_tokenizers(spark, docs.limit(0), A_FILE, B_FILE).count() == 0
     empty = docs.where("text is null")
     assert [r.groups for r in align_tokenizers(spark, empty, A_FILE, B_FILE).collect()] == [""]
+
+
+def test_each_chunk_is_looked_up_once_for_both_vocabularies():
+    asked = []
+
+    def encode(chunks):
+        asked.extend(chunks)
+        sizes = np.array([len(c) for c in chunks])
+        return chunks, np.repeat(1, sizes.sum()), sizes, np.repeat(2, len(chunks)), np.ones(len(chunks), int)
+
+    tokens = ChunkTokens(encode, kinds=2)
+    for _ in range(2):
+        found = [x.tolist() for x in tokens([["ab", "c"], [], ["ab"]])]
+        assert found == [[1] * 5, [3, 3, 5], [2] * 3, [2, 2, 3]]
+    assert sorted(asked) == ["ab", "c"]
+
+
+def test_chunks_that_ids_do_not_give_back():
+    made = [b" a", b"b", b" "]
+    assert faults([b" ab", b" ac", b" a", b" "], made, np.array([0, 1, 0, 1, 0]), np.array([2, 2, 1, 0])).tolist() == [0, 1, 0, 1]
