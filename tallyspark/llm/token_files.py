@@ -89,10 +89,11 @@ class WordTokens(ChunkTokens):
         return flat(texts, (e.ids for e in encoder.encode_batch_fast(texts, add_special_tokens=False)))
 
     def encode_new(self, chunks: list[str]) -> Encoded:
-        together = "".join(chunks).lower()
-        odd = self.odd if any(token in together for token in self.special) else wide
-        whole = list(filter(odd, chunks))
-        plain = list(filterfalse(set(whole).__contains__, chunks))
+        together = "".join(chunks)
+        lowered = together.lower()
+        odd = self.odd if any(token in lowered for token in self.special) else wide
+        whole = list(filter(odd, chunks)) if odd(together) else []
+        plain = list(filterfalse(set(whole).__contains__, chunks)) if whole else chunks
         ids, ends = self.words(list(map(self.cut, plain)))
         rest, more, sizes = self.alone(self.library, whole)
         return plain + rest, np.concatenate([ids, more]), np.concatenate([np.diff(ends, prepend=0), sizes])
@@ -137,11 +138,10 @@ def id_counts(tokens: DataFrame, kind: str) -> DataFrame:
     """How often each id occurs in ``tokens(ids)``, summed up in each task first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
-                found[:len(total)] += total
-                total = found
+        for batch in batches:  # a count is as long as the vocabulary, so there is one a batch, not one a document
+            found = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), kind), minlength=len(total))
+            found[:len(total)] += total
+            total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
