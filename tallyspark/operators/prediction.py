@@ -7,7 +7,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.money import money_sum0
 from tallyspark.operators.versions import completed, current_orders, distinct_lines, distinct_shoppers
+from tallyspark.session import new_work_dir
 
 RECENT_DAYS = (30, 90, 180, 365)
 
@@ -59,7 +60,11 @@ def purchase_likelihood(shop_orders: DataFrame, order_items: DataFrame, shoppers
     now = buying_habits(shop_orders, order_items, shoppers, as_of)
     if seen.isEmpty():
         return now.select("customer_id", F.lit(0.5).alias("likelihood"))
-    model = LogisticRegression(regParam=1e-3, maxIter=50).fit(seen)
+    # A fitted model's summary holds the session, which can't be sent to tasks once it has
+    # observed any metrics.  A stored model has no summary.
+    stored = new_work_dir(seen.sparkSession, "likelihood-model")
+    LogisticRegression(regParam=1e-3, maxIter=50).fit(seen).save(stored)
+    model = LogisticRegressionModel.load(stored)
     return model.transform(now).select("customer_id", vector_to_array("probability")[1].alias("likelihood"))
 
 

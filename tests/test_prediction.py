@@ -3,6 +3,8 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tallyspark import jobs
 from tallyspark.operators import prediction
@@ -35,6 +37,14 @@ def test_likelihood_tells_who_comes_back(spark, middle_dir):
     assert abs(got.likelihood.mean() - came.mean()) < 0.15
 
 
+def test_likelihood_in_a_session_that_observed_metrics(spark, small_dir):
+    rows = Observation("rows")
+    spark.range(5).observe(rows, F.count("*").alias("n")).collect()
+    assert rows.get == {"n": 5}
+    got = jobs.purchase_likelihood(spark, small_dir).collect()
+    assert got and all(0 <= r.likelihood <= 1 for r in got)
+
+
 def test_recommendations_find_later_purchases(spark, middle_dir):
     raw = read_retail(spark, middle_dir)
     got = jobs.product_recommendations(spark, middle_dir).toPandas()
