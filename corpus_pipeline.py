@@ -43,8 +43,7 @@ def no_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     codec = Codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return docs.select("doc_id", "lang", "source", codec.encode("text").alias("token_ids")).withColumn(
-        "n_tokens", F.size("token_ids"))
+    return codec.encode_rows(docs.select("doc_id", "lang", "source", "text")).withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [

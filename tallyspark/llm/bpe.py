@@ -17,6 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyspark.llm.memory import return_free_memory
 
@@ -211,6 +212,30 @@ class Codec:
 
         return F.arrow_udf(ids, "array<int>")(text)
 
+    def encode_rows(self, rows: DataFrame, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
+        """``rows`` with the ids of their text in its place, as the last column.
+
+        The same ids as from ``encode``, which has to hold those of a whole batch; here
+        they leave the worker a few texts at a time.
+        """
+        definition = self.definition
+        others = [c for c in rows.columns if c != text_column]
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tokenizer = _tokenizer(definition.value)
+            for batch in batches:
+                for k in range(0, batch.num_rows, PER_CALL):
+                    part = batch.slice(k, PER_CALL)
+                    ids = tokenizer.encode_all(part[text_column].to_pylist())
+                    yield pa.RecordBatch.from_arrays([*(part[c] for c in others), ids], [*others, ids_column])
+                del batch, part, ids
+                return_free_memory()
+            tokenizer.chunks.shorten(KEPT_CHUNKS)
+            return_free_memory()
+
+        kept = rows.select(*others).schema
+        return rows.mapInArrow(encode, T.StructType([*kept.fields, T.StructField(ids_column, T.ArrayType(T.IntegerType()))]))
+
     def round_trip(self, text: Column | str) -> Column:
         """A text's ids and what they decode to, as one struct (ids, decoded)."""
         definition = self.definition

@@ -52,3 +52,16 @@ def test_columns(spark):
     codec = Codec(spark, FILE)
     alone = docs.select("doc_id", codec.decode(codec.encode("text")).alias("decoded")).collect()
     assert {r.doc_id: r.decoded for r in alone} == {i: text for i, (_, text) in got.items()}
+
+
+def test_ids_leave_a_few_texts_at_a_time(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, None if k % 7 == 3 else f"text {k}", k % 2) for k in range(450)], "doc_id long, text string, kind int")
+    codec, batches = Codec(spark, FILE), []
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, made, schema: batches.extend(
+        made(iter(rows.toArrow().combine_chunks().to_batches()))) or schema)
+    assert codec.encode_rows(docs).names == ["doc_id", "kind", "token_ids"]
+    monkeypatch.undo()
+    assert [b.num_rows for b in batches] == [200, 200, 50]
+    key = lambda r: r.doc_id
+    assert sorted(codec.encode_rows(docs).collect(), key=key) == sorted(
+        docs.select("doc_id", "kind", codec.encode("text").alias("token_ids")).collect(), key=key)
