@@ -30,6 +30,7 @@ from tallyspark.session import new_work_dir
 
 PIECE = 1 << 16
 BLOCK_CHARACTERS = 1_000_000
+JOINED = 128
 PAIR_BASE = 1 << 32
 MADE = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -45,8 +46,25 @@ def byte_level(definition: str) -> tuple[Callable[[list[str]], Encoded], list[by
     value = {letter: byte for byte, letter in enumerate(byte_letters())}
     strings = {i: token for token, i in library.get_vocab().items()}
     made = [bytes(value[c] for c in strings.get(i, "") if c in value) for i in range(max(strings) + 1)]
-    return lambda chunks: flat(chunks, (e.ids for e in library.encode_batch_fast(
-        [" " + c for c in chunks], add_special_tokens=False))), made
+    size = np.array([len(x) for x in made], np.int64)
+
+    def each(texts: list[str]) -> Encoded:
+        return flat(texts, (e.ids for e in library.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)))
+
+    def encode(chunks: list[str]) -> Encoded:
+        # The library spends more on a text than on a word, so many chunks go as one text.
+        # Chunks that begin or end with white space would run into their neighbours.
+        inner = [c for c in chunks if c == c.strip()]
+        _, ids, _ = each([" ".join(inner[k:k + JOINED]) for k in range(0, len(inner), JOINED)])
+        ends = np.cumsum(size[ids])
+        wanted = np.cumsum(np.fromiter((len(c.encode()) + 1 for c in inner), np.int64, len(inner)))
+        last = np.searchsorted(ends, wanted)
+        if len(ids) and not (ends[-1] == wanted[-1] and np.array_equal(ends[last], wanted)):
+            return each(chunks)  # the vocabulary doesn't give all bytes back
+        outer, more, sizes = each([c for c in chunks if c != c.strip()])
+        return inner + outer, np.concatenate([ids, more]), np.concatenate([np.diff(last, prepend=-1), sizes])
+
+    return encode, made
 
 
 def sentence_pieces(model: bytes) -> tuple[Callable[[list[str]], Encoded], list[bytes]]:
@@ -91,14 +109,17 @@ def merged(a: np.ndarray, b: np.ndarray, piece: int = PIECE):
     cuts = [diagonal(a, b, d) for d in range(0, total, piece)] + [(len(a), len(b))]
     over_a, over_b, ends_a, ends_b = ([np.empty(0, np.int64)] for _ in range(4))
     for (i, j), (i_end, j_end) in zip(cuts, cuts[1:]):
-        own_a, own_b = a[i:i_end], b[j:j_end]
-        ends = np.sort(np.concatenate([own_a, own_b]), kind="stable")
-        both = ends[1:][ends[1:] == ends[:-1]]
-        ends = ends[np.append(ends[1:] != ends[:-1], True)[:len(ends)]]
-        over_a.append(i + np.searchsorted(own_a, ends))
-        over_b.append(j + np.searchsorted(own_b, ends))
-        ends_a.append(i + np.searchsorted(own_a, both) + 1)
-        ends_b.append(j + np.searchsorted(own_b, both) + 1)
+        # Ends in order, each with its side as the lowest bit; equal ends stand together, a first.
+        order = np.sort(np.concatenate([a[i:i_end] * 2, b[j:j_end] * 2 + 1]), kind="stable")
+        end, from_b = order >> 1, order & 1
+        last = np.flatnonzero(np.append(end[1:] != end[:-1], True)[:len(end)])
+        count_b = np.cumsum(from_b)[last]
+        count_a = last + 1 - count_b
+        both = np.diff(last, prepend=-1) == 2
+        over_a.append(i + count_a - (both | (from_b[last] == 0)))
+        over_b.append(j + count_b - from_b[last])
+        ends_a.append(i + count_a[both])
+        ends_b.append(j + count_b[both])
     return tuple(map(np.concatenate, (over_a, over_b, ends_a, ends_b)))
 
 
@@ -171,7 +192,8 @@ def _tokenizers(a: str, b: bytes) -> tuple[ChunkTokens, list[bytes], list[bytes]
     (encode_a, bytes_a), (encode_b, bytes_b) = byte_level(a), sentence_pieces(b)
 
     def encode(chunks: list[str]) -> tuple:
-        (_, *found_a), (_, *found_b) = encode_a(chunks), encode_b(chunks)
+        chunks, *found_a = encode_a(chunks)
+        _, *found_b = encode_b(chunks)
         spaced = [b" " + chunk.encode() for chunk in chunks]
         wrong = faults(spaced, bytes_a, *found_a) | faults(spaced, bytes_b, *found_b)
         return chunks, *found_a, *found_b, np.zeros(wrong.sum(), np.int32), wrong
